@@ -159,7 +159,7 @@ def parse_date(text: Column | str) -> Column:
     """DATE from yyyy-MM-dd text; empty, impossible or malformed gives null."""
     t = F.trim(_c(text))
     return F.when(
-        t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd"))
+        t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(t, "yyyy-MM-dd")
     )
 
 

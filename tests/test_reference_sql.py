@@ -2,10 +2,10 @@
 
 import pytest
 
-from listwise.plans import competition, history, seasonality
+from listwise.plans import competition, genres, history, seasonality
 from tests.oracle import assert_same
 
-MODULES = [history, seasonality, competition]
+MODULES = [history, seasonality, competition, genres]
 
 CASES = []
 for mod in MODULES:
