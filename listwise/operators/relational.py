@@ -38,33 +38,46 @@ def small_side_join(big: DataFrame, small: DataFrame, on, how: str = "left",
     return big.join(side, on=on, how=how)
 
 
-def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
-                         dtype: str = "bigint") -> DataFrame:
-    """Add a 1-based ``name`` column numbering rows by ``order``.
-
-    ``order`` must be a total order (end it with a unique column). The frame
-    is range-partitioned and sorted in parallel, each partition counted
-    (the counts are one row per partition), and positions are the partition's
-    offset plus the row's place in it.
+def dense_index(df: DataFrame, name: str = "position", dtype: str = "bigint",
+                start: int = 1) -> tuple[DataFrame, int]:
+    """Number rows ``start, start+1, ...`` in their current partition order.
+
+    The distributed form of zipWithIndex: rows are tagged with their
+    partition and in-partition index, each partition is counted (one small
+    row per partition reaches the driver), and the row's number is its
+    partition's offset plus its index. Returns the numbered frame and the
+    row count.
     """
     spark = df.sparkSession
-    pid = "__pid"
-    sorted_df = cut_lineage(df.sort(*order).withColumn(pid, F.spark_partition_id()))
-    counts = sorted_df.groupBy(pid).count().collect()  # one row per partition
-    offsets, running = {}, 0
+    pid, mid = "__pid", "__mid"
+    staged = cut_lineage(
+        df.withColumn(pid, F.spark_partition_id())
+        .withColumn(mid, F.monotonically_increasing_id())
+    )
+    counts = staged.groupBy(pid).count().collect()  # one row per partition
+    offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r[pid]):
-        offsets[row[pid]] = running
+        offsets.append((row[pid], running))
         running += row["count"]
-    offset_rows = [(p, o) for p, o in offsets.items()] or [(0, 0)]
-    offset_df = spark.createDataFrame(offset_rows, f"{pid} int, __offset bigint")
-    local = F.monotonically_increasing_id() - F.shiftleft(F.col(pid).cast("bigint"), 33)
+    offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{pid} int, __offset bigint")
+    local = F.col(mid) - F.shiftleft(F.col(pid).cast("bigint"), 33)
     numbered = (
-        sorted_df.withColumn("__local", local)
-        .join(F.broadcast(offset_df), pid, "left")
-        .withColumn(name, (F.col("__offset") + F.col("__local") + 1).cast(dtype))
-        .drop(pid, "__local", "__offset")
+        staged.join(F.broadcast(offset_df), pid, "left")  # one row per partition
+        .withColumn(name, (F.col("__offset") + local + F.lit(start)).cast(dtype))
+        .drop(pid, mid, "__offset")
     )
-    return numbered
+    return numbered, running
+
+
+def with_global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
+                         dtype: str = "bigint") -> DataFrame:
+    """Add a 1-based ``name`` column numbering rows by ``order``.
+
+    ``order`` must be a total order (end it with a unique column). The frame
+    is range-partitioned and sorted in parallel, then numbered by
+    ``dense_index``; no single-partition window is involved.
+    """
+    return dense_index(df.sort(*order), name, dtype)[0]
 
 
 def top_n_with_position(df: DataFrame, order: Sequence[Column], n: int,
