@@ -118,3 +118,14 @@ def top_publisher_timeline(entries: DataFrame, top_k: int = 5, n_publishers: int
         .join(F.broadcast(leaders), "publisher", "left_semi")
         .select("ingest_seq", "publisher", "bestsellers_date", "rank", "title")
     )
+
+
+def approx_publisher_unique_titles(entries: DataFrame, top_k: int = 5, rsd: float = 0.01) -> DataFrame:
+    """Top-k appearances per publisher with a HyperLogLog++ distinct title estimate.
+
+    The sketch merges per task, so no (publisher, title) shuffle is needed.
+    """
+    rows = top_ranked_entries(entries, top_k).where(F.col("publisher").isNotNull())
+    return rows.groupBy("publisher").agg(
+        F.count("rank").alias("appearances"),
+        F.approx_count_distinct("title", rsd).alias("approx_unique_books"))

@@ -134,3 +134,7 @@ TOP_RANKED_ENTRIES_SQL = """
 SELECT ingest_seq, list_name, bestsellers_date, rank, title, publisher
 FROM entries WHERE rank <= 10
 """
+
+
+def approx_publisher_unique_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.approx_publisher_unique_titles(_entries(spark, tables_dir))

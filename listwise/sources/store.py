@@ -57,7 +57,8 @@ class EntryStore:
         self._write(self.spark.createDataFrame([], ENTRY_SCHEMA), "overwrite")
         return removed
 
-    def append_new(self, candidates: DataFrame, order: str = "response_id") -> tuple[DataFrame, int]:
+    def append_new(self, candidates: DataFrame, order: str = "response_id",
+                   before_append=None) -> tuple[DataFrame, int]:
         """Append the candidates that are new under the first-arrival rule.
 
         ``candidates`` carry the typed entry fields plus ``response_id`` and
@@ -66,6 +67,8 @@ class EntryStore:
         maximum, ordered by (order, response_id, position). Returns the
         appended rows (with response_id and position, materialised) and
         their number. Re-running with the same candidates appends nothing.
+        ``before_append`` is called with the new rows before they are written
+        (for an audit log that must never miss an appended row).
         """
         stored = self.read()
         base = self.max_seq()
@@ -76,12 +79,14 @@ class EntryStore:
         numbered = numbered.withColumn("ingest_seq", F.col("__n") + F.lit(base)).withColumn(
             "fetched_at", F.current_timestamp()).drop("__n")
         if added:
+            if before_append is not None:
+                before_append(numbered)
             self._write(numbered, "append")
         return numbered, added
 
-    def ingest_responses(self, responses: DataFrame) -> tuple[DataFrame, int]:
+    def ingest_responses(self, responses: DataFrame, before_append=None) -> tuple[DataFrame, int]:
         """Flatten valid list responses and append the new rows; see ``append_new``."""
-        return self.append_new(flatten_list_responses(responses))
+        return self.append_new(flatten_list_responses(responses), before_append=before_append)
 
     def reload(self, snapshot: DataFrame) -> tuple[int, int]:
         """Replace the history with a text snapshot, repeats kept; returns (before, after).
