@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from listwise.functions.columns import keyword_genre, text_length
 from listwise.functions.distributions import t_quantile_two_sided, t_two_sided_p
-from listwise.operators.relational import small_side_join, with_global_position
-from listwise.operators.sentiment import score_texts
+from listwise.operators.relational import with_global_position
+from listwise.operators.sentiment import with_sentiment
+from listwise.session import cut_lineage
 
 BASE_FEATURES = [
     "rank_last_week", "weeks_on_list", "days_since_publication", "sentiment_score",
@@ -37,8 +38,15 @@ ALIAS_TOLERANCE = 1e-10
 
 
 def _frequency(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Rows sharing the exact ``key`` value (null for a null key), joined back by key.
+
+    The counted side is an aggregate whose size is only known at run time:
+    adaptive execution broadcasts it when its measured size is under
+    spark.sql.adaptive.autoBroadcastJoinThreshold, and otherwise keeps the
+    sort-merge join and splits a hot key's partition (skew join).
+    """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    return small_side_join(df, counts, on=key, how="left")
+    return df.join(counts, on=key, how="left")
 
 
 def feature_table(entries: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -46,9 +54,7 @@ def feature_table(entries: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, li
     df = entries.withColumn("description", F.coalesce("description", F.lit("")))
     df = _frequency(df, "author", "author_popularity")
     df = _frequency(df, "publisher", "publisher_strength")
-    scores = score_texts(df, lexicon).select(
-        "description", F.col("polarity").alias("sentiment_score"), "subjectivity")
-    df = df.join(scores, "description", "left")
+    df = with_sentiment(df, lexicon).withColumnRenamed("polarity", "sentiment_score")
     df = df.select(
         "ingest_seq", "rank", "rank_last_week", "weeks_on_list",
         F.datediff("bestsellers_date", "published_date").alias("days_since_publication"),
@@ -60,6 +66,8 @@ def feature_table(entries: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, li
         text_length("description").alias("description_length"),
         keyword_genre("description").alias("kw_genre"),
     )
+    # every later pass (genre domain, both fit passes, predictions) reads this once-built table
+    df = cut_lineage(df)
     # the keyword genres form a fixed domain of six labels, so this collect is bounded
     observed = sorted(r[0] for r in df.select("kw_genre").distinct().collect())
     dummies = observed[1:]

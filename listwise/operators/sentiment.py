@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listwise.functions.columns import round_half_even, sentiment_category, weeks_bin
+from listwise.functions.columns import round_half_even, weeks_bin
 from listwise.functions.distributions import t_two_sided_p
 from listwise.operators.relational import grouped_exact_median, small_side_join
 
@@ -43,9 +43,16 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "descripti
 
     Returns text_col, polarity, subjectivity (doubles), sentiment_category.
     """
+    # Scoring is CPU-bound, so the distinct texts are hash-partitioned by their key
+    # into spark.sql.shuffle.partitions explicitly (size-based coalescing would
+    # crowd them into few tasks). Tokens, the per-text window and the per-text
+    # sums all reuse this partitioning: one shuffle for the whole scoring.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = (
         texts.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull())
-        .distinct().select("text", *_text_key(F.col("text")))
+        .select("text", *_text_key(F.col("text")))
+        .repartition(parts, "k1", "k2")
+        .dropDuplicates(["k1", "k2", "text"])
     )
     tokens = distinct.select(
         "k1", "k2",
@@ -103,7 +110,7 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "descripti
         .otherwise("Neutral")
     )
     return distinct.join(sums, ["k1", "k2"], "left").select(
-        F.col("text").alias(text_col),
+        F.col("text").alias(text_col), "k1", "k2",
         F.coalesce(F.col("sum_p").cast("double") / n, F.lit(0.0)).alias("polarity"),
         F.coalesce(F.col("sum_s").cast("double") / n, F.lit(0.0)).alias("subjectivity"),
         category.alias("sentiment_category"),
@@ -111,10 +118,17 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "descripti
 
 
 def with_sentiment(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Entries with the scores of their description; a null one is 0, 0, Neutral."""
-    scores = score_texts(entries, lexicon)
-    return entries.join(scores, "description", "left").select(
-        *[entries[c] for c in entries.columns],
+    """Entries with the scores of their description; a null one is 0, 0, Neutral.
+
+    The join is on the 96-bit text key (with the text compared as well), so
+    the scored side keeps its partitioning and only the entries shuffle.
+    """
+    scores = score_texts(entries, lexicon).withColumnRenamed("description", "__text")
+    keyed = entries.select("*", *_text_key(F.col("description")))
+    cond = ((keyed["k1"] == scores["k1"]) & (keyed["k2"] == scores["k2"])
+            & (keyed["description"] == scores["__text"]))
+    return keyed.join(scores, cond, "left").select(
+        *[keyed[c] for c in entries.columns],
         F.coalesce("polarity", F.lit(0.0)).alias("polarity"),
         F.coalesce("subjectivity", F.lit(0.0)).alias("subjectivity"),
         F.coalesce("sentiment_category", F.lit("Neutral")).alias("sentiment_category"),

@@ -22,7 +22,7 @@ def entries_with_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sentiment_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     e, _, lex = _inputs(spark, tables_dir)
-    return ops.score_texts(e, lex)
+    return ops.score_texts(e, lex).drop("k1", "k2")
 
 
 def sentiment_genre_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
