@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwise.operators.relational import with_global_position
@@ -111,3 +111,64 @@ def dataset_profile(entries: DataFrame, top_k: int = 5) -> DataFrame:
         F.count_distinct(F.when(top, F.col("publisher"))).alias("top5_publishers"),
         F.count_distinct("list_name").alias("distinct_lists"),
     )
+
+
+def duplicate_entry_keys(entries: DataFrame) -> DataFrame:
+    """Appearance keys stored more than once (null parts grouped together), with their copies.
+
+    Reloads without deduplication and responses that list a book twice both
+    show up here; ``distinct_ranks`` > 1 marks the second kind.
+    """
+    keys = ["list_name", "bestsellers_date", "primary_isbn13"]
+    return (
+        entries.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("copies"),
+            F.count_distinct("rank").alias("distinct_ranks"),
+            F.min("ingest_seq").alias("first_seq"),
+            F.max("ingest_seq").alias("last_seq"))
+        .where(F.col("copies") > 1)
+    )
+
+
+def missing_list_weeks(entries: DataFrame, step_days: int = 7) -> DataFrame:
+    """Per list, the weeks between its first and last stored week that hold no rows.
+
+    The calendar is built per list from its own span (lists x weeks rows,
+    small next to the history) and anti-joined with the stored list weeks.
+    """
+    weeks = (
+        entries.where(F.col("list_name").isNotNull() & F.col("bestsellers_date").isNotNull())
+        .select("list_name", "bestsellers_date").distinct()
+    )
+    spans = weeks.groupBy("list_name").agg(
+        F.min("bestsellers_date").alias("first"), F.max("bestsellers_date").alias("last"))
+    calendar = spans.select(
+        "list_name",
+        F.explode(F.sequence("first", "last", F.expr(f"INTERVAL {step_days} DAYS"))).alias(
+            "bestsellers_date"))
+    return calendar.join(weeks, ["list_name", "bestsellers_date"], "left_anti").select(
+        "list_name", F.col("bestsellers_date").alias("missing_week"))
+
+
+def book_list_runs(entries: DataFrame, step_days: int = 7) -> DataFrame:
+    """Runs of consecutive list weeks per (book, list): start, end, length and best rank.
+
+    A book that leaves a list and returns starts a new run, whatever its
+    cumulative weeks-on-list says. Rows without an ISBN-13 or date are left
+    out (they are not one book). Window partitions are one book on one list.
+    """
+    rows = entries.where(
+        F.col("primary_isbn13").isNotNull() & F.col("list_name").isNotNull()
+        & F.col("bestsellers_date").isNotNull())
+    weeks = rows.groupBy("primary_isbn13", "list_name", "bestsellers_date").agg(
+        F.min("rank").alias("best_rank"))
+    w = Window.partitionBy("primary_isbn13", "list_name").orderBy("bestsellers_date")
+    island = (F.floor(F.datediff("bestsellers_date", F.lit("1970-01-03")) / step_days)
+              - F.row_number().over(w))
+    return weeks.withColumn("__island", island).groupBy(
+        "primary_isbn13", "list_name", "__island").agg(
+        F.min("bestsellers_date").alias("run_start"),
+        F.max("bestsellers_date").alias("run_end"),
+        F.count(F.lit(1)).alias("run_weeks"),
+        F.min("best_rank").alias("best_rank"),
+    ).drop("__island")

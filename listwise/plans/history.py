@@ -109,3 +109,49 @@ SELECT count(*) AS total_rows,
        count(DISTINCT list_name) AS distinct_lists
 FROM entries
 """
+
+
+def duplicate_entry_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.duplicate_entry_keys(_entries(spark, tables_dir))
+
+
+def missing_list_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.missing_list_weeks(_entries(spark, tables_dir))
+
+
+def book_list_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.book_list_runs(_entries(spark, tables_dir))
+
+
+DUPLICATE_ENTRY_KEYS_SQL = """
+SELECT list_name, bestsellers_date, primary_isbn13, count(*) AS copies,
+       count(DISTINCT rank) AS distinct_ranks, min(ingest_seq) AS first_seq,
+       max(ingest_seq) AS last_seq
+FROM entries GROUP BY list_name, bestsellers_date, primary_isbn13 HAVING count(*) > 1
+"""
+
+MISSING_LIST_WEEKS_SQL = """
+WITH w AS (SELECT DISTINCT list_name, bestsellers_date FROM entries
+           WHERE list_name IS NOT NULL AND bestsellers_date IS NOT NULL),
+s AS (SELECT list_name, min(bestsellers_date) AS f, max(bestsellers_date) AS l FROM w
+      GROUP BY list_name),
+c AS (SELECT list_name, CAST(d AS DATE) AS bestsellers_date
+      FROM s, unnest(generate_series(f, l, INTERVAL 7 DAY)) AS g(d))
+SELECT c.list_name, c.bestsellers_date AS missing_week FROM c
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.list_name = c.list_name
+                  AND w.bestsellers_date = c.bestsellers_date)
+"""
+
+BOOK_LIST_RUNS_SQL = """
+WITH k AS (SELECT primary_isbn13, list_name, bestsellers_date, min(rank) AS best_rank
+           FROM entries WHERE primary_isbn13 IS NOT NULL AND list_name IS NOT NULL
+             AND bestsellers_date IS NOT NULL
+           GROUP BY primary_isbn13, list_name, bestsellers_date),
+i AS (SELECT *, floor((bestsellers_date - DATE '1970-01-03') / 7)
+                - row_number() OVER (PARTITION BY primary_isbn13, list_name
+                                     ORDER BY bestsellers_date) AS island
+      FROM k)
+SELECT primary_isbn13, list_name, min(bestsellers_date) AS run_start,
+       max(bestsellers_date) AS run_end, count(*) AS run_weeks, min(best_rank) AS best_rank
+FROM i GROUP BY primary_isbn13, list_name, island
+"""

@@ -99,3 +99,23 @@ def list_catalog(overviews: DataFrame) -> DataFrame:
     )
     return lists.groupBy(F.col("l.list_name_encoded").alias("list_name_encoded")).agg(
         F.min_by(F.col("l.list_name"), F.struct("response_id", "pos")).alias("list_name"))
+
+
+def overview_for_date(overviews: DataFrame, date=None) -> DataFrame:
+    """List-directory entries of the overview(s) for one requested date (the newest if none).
+
+    No status check is made, as the directory is read whatever it reports;
+    a response without results contributes no rows.
+    """
+    d = parse_date("requested_date")
+    if date is not None:
+        rows = overviews.where(d == F.lit(date).cast("date"))
+    else:
+        newest = overviews.agg(F.max(d).alias("__d"))  # one row: a bounded broadcast
+        rows = overviews.join(F.broadcast(newest), d == F.col("__d"), "left_semi")
+    return rows.select(
+        "response_id", "requested_date",
+        parse_date("results.bestsellers_date").alias("bestsellers_date"),
+        parse_date("results.published_date").alias("published_date"),
+        F.explode("results.lists").alias("l"),
+    ).select("response_id", "requested_date", "bestsellers_date", "published_date", "l.*")

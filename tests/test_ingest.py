@@ -125,3 +125,24 @@ def test_reload_with_missing_snapshot_leaves_table(spark, sf_mid, scratch):
     with pytest.raises(Exception):
         EntryStore(spark, path).reload(spark.read.parquet(os.path.join(scratch, "missing")))
     assert EntryStore(spark, path).count() == before
+
+
+def test_overview_for_date(spark, sf_mid):
+    from listwise.sources.responses import overview_for_date
+    from listwise.sources.tables import Tables
+    ov = Tables(spark, sf_mid).overview_responses
+    newest = overview_for_date(ov)
+    assert newest.count() > 0
+    assert newest.select("requested_date").distinct().count() == 1
+
+
+def test_stringify_nested(spark):
+    from listwise.functions.frames import category_filter, stringify_nested
+    df = spark.createDataFrame([("x", [1, 2], {"a": 1}, "g")],
+                               "_id string, arr array<int>, m map<string,int>, genre string")
+    out = stringify_nested(df)
+    assert out.columns == ["arr", "m", "genre"]
+    row = out.first()
+    assert row.arr == "[1,2]" and row.m == '{"a":1}'
+    assert category_filter(out, "genre", "g").count() == 1
+    assert category_filter(out, "genre", ["h"]).count() == 0
