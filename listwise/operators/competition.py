@@ -38,7 +38,9 @@ def with_competition(entries: DataFrame, threshold: int = 5) -> DataFrame:
     """Every entry with is_debut, its week's debut_count and competition_level."""
     _check_threshold(threshold)
     keyed = F.col("list_name").isNotNull() & F.col("bestsellers_date").isNotNull()
-    week = Window.partitionBy(*WEEK)
+    # rows missing a list or week get no count; giving each its own partition key
+    # keeps them from piling into one window partition
+    week = Window.partitionBy(*WEEK, F.when(~keyed, F.col("ingest_seq")))
     count = F.when(keyed, F.sum(is_debut("rank_last_week")).over(week).cast("bigint"))
     return (
         entries.withColumn("is_debut", is_debut("rank_last_week"))

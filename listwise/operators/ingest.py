@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listwise.operators.relational import fits_broadcast
@@ -42,15 +42,16 @@ def unseen_candidates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 def first_arrivals(candidates: DataFrame, order: str = "response_id") -> DataFrame:
     """Keep, per key, every candidate of the earliest ``order`` value.
 
-    Window partitions are keys (a book in one list week), so they stay
-    small; null key parts group together, as the null-safe rule requires.
+    The earliest value per key is a partially aggregated ``min`` (null key
+    parts group together, as the null-safe rule requires), joined back
+    null-safely; a key shared by very many candidates is then a skewed join
+    partition that adaptive execution splits, not a window partition that
+    one task must hold.
     """
-    w = Window.partitionBy(*ENTRY_KEY)
-    return (
-        candidates.withColumn("__first", F.min(order).over(w))
-        .where(F.col(order) == F.col("__first"))
-        .drop("__first")
-    )
+    firsts = candidates.groupBy(*ENTRY_KEY).agg(F.min(order).alias("__first"))
+    c, f = candidates.alias("c"), firsts.alias("f")
+    cond = _null_safe(c, f, ENTRY_KEY) & (F.col(f"c.{order}") == F.col("f.__first"))
+    return c.join(f, cond, "left_semi")
 
 
 def select_new_rows(candidates: DataFrame, stored: DataFrame, order: str = "response_id") -> DataFrame:
