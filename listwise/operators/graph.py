@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwise.functions.columns import iso_date_text, season_of
+from listwise.operators.relational import with_global_position
 from listwise.session import cut_lineage
 
 LABELS = ["Book", "Author", "Publisher", "ListWeek", "Season"]
@@ -144,7 +145,9 @@ def book_neighborhood(vertices: DataFrame, edges: DataFrame, limit: int = 350,
         out = out.where(F.col("rel_type").isin(*rel_types))
     order = ["book_id", "rel_type", "neighbour_id"]
     cut = out.orderBy(*order).limit(limit)
-    cut = cut.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    # at most 500 rows, referenced four times below: materialised once
+    cut = cut_lineage(
+        cut.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int")))
     # the cut holds at most 500 rows: the vertex table is only filtered by broadcasts of its ids
     book_ids = F.broadcast(cut.select(F.col("book_id").alias("id")).distinct())
     nbr_ids = F.broadcast(cut.select(F.col("neighbour_id").alias("id")).distinct())
@@ -193,28 +196,39 @@ def neighborhood_nodes(vertices: DataFrame, triples: DataFrame) -> DataFrame:
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Smallest id reachable from each vertex, over undirected ``edges(src, dst)``.
 
-    Min-label propagation with pointer jumping: every round each vertex
-    takes the smallest label among itself and its neighbours, then the label
-    of that label. Rounds grow with the log of the longest chain rather than
-    its length. Labels are checkpointed each round to cut lineage. Raises if
-    ``max_rounds`` pass without convergence, rather than return a partial
-    answer.
+    Vertices are first numbered densely in id order (a distributed range
+    sort), so propagation runs on integers and the smallest number is the
+    smallest id. Min-label propagation with pointer jumping: every round
+    each vertex takes the smallest label among itself and its neighbours,
+    then the label of that label, so rounds grow with the log of the longest
+    chain rather than its length. A vertex of very high degree is only a
+    partially aggregated ``min`` and a skewed join key, never a single task.
+    Labels are checkpointed every round with a changed flag, so convergence
+    is read from the checkpoint. Raises if ``max_rounds`` pass without
+    convergence, rather than return a partial answer.
     """
-    und = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        edges.select(F.col("dst").alias("u"), F.col("src").alias("v"))).distinct()
-    und = cut_lineage(und)
-    labels = cut_lineage(vertices.select(F.col("id").alias("v"), F.col("id").alias("c")))
+    numbered = cut_lineage(with_global_position(vertices.select("id"), [F.asc("id")], "n"))
+    ends = numbered.select(F.col("id").alias("end"), "n")
+    e = edges.select("src", "dst")
+    a = e.join(ends.withColumnRenamed("end", "src").withColumnRenamed("n", "u"), "src")
+    ab = a.join(ends.withColumnRenamed("end", "dst").withColumnRenamed("n", "v"), "dst")
+    und = ab.select("u", "v").unionByName(ab.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    und = cut_lineage(und.where(F.col("u") != F.col("v")).distinct())
+    labels = numbered.select(F.col("n").alias("v"), F.col("n").alias("c"))
     for _ in range(max_rounds):
         offers = und.join(labels.withColumnRenamed("v", "u"), "u").select("v", "c")
         best = offers.unionByName(labels).groupBy("v").agg(F.min("c").alias("c"))
         hop = best.alias("a").join(best.alias("b"), F.col("a.c") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"), F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c"))).alias("c"))
-        nxt = cut_lineage(hop)
-        changed = nxt.alias("n").join(labels.alias("o"), "v").where(
-            F.col("n.c") != F.col("o.c")).limit(1).count()
-        labels = nxt
-        if changed == 0:
-            return labels.select(F.col("v").alias("id"), F.col("c").alias("component"))
+            F.col("a.v").alias("v"),
+            F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c"))).alias("c"))
+        nxt = cut_lineage(
+            hop.join(labels.withColumnRenamed("c", "old"), "v")
+            .select("v", "c", (F.col("c") != F.col("old")).alias("changed")))
+        labels = nxt.select("v", "c")
+        if nxt.where("changed").limit(1).count() == 0:
+            names = numbered.select(F.col("n").alias("c"), F.col("id").alias("component"))
+            return (labels.join(numbered.withColumnRenamed("n", "v"), "v")
+                    .join(names, "c").select("id", "component"))
     raise RuntimeError("connected components did not converge")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwise.operators import graph as ops
+from listwise.session import cut_lineage
 from listwise.sources.tables import Tables
 
 COLS = ["ingest_seq", "list_name", "bestsellers_date", "published_date", "rank",
@@ -64,6 +65,7 @@ def book_neighborhood(spark: SparkSession, tables_dir: str, limit: int = 350,
 def neighborhood_nodes(spark: SparkSession, tables_dir: str, limit: int = 350,
                        direction: str = "out") -> DataFrame:
     v, e = _graph(spark, tables_dir)
+    v = cut_lineage(v)  # read three times below
     return ops.neighborhood_nodes(v, ops.book_neighborhood(v, e, limit, direction))
 
 
@@ -87,7 +89,8 @@ def graph_rebuild(spark: SparkSession, tables_dir: str, graph_path: str) -> Data
     """
     export = _export(spark, tables_dir)
     skipped = export.where(F.col("isbn13").isNull()).count()
-    vertices, edges = ops.graph_vertices(export), ops.graph_edges(export)
+    # built once: checked for duplicate keys, then written from the same rows
+    vertices, edges = cut_lineage(ops.graph_vertices(export)), ops.graph_edges(export)
     dups = ops.duplicate_keys(vertices)
     if dups:
         raise ValueError(f"{dups} vertex ids occur more than once; stored graph left unchanged")
