@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from listwise.functions.columns import iso_date_text, season_of
 from listwise.operators.relational import with_global_position
-from listwise.session import cut_lineage
+from listwise.session import cut_lineage, require_checkpoint_dir
 
 LABELS = ["Book", "Author", "Publisher", "ListWeek", "Season"]
 EDGE_TYPES = ["WROTE", "PUBLISHED", "APPEARED_ON", "PUBLISHED_IN"]
@@ -207,6 +207,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     is read from the checkpoint. Raises if ``max_rounds`` pass without
     convergence, rather than return a partial answer.
     """
+    require_checkpoint_dir(vertices.sparkSession, "connected_components")
     numbered = cut_lineage(with_global_position(vertices.select("id"), [F.asc("id")], "n"))
     ends = numbered.select(F.col("id").alias("end"), "n")
     e = edges.select("src", "dst")

@@ -49,6 +49,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def require_checkpoint_dir(spark: SparkSession, job: str) -> str:
+    """The checkpoint folder, or a clear error for jobs that cannot run without one."""
+    found = checkpoint_dir(spark)
+    if not found:
+        raise RuntimeError(
+            f"{job} cuts lineage every round and needs spark.checkpoint.dir set to a shared folder")
+    return found
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably when a checkpoint folder is configured.
 
