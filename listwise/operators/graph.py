@@ -124,8 +124,8 @@ def graph_schema(edges: DataFrame) -> DataFrame:
 
 
 def _check_limit(limit: int) -> None:
-    if not 1 <= limit <= 500:
-        raise ValueError("limit must be between 1 and 500")
+    if not 50 <= limit <= 500:
+        raise ValueError("limit must be between 50 and 500")
 
 
 def book_neighborhood(vertices: DataFrame, edges: DataFrame, limit: int = 350,

@@ -7,6 +7,7 @@ frame read before an append never sees that append's rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +27,11 @@ class EntryStore:
 
     # -- reading -----------------------------------------------------------
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        try:
+            self.spark.read.schema(ENTRY_SCHEMA).parquet(self.path)
+            return True
+        except AnalysisException:
+            return False
 
     def read(self) -> DataFrame:
         if not self.exists():

@@ -17,9 +17,12 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_mid, name, job, sql):
-    assert_same(job(spark, sf_mid), sql, sf_mid)
+def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
+    import os
+    d = os.path.join(data_root, folder)
+    assert_same(job(spark, d), sql, d)
 
 
 def test_stability_rounding_and_support(spark):
