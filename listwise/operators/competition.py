@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwise.functions.columns import competition_level, is_debut
+from listwise.operators.history import book_list_runs
 from listwise.operators.relational import grouped_exact_median
 
 WEEK = ["list_name", "bestsellers_date"]
@@ -86,3 +87,20 @@ def approx_median_weeks_by_competition(entries: DataFrame, threshold: int = 5,
     return rows.groupBy("competition_level").agg(
         F.percentile_approx("weeks_on_list", 0.5, accuracy).cast("int").alias("approx_median_weeks"),
         F.count("weeks_on_list").alias("total_book_entries"))
+
+
+def debut_run_length_by_competition(entries: DataFrame, threshold: int = 5) -> DataFrame:
+    """How long a book's run on a list lasts when it starts in a crowded or a quiet week.
+
+    Runs are consecutive stored weeks of one book on one list; each run is
+    labelled with the competition level of the list week it starts in. Per
+    level: number of runs, mean and exact median run length in weeks.
+    """
+    runs = book_list_runs(entries).withColumnRenamed("run_start", "bestsellers_date")
+    levels = competition_scores(entries, threshold).select(*WEEK, "competition_level")
+    labelled = runs.join(levels, WEEK)
+    stats = labelled.groupBy("competition_level").agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("run_weeks").alias("avg_run_weeks"))
+    med = grouped_exact_median(labelled, ["competition_level"], "run_weeks", "median_run_weeks")
+    return stats.join(med, "competition_level", "left").select(
+        "competition_level", "runs", "avg_run_weeks", "median_run_weeks")

@@ -150,25 +150,61 @@ def missing_list_weeks(entries: DataFrame, step_days: int = 7) -> DataFrame:
         "list_name", F.col("bestsellers_date").alias("missing_week"))
 
 
-def book_list_runs(entries: DataFrame, step_days: int = 7) -> DataFrame:
-    """Runs of consecutive list weeks per (book, list): start, end, length and best rank.
-
-    A book that leaves a list and returns starts a new run, whatever its
-    cumulative weeks-on-list says. Rows without an ISBN-13 or date are left
-    out (they are not one book). Window partitions are one book on one list.
+def book_list_runs(entries: DataFrame) -> DataFrame:
+    """Runs of consecutive stored weeks per (book, list): start, end, length and best rank.
+
+    Weeks are numbered per list over the weeks the history holds for it, so a
+    week missing from the history does not break a run, while a book that
+    leaves a list and returns starts a new one (whatever its cumulative
+    weeks-on-list says). Rows without an ISBN-13, list or date are left out.
+    Window partitions are one list's weeks, then one book on one list.
     """
     rows = entries.where(
         F.col("primary_isbn13").isNotNull() & F.col("list_name").isNotNull()
         & F.col("bestsellers_date").isNotNull())
-    weeks = rows.groupBy("primary_isbn13", "list_name", "bestsellers_date").agg(
-        F.min("rank").alias("best_rank"))
-    w = Window.partitionBy("primary_isbn13", "list_name").orderBy("bestsellers_date")
-    island = (F.floor(F.datediff("bestsellers_date", F.lit("1970-01-03")) / step_days)
-              - F.row_number().over(w))
-    return weeks.withColumn("__island", island).groupBy(
+    weeks = rows.select("list_name", "bestsellers_date").distinct()
+    week_no = weeks.withColumn(
+        "week_no", F.row_number().over(Window.partitionBy("list_name").orderBy("bestsellers_date")))
+    per_book = rows.groupBy("primary_isbn13", "list_name", "bestsellers_date").agg(
+        F.min("rank").alias("best_rank")).join(week_no, ["list_name", "bestsellers_date"])
+    w = Window.partitionBy("primary_isbn13", "list_name").orderBy("week_no")
+    island = F.col("week_no") - F.row_number().over(w)
+    return per_book.withColumn("__island", island).groupBy(
         "primary_isbn13", "list_name", "__island").agg(
         F.min("bestsellers_date").alias("run_start"),
         F.max("bestsellers_date").alias("run_end"),
         F.count(F.lit(1)).alias("run_weeks"),
         F.min("best_rank").alias("best_rank"),
     ).drop("__island")
+
+
+def publisher_name_variants(entries: DataFrame) -> DataFrame:
+    """Publishers written more than one way (case, blanks, a trailing Inc.), with their spellings.
+
+    The key lower-cases, trims and drops a trailing "inc"/"inc."; each key's
+    spellings are a small set, gathered after per-task partial aggregation.
+    """
+    key = F.trim(F.regexp_replace(F.lower(F.trim("publisher")), r"[,]?\s+inc\.?$", ""))
+    rows = entries.where(F.col("publisher").isNotNull()).withColumn("publisher_key", key)
+    return (
+        rows.groupBy("publisher_key").agg(
+            F.array_sort(F.collect_set("publisher")).alias("spellings"),
+            F.count(F.lit(1)).alias("entries"))
+        .where(F.size("spellings") > 1)
+        .select("publisher_key", F.size("spellings").alias("variants"),
+                F.array_join("spellings", " | ").alias("spellings"), "entries")
+    )
+
+
+def title_variants_per_isbn(entries: DataFrame) -> DataFrame:
+    """ISBN-13s stored under more than one exact title, with the titles and their span of weeks."""
+    rows = entries.where(F.col("primary_isbn13").isNotNull() & F.col("title").isNotNull())
+    return (
+        rows.groupBy("primary_isbn13").agg(
+            F.array_sort(F.collect_set("title")).alias("titles"),
+            F.min("bestsellers_date").alias("first_week"),
+            F.max("bestsellers_date").alias("last_week"))
+        .where(F.size("titles") > 1)
+        .select("primary_isbn13", F.size("titles").alias("variants"),
+                F.array_join("titles", " | ").alias("titles"), "first_week", "last_week")
+    )

@@ -37,6 +37,12 @@ def approx_median_weeks_by_competition(spark: SparkSession, tables_dir: str,
     return ops.approx_median_weeks_by_competition(_entries(spark, tables_dir), threshold)
 
 
+def debut_run_length_by_competition(spark: SparkSession, tables_dir: str,
+                                    threshold: int = 5) -> DataFrame:
+    return ops.debut_run_length_by_competition(
+        Tables(spark, tables_dir).entries.select(*COLS, "primary_isbn13"), threshold)
+
+
 def authorship_by_year(spark: SparkSession, tables_dir: str, start_year: int = 2015,
                        end_year: int = 2025) -> DataFrame:
     return auth.authorship_by_year(_entries(spark, tables_dir), start_year, end_year)
@@ -115,3 +121,22 @@ SELECT author_type, avg(rank) AS avg_rank, avg(weeks_on_list) AS avg_weeks_on_li
        count(*) AS entries
 FROM a GROUP BY author_type
 """
+
+DEBUT_RUN_LENGTH_BY_COMPETITION_SQL = _WEEKS_CTE + """,
+r AS (SELECT * FROM entries WHERE primary_isbn13 IS NOT NULL AND list_name IS NOT NULL
+        AND bestsellers_date IS NOT NULL),
+wk AS (SELECT list_name, bestsellers_date,
+              row_number() OVER (PARTITION BY list_name ORDER BY bestsellers_date) AS week_no
+       FROM (SELECT DISTINCT list_name, bestsellers_date FROM r)),
+k AS (SELECT DISTINCT primary_isbn13, list_name, bestsellers_date FROM r),
+i AS (SELECT k.*, wk.week_no - row_number() OVER (PARTITION BY primary_isbn13, k.list_name
+                                                    ORDER BY wk.week_no) AS island
+      FROM k JOIN wk USING (list_name, bestsellers_date)),
+runs AS (SELECT list_name, min(bestsellers_date) AS bestsellers_date, count(*) AS run_weeks
+         FROM i GROUP BY primary_isbn13, list_name, island),
+lab AS (SELECT runs.run_weeks, w.competition_level FROM runs
+        JOIN w ON w.list_name = runs.list_name AND w.bestsellers_date = runs.bestsellers_date)
+SELECT competition_level, count(*) AS runs, avg(run_weeks) AS avg_run_weeks,
+       median(CAST(run_weeks AS DOUBLE)) AS median_run_weeks
+FROM lab GROUP BY competition_level
+"""

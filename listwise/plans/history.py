@@ -143,15 +143,47 @@ WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.list_name = c.list_name
 """
 
 BOOK_LIST_RUNS_SQL = """
-WITH k AS (SELECT primary_isbn13, list_name, bestsellers_date, min(rank) AS best_rank
-           FROM entries WHERE primary_isbn13 IS NOT NULL AND list_name IS NOT NULL
-             AND bestsellers_date IS NOT NULL
-           GROUP BY primary_isbn13, list_name, bestsellers_date),
-i AS (SELECT *, floor((bestsellers_date - DATE '1970-01-03') / 7)
-                - row_number() OVER (PARTITION BY primary_isbn13, list_name
-                                     ORDER BY bestsellers_date) AS island
-      FROM k)
+WITH r AS (SELECT * FROM entries WHERE primary_isbn13 IS NOT NULL AND list_name IS NOT NULL
+             AND bestsellers_date IS NOT NULL),
+wk AS (SELECT list_name, bestsellers_date,
+              row_number() OVER (PARTITION BY list_name ORDER BY bestsellers_date) AS week_no
+       FROM (SELECT DISTINCT list_name, bestsellers_date FROM r)),
+k AS (SELECT primary_isbn13, list_name, bestsellers_date, min(rank) AS best_rank
+      FROM r GROUP BY primary_isbn13, list_name, bestsellers_date),
+i AS (SELECT k.*, wk.week_no - row_number() OVER (PARTITION BY primary_isbn13, k.list_name
+                                                    ORDER BY wk.week_no) AS island
+      FROM k JOIN wk USING (list_name, bestsellers_date))
 SELECT primary_isbn13, list_name, min(bestsellers_date) AS run_start,
        max(bestsellers_date) AS run_end, count(*) AS run_weeks, min(best_rank) AS best_rank
 FROM i GROUP BY primary_isbn13, list_name, island
 """
+
+
+def publisher_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.publisher_name_variants(_entries(spark, tables_dir))
+
+
+def title_variants_per_isbn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.title_variants_per_isbn(_entries(spark, tables_dir))
+
+
+PUBLISHER_NAME_VARIANTS_SQL = """
+WITH k AS (SELECT publisher,
+                  trim(regexp_replace(lower(trim(publisher)), '[,]?\\s+inc\\.?$', '')) AS publisher_key
+           FROM entries WHERE publisher IS NOT NULL),
+g AS (SELECT publisher_key, list_sort(list_distinct(list(publisher))) AS sp, count(*) AS entries
+      FROM k GROUP BY publisher_key)
+SELECT publisher_key, CAST(len(sp) AS INTEGER) AS variants, array_to_string(sp, ' | ') AS spellings,
+       entries
+FROM g WHERE len(sp) > 1
+"""
+
+TITLE_VARIANTS_PER_ISBN_SQL = """
+WITH g AS (SELECT primary_isbn13, list_sort(list_distinct(list(title))) AS t,
+                  min(bestsellers_date) AS first_week, max(bestsellers_date) AS last_week
+           FROM entries WHERE primary_isbn13 IS NOT NULL AND title IS NOT NULL
+           GROUP BY primary_isbn13)
+SELECT primary_isbn13, CAST(len(t) AS INTEGER) AS variants, array_to_string(t, ' | ') AS titles,
+       first_week, last_week
+FROM g WHERE len(t) > 1
+"""

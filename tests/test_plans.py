@@ -10,7 +10,8 @@ JOBS = {
     **{n: getattr(history, n) for n in [
         "count_entries", "distinct_lists", "entries_per_list", "entries_by_list", "entries_by_date",
         "book_history", "entries_newest_first", "longest_running_entries", "preview_entries",
-        "dataset_profile", "duplicate_entry_keys", "missing_list_weeks", "book_list_runs"]},
+        "dataset_profile", "duplicate_entry_keys", "missing_list_weeks", "book_list_runs",
+        "publisher_name_variants", "title_variants_per_isbn"]},
     **{n: getattr(publishers, n) for n in [
         "publisher_stability", "publisher_stats_top10", "publisher_top10_counts", "rank_publishers",
         "most_stable_publishers", "most_fluctuating_publishers", "most_frequent_publishers",
@@ -21,7 +22,8 @@ JOBS = {
         "seasons_per_title", "seasonal_highlights", "approx_unique_books_by_season"]},
     **{n: getattr(competition, n) for n in [
         "competition_scores", "entries_with_competition", "competition_debut_rank",
-        "competition_persistence", "approx_median_weeks_by_competition", "authorship_by_year",
+        "competition_persistence", "approx_median_weeks_by_competition",
+        "debut_run_length_by_competition", "authorship_by_year",
         "authorship_pivot", "authorship_overall"]},
     **{n: getattr(genres, n) for n in [
         "entries_with_genre", "sentiment_scores", "sentiment_genre_summary", "genre_weeks_summary",
