@@ -146,3 +146,31 @@ def test_stringify_nested(spark):
     assert row.arr == "[1,2]" and row.m == '{"a":1}'
     assert category_filter(out, "genre", "g").count() == 1
     assert category_filter(out, "genre", ["h"]).count() == 0
+
+
+def _sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def test_landed_json_round_trip(spark, sf_mid, scratch):
+    from listwise.sources.responses import flatten_list_responses, read_landed_json
+    from listwise.sources.tables import Tables
+    responses = Tables(spark, sf_mid).list_responses
+    path = os.path.join(scratch, "landed")
+    responses.write.json(path)
+    back = read_landed_json(spark, path)
+    assert _sorted_rows(flatten_list_responses(back)) == _sorted_rows(flatten_list_responses(responses))
+
+
+def test_snapshot_json_array_round_trip(spark, sf_small, scratch):
+    import json
+    from listwise.sources.snapshot import read_json_snapshot, typed_snapshot
+    from listwise.sources.tables import Tables
+    snap = Tables(spark, sf_small).entry_snapshots
+    rows = [r.asDict() for r in snap.collect()]  # small test table
+    path = os.path.join(scratch, "snapshot.json")
+    with open(path, "w") as fh:
+        json.dump(rows, fh)
+    back = read_json_snapshot(spark, path)
+    assert back.count() == len(rows)
+    assert _sorted_rows(typed_snapshot(back)) == _sorted_rows(typed_snapshot(snap))
