@@ -51,6 +51,7 @@ def test_every_edge_end_is_a_vertex(spark, sf_mid):
 
 
 def _one_entry(spark):
+    # made-up entries for the test: one ISBN under two titles, a null ISBN, a null rank
     import datetime as dt
     rows = [(1, "l", dt.date(2024, 1, 6), dt.date(2024, 1, 21), 1, 4, "T", "A", "P",
              "9780000000019"),

@@ -26,6 +26,7 @@ def test_matches_reference_sql(spark, data_root, folder, name, job, sql):
 
 
 def test_stability_rounding_and_support(spark):
+    # made-up rows: ranks 1-5 for one publisher, four rows for another, a null publisher
     rows = [(i, "P", r, 1, "T%d" % r) for i, r in enumerate([1, 2, 3, 4, 5])]
     rows += [(10 + i, "Q", 1, 1, "X") for i in range(4)]
     rows += [(20, None, 1, 1, "Y")]

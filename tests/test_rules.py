@@ -10,6 +10,7 @@ from listwise.functions import columns as C
 from listwise.functions.distributions import f_upper_p, t_quantile_two_sided, t_two_sided_p
 from listwise.operators import seasonality, sentiment
 
+# A small made-up lexicon for the scoring rules.
 LEXICON = [("good", 0.7, 0.6, 1.0), ("bad", -0.7, 0.67, 1.0), ("very", 0.2, 0.3, 1.3),
            ("happy", 0.8, 1.0, 1.0), ("slightly", 0.0, 0.3, 0.5)]
 
@@ -28,6 +29,7 @@ def _scores(spark, lexicon, texts):
 
 
 def test_sentiment_rules(spark, lexicon):
+    # made-up description texts for the test
     s = _scores(spark, lexicon, [
         "good", "very good", "not good", "not very good", "very", "Very very GOOD!",
         "nothing here", "", "   ", "isn't bad", "good and bad", "slightly happy",
