@@ -68,13 +68,12 @@ def book_history(entries: DataFrame, isbn13: str | None = None) -> DataFrame:
         rows = entries.where(F.col("primary_isbn13") == F.lit(isbn13))
     else:
         rows = entries.join(F.broadcast(most_listed_isbn(entries)), "primary_isbn13", "left_semi")
-    rows = rows.select("ingest_seq", "list_name", "bestsellers_date", "rank",
-                       "rank_last_week", "weeks_on_list")
-    # one book's rows: numbered by a small sort
-    return with_global_position(
-        rows, [F.asc_nulls_last("bestsellers_date"), F.asc("ingest_seq")], "position", "int"
-    ).select("position", "ingest_seq", "list_name", "bestsellers_date", "rank",
-             "rank_last_week", "weeks_on_list")
+    # one book's rows (bounded by the list weeks it appeared in) form one window group
+    w = Window.partitionBy("primary_isbn13").orderBy(
+        F.asc_nulls_last("bestsellers_date"), F.asc("ingest_seq"))
+    return rows.select(
+        F.row_number().over(w).cast("int").alias("position"), "ingest_seq", "list_name",
+        "bestsellers_date", "rank", "rank_last_week", "weeks_on_list")
 
 
 def entries_newest_first(entries: DataFrame) -> DataFrame:
