@@ -25,9 +25,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def session(master: str = "local[*]", app: str = "listwise",
+def session(master: str | None = "local[*]", app: str = "listwise",
             shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app)
+    """A session with the recommended settings; ``master=None`` keeps the one spark-submit set."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     if shuffle_partitions is not None:
