@@ -26,10 +26,22 @@ def _null_safe(left: DataFrame, right: DataFrame, cols) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def _week_range_filter(weeks: DataFrame):
+    """A scan filter keeping stored rows whose week could match a candidate's.
+
+    It is pushed into the Parquet reader, so a date-clustered store skips the
+    row groups outside the candidates' weeks.
+    """
+    b = weeks.agg(F.min("bestsellers_date").alias("lo"), F.max("bestsellers_date").alias("hi"),
+                  F.count_if(F.col("bestsellers_date").isNull()).alias("nulls")).first()
+    in_range = F.lit(False) if b["lo"] is None else F.col("bestsellers_date").between(b["lo"], b["hi"])
+    return in_range | F.col("bestsellers_date").isNull() if b["nulls"] else in_range
+
+
 def unseen_candidates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidates whose key no stored row has (null-safe)."""
-    keys = stored.select(*ENTRY_KEY)
     weeks = candidates.select("list_name", "bestsellers_date").distinct()
+    keys = stored.where(_week_range_filter(weeks)).select(*ENTRY_KEY)
     if fits_broadcast(weeks):
         w = F.broadcast(weeks.alias("w"))
         keys = keys.alias("k").join(

@@ -70,22 +70,22 @@ def flatten_list_responses(responses: DataFrame) -> DataFrame:
 
 def current_list_responses(responses: DataFrame) -> DataFrame:
     """Per requested list, its newest valid response (ties to the lowest response_id)."""
-    v = valid_responses(responses).withColumn("request_date", parse_date("requested_date"))
-    newest = v.groupBy("requested_list").agg(
-        F.max_by(
-            F.struct("request_date", "response_id", "results"),
-            F.struct(F.col("request_date"), (-F.col("response_id")).alias("r")),
-        ).alias("n")
-    )
-    return newest.select(
-        F.col("requested_list").alias("list_name"),
-        F.col("n.request_date").alias("request_date"),
-        F.col("n.response_id").alias("response_id"),
-        F.col("n.results.list_name").alias("results_list_name"),
-        parse_date("n.results.bestsellers_date").alias("bestsellers_date"),
-        parse_date("n.results.published_date").alias("published_date"),
-        book_count("n.results.books").alias("books"),
+    # only list-level fields and the book count travel through the aggregation, not the books
+    v = valid_responses(responses).select(
+        "requested_list",
+        F.struct(
+            parse_date("requested_date").alias("request_date"),
+            F.col("response_id"),
+            F.col("results.list_name").alias("results_list_name"),
+            parse_date("results.bestsellers_date").alias("bestsellers_date"),
+            parse_date("results.published_date").alias("published_date"),
+            book_count().alias("books"),
+        ).alias("n"),
     )
+    newest = v.groupBy("requested_list").agg(
+        F.max_by("n", F.struct(F.col("n.request_date"), (-F.col("n.response_id")).alias("r")))
+        .alias("n"))
+    return newest.select(F.col("requested_list").alias("list_name"), "n.*")
 
 
 def list_catalog(overviews: DataFrame) -> DataFrame:

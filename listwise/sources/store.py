@@ -46,8 +46,16 @@ class EntryStore:
         return int(found) if found is not None else 0
 
     # -- writing -----------------------------------------------------------
-    def _write(self, df: DataFrame, mode: str) -> None:
-        df.select(*ENTRY_COLUMNS).write.mode(mode).parquet(self.path)
+    def _write(self, df: DataFrame, mode: str, cluster: bool = False) -> None:
+        """Write rows sorted by week within each file (row-group statistics then prune by week).
+
+        ``cluster`` also range-partitions by week first, so whole files cover
+        narrow week ranges; it is used when the whole table is rewritten.
+        """
+        rows = df.select(*ENTRY_COLUMNS)
+        if cluster:
+            rows = rows.repartitionByRange("bestsellers_date", "list_name")
+        rows.sortWithinPartitions("bestsellers_date", "list_name").write.mode(mode).parquet(self.path)
 
     def create_from(self, rows: DataFrame) -> None:
         """Create (or replace) the table with typed entry rows that carry ingest_seq."""
@@ -101,5 +109,5 @@ class EntryStore:
         typed = typed_snapshot(snapshot)
         numbered, rows = dense_index(typed, "ingest_seq", "bigint")  # reads the whole snapshot
         before = self.count() if self.exists() else 0
-        self._write(numbered, "overwrite")
+        self._write(numbered, "overwrite", cluster=True)
         return before, self.count()
