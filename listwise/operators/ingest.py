@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from listwise.operators.relational import fits_broadcast
 from listwise.schema import ENTRY_KEY
+from listwise.session import cut_lineage
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols) -> Column:
@@ -40,7 +41,8 @@ def _week_range_filter(weeks: DataFrame):
 
 def unseen_candidates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidates whose key no stored row has (null-safe)."""
-    weeks = candidates.select("list_name", "bestsellers_date").distinct()
+    # the week set is read three times (size check, range, semi join): built once
+    weeks = cut_lineage(candidates.select("list_name", "bestsellers_date").distinct())
     keys = stored.where(_week_range_filter(weeks)).select(*ENTRY_KEY)
     if fits_broadcast(weeks):
         w = F.broadcast(weeks.alias("w"))

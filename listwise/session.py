@@ -3,13 +3,15 @@
 ``session`` builds a session with the settings the jobs are tuned for; on a
 cluster the same keys go into ``spark-defaults.conf`` instead.
 
-Lineage is cut with a reliable ``checkpoint()`` into the shared folder the
-cluster names in ``spark.checkpoint.dir``. The folder is read from the
-session, never invented here.
+Lineage is cut by writing a table into the shared folder the cluster names
+in ``spark.checkpoint.dir``. The folder is read from the session, never
+invented here.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime coalescing, skew
@@ -62,12 +64,22 @@ def require_checkpoint_dir(spark: SparkSession, job: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably when a checkpoint folder is configured.
+    """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    The returned frame's plan starts at that file scan, so later jobs never
+    recompute (or re-plan) what came before, and a lost executor costs only
+    a re-read. Written once, columnar and compressed, this is cheaper than
+    an RDD checkpoint, which computes its input twice and stores Java rows.
+    Callers must not rely on the partitioning of the result.
 
-    Without one the frame is returned unchanged; callers only use this on
-    plans whose recomputation is deterministic (total orders, keyed
-    aggregates), so a recomputed partition equals the lost one.
+    Without a checkpoint folder the frame is returned unchanged; callers
+    only use this on plans whose recomputation is deterministic (total
+    orders, keyed aggregates), so a recomputed partition equals the lost one.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    spark = df.sparkSession
+    root = checkpoint_dir(spark)
+    if not root:
+        return df
+    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
