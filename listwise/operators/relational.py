@@ -3,8 +3,9 @@
 * ``small_side_join``: broadcast a lookup side only after its row count is
   checked against a bound; beyond it, a shuffled join (with adaptive skew
   splitting) is planned instead.
-* ``with_global_position``: 1-based position over a total order without a
-  single-partition window: a distributed range sort, per-partition counts
+* ``dense_index`` / ``with_global_position``: consecutive numbers in the
+  current partition order, or 1-based positions over a total order, without
+  a single-partition window: a distributed range sort, per-partition counts
   (one small row per partition) and offsets.
 * ``top_n_with_position``: ordered limit (planned as a partial top-k per
   partition), numbered after the cut.
