@@ -176,3 +176,8 @@ def parse_timestamp(text: Column | str) -> Column:
     t = F.trim(_c(text))
     inner = F.when(t.startswith("{"), F.get_json_object(t, "$['$date']")).otherwise(t)
     return F.try_to_timestamp(inner)
+
+
+def publisher_key(publisher: Column | str) -> Column:
+    """A publisher name lower-cased, trimmed and without a trailing "inc"/"inc."."""
+    return F.trim(F.regexp_replace(F.lower(F.trim(_c(publisher))), r"[,]?\s+inc\.?$", ""))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listwise.functions.columns import publisher_key
 from listwise.operators.relational import with_global_position
 
 
@@ -183,8 +184,8 @@ def publisher_name_variants(entries: DataFrame) -> DataFrame:
     The key lower-cases, trims and drops a trailing "inc"/"inc."; each key's
     spellings are a small set, gathered after per-task partial aggregation.
     """
-    key = F.trim(F.regexp_replace(F.lower(F.trim("publisher")), r"[,]?\s+inc\.?$", ""))
-    rows = entries.where(F.col("publisher").isNotNull()).withColumn("publisher_key", key)
+    rows = entries.where(F.col("publisher").isNotNull()).withColumn(
+        "publisher_key", publisher_key("publisher"))
     return (
         rows.groupBy("publisher_key").agg(
             F.array_sort(F.collect_set("publisher")).alias("spellings"),
@@ -207,3 +208,24 @@ def title_variants_per_isbn(entries: DataFrame) -> DataFrame:
         .select("primary_isbn13", F.size("titles").alias("variants"),
                 F.array_join("titles", " | ").alias("titles"), "first_week", "last_week")
     )
+
+
+def list_week_coverage(entries: DataFrame, step_days: int = 7) -> DataFrame:
+    """Per list and calendar year: weeks expected between the list's first and last stored
+    week, weeks stored, and weeks missing."""
+    weeks = (
+        entries.where(F.col("list_name").isNotNull() & F.col("bestsellers_date").isNotNull())
+        .select("list_name", "bestsellers_date").distinct()
+    )
+    spans = weeks.groupBy("list_name").agg(
+        F.min("bestsellers_date").alias("first"), F.max("bestsellers_date").alias("last"))
+    calendar = spans.select(
+        "list_name",
+        F.explode(F.sequence("first", "last", F.expr(f"INTERVAL {step_days} DAYS"))).alias(
+            "bestsellers_date"))
+    marked = calendar.join(weeks.withColumn("stored", F.lit(1)),
+                           ["list_name", "bestsellers_date"], "left")
+    return marked.groupBy("list_name", F.year("bestsellers_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("weeks_expected"),
+        F.count("stored").alias("weeks_stored"),
+    ).withColumn("weeks_missing", F.col("weeks_expected") - F.col("weeks_stored"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listwise.functions.columns import round_half_even
+from listwise.functions.columns import publisher_key, round_half_even
 from listwise.operators.relational import top_n_with_position, with_global_position
 
 # Metrics rank_publishers can sort on, with True where ascending is better.
@@ -129,3 +129,11 @@ def approx_publisher_unique_titles(entries: DataFrame, top_k: int = 5, rsd: floa
     return rows.groupBy("publisher").agg(
         F.count("rank").alias("appearances"),
         F.approx_count_distinct("title", rsd).alias("approx_unique_books"))
+
+
+def publisher_stability_normalised(entries: DataFrame, top_k: int = 5,
+                                   min_appearances: int = 5) -> DataFrame:
+    """The stability table over normalised publisher keys (case, blanks and Inc. merged)."""
+    keyed = entries.withColumn("publisher", publisher_key("publisher"))
+    return publisher_stability(keyed, top_k, min_appearances).withColumnRenamed(
+        "publisher", "publisher_key")

@@ -187,3 +187,22 @@ SELECT primary_isbn13, CAST(len(t) AS INTEGER) AS variants, array_to_string(t, '
        first_week, last_week
 FROM g WHERE len(t) > 1
 """
+
+
+def list_week_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.list_week_coverage(_entries(spark, tables_dir))
+
+
+LIST_WEEK_COVERAGE_SQL = """
+WITH w AS (SELECT DISTINCT list_name, bestsellers_date FROM entries
+           WHERE list_name IS NOT NULL AND bestsellers_date IS NOT NULL),
+s AS (SELECT list_name, min(bestsellers_date) AS f, max(bestsellers_date) AS l FROM w
+      GROUP BY list_name),
+c AS (SELECT list_name, CAST(d AS DATE) AS bestsellers_date
+      FROM s, unnest(generate_series(f, l, INTERVAL 7 DAY)) AS g(d))
+SELECT c.list_name, CAST(year(c.bestsellers_date) AS INTEGER) AS year,
+       count(*) AS weeks_expected, count(w.list_name) AS weeks_stored,
+       count(*) - count(w.list_name) AS weeks_missing
+FROM c LEFT JOIN w ON w.list_name = c.list_name AND w.bestsellers_date = c.bestsellers_date
+GROUP BY c.list_name, year(c.bestsellers_date)
+"""

@@ -138,3 +138,18 @@ FROM entries WHERE rank <= 10
 
 def approx_publisher_unique_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_publisher_unique_titles(_entries(spark, tables_dir))
+
+
+def publisher_stability_normalised(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.publisher_stability_normalised(_entries(spark, tables_dir))
+
+
+PUBLISHER_STABILITY_NORMALISED_SQL = _STABILITY_CTE.replace(
+    "FROM entries WHERE rank <= 5 AND publisher IS NOT NULL",
+    "FROM (SELECT * REPLACE (trim(regexp_replace(lower(trim(publisher)), '[,]?\\s+inc\\.?$', ''))"
+    " AS publisher) FROM entries) WHERE rank <= 5 AND publisher IS NOT NULL"
+) + """
+SELECT publisher AS publisher_key, avg_rank, rank_std, appearances, best_rank, worst_rank,
+       avg_weeks, max_weeks, unique_books
+FROM stab
+"""

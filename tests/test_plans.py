@@ -11,11 +11,12 @@ JOBS = {
         "count_entries", "distinct_lists", "entries_per_list", "entries_by_list", "entries_by_date",
         "book_history", "entries_newest_first", "longest_running_entries", "preview_entries",
         "dataset_profile", "duplicate_entry_keys", "missing_list_weeks", "book_list_runs",
-        "publisher_name_variants", "title_variants_per_isbn"]},
+        "publisher_name_variants", "title_variants_per_isbn", "list_week_coverage"]},
     **{n: getattr(publishers, n) for n in [
         "publisher_stability", "publisher_stats_top10", "publisher_top10_counts", "rank_publishers",
         "most_stable_publishers", "most_fluctuating_publishers", "most_frequent_publishers",
-        "top_publisher_timeline", "top_ranked_entries", "approx_publisher_unique_titles"]},
+        "top_publisher_timeline", "top_ranked_entries", "approx_publisher_unique_titles",
+        "publisher_stability_normalised"]},
     **{n: getattr(seasonality, n) for n in [
         "entry_calendar_attributes", "seasonal_stats", "season_by_year", "month_stats",
         "period_stats", "period_by_year", "season_top_books", "multi_season_books",
