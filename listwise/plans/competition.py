@@ -107,13 +107,13 @@ FROM a WHERE year IS NOT NULL GROUP BY year
 """
 
 AUTHORSHIP_BY_YEAR_SQL = _AUTHOR_CTE + """,
-y AS (SELECT DISTINCT year FROM a WHERE year BETWEEN 2015 AND 2025),
-t AS (SELECT * FROM (VALUES ('Co-Authored'), ('Single-Authored')) AS v(author_type)),
+y AS (SELECT year, unnest(['Co-Authored', 'Single-Authored']) AS author_type
+      FROM (SELECT DISTINCT year FROM a WHERE year BETWEEN 2015 AND 2025)),
 m AS (SELECT year, author_type, avg(rank) AS average_rank,
              avg(weeks_on_list) AS average_weeks_on_list
       FROM a WHERE year BETWEEN 2015 AND 2025 GROUP BY year, author_type)
-SELECT y.year, t.author_type, m.average_rank, m.average_weeks_on_list
-FROM y CROSS JOIN t LEFT JOIN m ON m.year = y.year AND m.author_type = t.author_type
+SELECT y.year, y.author_type, m.average_rank, m.average_weeks_on_list
+FROM y LEFT JOIN m ON m.year = y.year AND m.author_type = y.author_type
 """
 
 AUTHORSHIP_OVERALL_SQL = _AUTHOR_CTE + """

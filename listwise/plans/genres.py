@@ -159,9 +159,10 @@ v AS (SELECT genre, CAST(weeks_on_list AS DOUBLE) AS v FROM eg
       WHERE genre IS NOT NULL AND weeks_on_list IS NOT NULL),
 st AS (SELECT genre, count(*) AS n, stddev_samp(v) AS sd, max(v) AS vmax FROM v GROUP BY genre
        HAVING count(*) >= 2 AND stddev_samp(v) > 0),
+gj AS (SELECT genre, vmax, sd, n, unnest(generate_series(0, 499)) AS j FROM st),
 g AS (SELECT genre, CAST(j AS INTEGER) AS j, j * greatest(vmax + 10, 50.0) / 499 AS x,
              sd * pow(n, -0.2) AS h, n
-      FROM st, range(0, 500) r(j))
+      FROM gj)
 SELECT g.genre, g.j, g.x,
        sum(exp(-((g.x - v.v) / g.h) * ((g.x - v.v) / g.h) / 2)) / (g.n * g.h * sqrt(2 * pi()))
          AS density

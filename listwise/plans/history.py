@@ -135,8 +135,9 @@ WITH w AS (SELECT DISTINCT list_name, bestsellers_date FROM entries
            WHERE list_name IS NOT NULL AND bestsellers_date IS NOT NULL),
 s AS (SELECT list_name, min(bestsellers_date) AS f, max(bestsellers_date) AS l FROM w
       GROUP BY list_name),
-c AS (SELECT list_name, CAST(d AS DATE) AS bestsellers_date
-      FROM s, unnest(generate_series(f, l, INTERVAL 7 DAY)) AS g(d))
+c AS (SELECT list_name, CAST(unnest(generate_series(f, l, INTERVAL 7 DAY)) AS DATE)
+             AS bestsellers_date
+      FROM s)
 SELECT c.list_name, c.bestsellers_date AS missing_week FROM c
 WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.list_name = c.list_name
                   AND w.bestsellers_date = c.bestsellers_date)
@@ -198,8 +199,9 @@ WITH w AS (SELECT DISTINCT list_name, bestsellers_date FROM entries
            WHERE list_name IS NOT NULL AND bestsellers_date IS NOT NULL),
 s AS (SELECT list_name, min(bestsellers_date) AS f, max(bestsellers_date) AS l FROM w
       GROUP BY list_name),
-c AS (SELECT list_name, CAST(d AS DATE) AS bestsellers_date
-      FROM s, unnest(generate_series(f, l, INTERVAL 7 DAY)) AS g(d))
+c AS (SELECT list_name, CAST(unnest(generate_series(f, l, INTERVAL 7 DAY)) AS DATE)
+             AS bestsellers_date
+      FROM s)
 SELECT c.list_name, CAST(year(c.bestsellers_date) AS INTEGER) AS year,
        count(*) AS weeks_expected, count(w.list_name) AS weeks_stored,
        count(*) - count(w.list_name) AS weeks_missing

@@ -264,8 +264,10 @@ def _calendar_sql(start: str, end: str, step: str) -> str:
     lists = ", ".join(f"({i}, '{n}')" for i, n in enumerate(DEFAULT_LISTS))
     return f"""
 WITH names AS (SELECT * FROM (VALUES {lists}) AS t(list_idx, list_name)),
-cal AS (SELECT list_idx, list_name, CAST(d AS DATE) AS request_date
-        FROM names, unnest(generate_series(DATE '{start}', DATE '{end}', INTERVAL {step})) AS g(d)),
+cal AS (SELECT list_idx, list_name,
+               CAST(unnest(generate_series(DATE '{start}', DATE '{end}', INTERVAL {step})) AS DATE)
+                 AS request_date
+        FROM names),
 v AS (SELECT requested_list, {_date_sql('requested_date')} AS request_date, response_id,
              CAST(coalesce(len(results.books), 0) AS INTEGER) AS books
       FROM list_responses WHERE status = 'OK' AND results IS NOT NULL),
