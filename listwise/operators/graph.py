@@ -214,10 +214,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     a = e.join(ends.withColumnRenamed("end", "src").withColumnRenamed("n", "u"), "src")
     ab = a.join(ends.withColumnRenamed("end", "dst").withColumnRenamed("n", "v"), "dst")
     und = ab.select("u", "v").unionByName(ab.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    und = cut_lineage(und.where(F.col("u") != F.col("v")).distinct())
+    # the edges never change: partitioned by source once and kept, so each round
+    # shuffles only the labels to meet them (a lost block re-reads the written table)
+    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    und = cut_lineage(und.where(F.col("u") != F.col("v")).distinct()).repartition(parts, "u").persist()
     labels = numbered.select(F.col("n").alias("v"), F.col("n").alias("c"))
     for _ in range(max_rounds):
-        offers = und.join(labels.withColumnRenamed("v", "u"), "u").select("v", "c")
+        offers = und.join(
+            labels.withColumnRenamed("v", "u").repartition(parts, "u"), "u").select("v", "c")
         best = offers.unionByName(labels).groupBy("v").agg(F.min("c").alias("c"))
         hop = best.alias("a").join(best.alias("b"), F.col("a.c") == F.col("b.v"), "left").select(
             F.col("a.v").alias("v"),
@@ -227,9 +231,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .select("v", "c", (F.col("c") != F.col("old")).alias("changed")))
         labels = nxt.select("v", "c")
         if nxt.where("changed").limit(1).count() == 0:
+            und.unpersist()
             names = numbered.select(F.col("n").alias("c"), F.col("id").alias("component"))
             return (labels.join(numbered.withColumnRenamed("n", "v"), "v")
                     .join(names, "c").select("id", "component"))
+    und.unpersist()
     raise RuntimeError("connected components did not converge")
 
 
