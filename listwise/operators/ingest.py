@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listwise.operators.relational import fits_broadcast
+from listwise.operators.relational import BROADCAST_ROW_LIMIT
 from listwise.schema import ENTRY_KEY
 from listwise.session import cut_lineage
 
@@ -27,24 +27,31 @@ def _null_safe(left: DataFrame, right: DataFrame, cols) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
-def _week_range_filter(weeks: DataFrame):
+def _week_bounds(weeks: DataFrame):
+    """One pass over the candidate weeks: their number, date range and whether any is null."""
+    return weeks.agg(F.count(F.lit(1)).alias("n"),
+                     F.min("bestsellers_date").alias("lo"), F.max("bestsellers_date").alias("hi"),
+                     F.count_if(F.col("bestsellers_date").isNull()).alias("nulls")).first()
+
+
+def _week_range_filter(bounds):
     """A scan filter keeping stored rows whose week could match a candidate's.
 
-    It is pushed into the Parquet reader, so a date-clustered store skips the
+    It is pushed into the Parquet reader, so a week-clustered store skips the
     row groups outside the candidates' weeks.
     """
-    b = weeks.agg(F.min("bestsellers_date").alias("lo"), F.max("bestsellers_date").alias("hi"),
-                  F.count_if(F.col("bestsellers_date").isNull()).alias("nulls")).first()
-    in_range = F.lit(False) if b["lo"] is None else F.col("bestsellers_date").between(b["lo"], b["hi"])
-    return in_range | F.col("bestsellers_date").isNull() if b["nulls"] else in_range
+    in_range = (F.lit(False) if bounds["lo"] is None
+                else F.col("bestsellers_date").between(bounds["lo"], bounds["hi"]))
+    return in_range | F.col("bestsellers_date").isNull() if bounds["nulls"] else in_range
 
 
 def unseen_candidates(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidates whose key no stored row has (null-safe)."""
-    # the week set is read three times (size check, range, semi join): built once
+    # the week set is read for its bounds and by the semi join: built once
     weeks = cut_lineage(candidates.select("list_name", "bestsellers_date").distinct())
-    keys = stored.where(_week_range_filter(weeks)).select(*ENTRY_KEY)
-    if fits_broadcast(weeks):
+    bounds = _week_bounds(weeks)
+    keys = stored.where(_week_range_filter(bounds)).select(*ENTRY_KEY)
+    if bounds["n"] <= BROADCAST_ROW_LIMIT:
         w = F.broadcast(weeks.alias("w"))
         keys = keys.alias("k").join(
             w, _null_safe(keys.alias("k"), w, ["list_name", "bestsellers_date"]), "left_semi")
