@@ -244,3 +244,20 @@ def author_publisher_components(vertices: DataFrame, edges: DataFrame) -> DataFr
     e = edges.where(F.col("rel_type").isin("WROTE", "PUBLISHED")).select("src", "dst")
     comp = connected_components(v, e)
     return v.join(comp, "id", "left").select("id", "label", "component")
+
+
+def author_graph_degree(edges: DataFrame) -> DataFrame:
+    """Per author: books written, and distinct publishers of those books.
+
+    WROTE and PUBLISHED edges meet on the book (a book key is never hot), then
+    the publishers are counted per author with partial aggregation.
+    """
+    wrote = edges.where(F.col("rel_type") == "WROTE").select(
+        F.col("src").alias("author_id"), F.col("dst").alias("book"))
+    published = edges.where(F.col("rel_type") == "PUBLISHED").select(
+        F.col("src").alias("publisher_id"), F.col("dst").alias("book"))
+    books = wrote.groupBy("author_id").agg(F.count(F.lit(1)).alias("books"))
+    pubs = wrote.join(published, "book").groupBy("author_id").agg(
+        F.count_distinct("publisher_id").alias("publishers"))
+    return books.join(pubs, "author_id", "left").select(
+        "author_id", "books", F.coalesce("publishers", F.lit(0)).cast("bigint").alias("publishers"))

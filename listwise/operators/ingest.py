@@ -6,9 +6,10 @@ when no stored row has its key and no candidate that comes earlier (lower
 response_id, or an explicit order) has it; several candidates of the same
 response sharing a key are all new.
 
-The stored side is first narrowed, map-side, to the list weeks the
+The stored side is first narrowed to the candidates' week range (a filter
+pushed into the Parquet scan) and then, map-side, to the list weeks the
 candidates touch (a size-checked broadcast of those weeks), so a replay
-against a very large history shuffles only the relevant keys.
+against a very large history reads and shuffles only the relevant keys.
 """
 
 from __future__ import annotations

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from listwise.functions import columns as C
 from listwise.functions.distributions import f_upper_p
 from listwise.operators.relational import top_n_with_position
+from listwise.operators.sentiment import with_genre
 
 
 def with_calendar(entries: DataFrame) -> DataFrame:
@@ -216,3 +217,13 @@ def approx_unique_books_by_season(entries: DataFrame, rsd: float = 0.01) -> Data
     """HyperLogLog++ distinct ISBN-13 count per season (about 1 percent error)."""
     return with_calendar(entries).groupBy("season").agg(
         F.approx_count_distinct("primary_isbn13", rsd).alias("approx_unique_books"))
+
+
+def genre_rank_by_season(entries: DataFrame, list_genres: DataFrame, top_k: int = 10) -> DataFrame:
+    """Per list genre (Fiction, Nonfiction) and season of the list week, over top-k entries:
+    entries, mean rank and mean weeks on list."""
+    rows = with_genre(with_calendar(entries), list_genres).where(
+        F.col("genre").isNotNull() & (F.col("rank") <= top_k))
+    return rows.groupBy("genre", "season").agg(
+        F.count(F.lit(1)).alias("entries"), F.avg("rank").alias("avg_rank"),
+        F.avg("weeks_on_list").alias("avg_weeks_on_list"))

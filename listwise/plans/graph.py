@@ -81,6 +81,10 @@ def author_publisher_components(spark: SparkSession, tables_dir: str) -> DataFra
     return ops.author_publisher_components(v, e)
 
 
+def author_graph_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.author_graph_degree(graph_edges(spark, tables_dir))
+
+
 def graph_rebuild(spark: SparkSession, tables_dir: str, graph_path: str) -> DataFrame:
     """Rebuild and overwrite the stored graph; one row of counts.
 
@@ -196,3 +200,11 @@ reach AS (
   SELECT start, min(node) AS component FROM walk GROUP BY start)
 SELECT v.id, v.label, reach.component FROM v JOIN reach ON reach.start = v.id
 """
+
+AUTHOR_GRAPH_DEGREE_SQL = _EXPORT_CTE + """,
+w AS (SELECT src AS author_id, dst AS book FROM edg WHERE rel_type = 'WROTE'),
+p AS (SELECT src AS publisher_id, dst AS book FROM edg WHERE rel_type = 'PUBLISHED')
+SELECT w.author_id, count(DISTINCT w.book) AS books,
+       count(DISTINCT p.publisher_id) AS publishers
+FROM w LEFT JOIN p USING (book) GROUP BY w.author_id
+"""

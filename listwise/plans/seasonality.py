@@ -59,6 +59,11 @@ def season_anova(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.season_anova(_entries(spark, tables_dir))
 
 
+def genre_rank_by_season(spark: SparkSession, tables_dir: str, top_k: int = 10) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ops.genre_rank_by_season(t.entries.select(*COLS, "list_name"), t.list_genres, top_k)
+
+
 def approx_unique_books_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_unique_books_by_season(_entries(spark, tables_dir))
 
@@ -197,3 +202,11 @@ UNION ALL
 SELECT * FROM (SELECT 'best_rank_period', period, avg_rank FROM p
                WHERE avg_rank IS NOT NULL ORDER BY avg_rank, period LIMIT 1)
 """
+
+GENRE_RANK_BY_SEASON_SQL = CALENDAR_CTE + """,
+g AS (SELECT cal.*, CASE WHEN lg.genre IN ('Fiction', 'Nonfiction') THEN lg.genre END AS genre
+      FROM cal LEFT JOIN list_genres lg ON cal.list_name = lg.list_name)
+SELECT genre, season, count(*) AS entries, avg(rank) AS avg_rank,
+       avg(weeks_on_list) AS avg_weeks_on_list
+FROM g WHERE genre IS NOT NULL AND rank <= 10 GROUP BY genre, season
+"""

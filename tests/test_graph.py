@@ -19,6 +19,7 @@ CASES = [
     ("graph_schema", graph.GRAPH_SCHEMA_SQL),
     ("book_neighborhood", graph.BOOK_NEIGHBORHOOD_SQL),
     ("typed_paths", graph.TYPED_PATHS_SQL),
+    ("author_graph_degree", graph.AUTHOR_GRAPH_DEGREE_SQL),
 ]
 
 

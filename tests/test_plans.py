@@ -20,7 +20,8 @@ JOBS = {
     **{n: getattr(seasonality, n) for n in [
         "entry_calendar_attributes", "seasonal_stats", "season_by_year", "month_stats",
         "period_stats", "period_by_year", "season_top_books", "multi_season_books",
-        "seasons_per_title", "seasonal_highlights", "approx_unique_books_by_season"]},
+        "seasons_per_title", "seasonal_highlights", "approx_unique_books_by_season",
+        "genre_rank_by_season"]},
     **{n: getattr(competition, n) for n in [
         "competition_scores", "entries_with_competition", "competition_debut_rank",
         "competition_persistence", "approx_median_weeks_by_competition",
@@ -32,7 +33,8 @@ JOBS = {
     **{n: getattr(rank_model, n) for n in ["rank_features", "rank_predictions", "significant_features"]},
     **{n: getattr(graph, n) for n in [
         "graph_export_rows", "graph_vertices", "graph_edges", "graph_key_audit", "graph_node_counts",
-        "graph_edge_counts", "graph_schema", "book_neighborhood", "neighborhood_nodes", "typed_paths"]},
+        "graph_edge_counts", "graph_schema", "book_neighborhood", "neighborhood_nodes", "typed_paths",
+        "author_graph_degree"]},
     **{n: getattr(ingest, n) for n in [
         "flatten_list_responses", "current_list_responses", "list_catalog", "read_entries_snapshot",
         "new_entries", "backfill_coverage"]},
