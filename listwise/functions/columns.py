@@ -172,10 +172,16 @@ def parse_price(text: Column | str) -> Column:
 
 
 def parse_timestamp(text: Column | str) -> Column:
-    """TIMESTAMP from ISO text or from a ``{"$date": ...}`` wrapper, else null."""
+    """TIMESTAMP from ISO text or from a ``{"$date": ...}`` wrapper, else null.
+
+    Text without a zone is UTC (as stored timestamps are), whatever the
+    session's time zone.
+    """
     t = F.trim(_c(text))
     inner = F.when(t.startswith("{"), F.get_json_object(t, "$['$date']")).otherwise(t)
-    return F.try_to_timestamp(inner)
+    zoned = F.when(inner.rlike("(Z|[+-][0-9]{2}:?[0-9]{2})$"), inner).otherwise(
+        F.concat(inner, F.lit("Z")))
+    return F.try_to_timestamp(zoned)
 
 
 def publisher_key(publisher: Column | str) -> Column:

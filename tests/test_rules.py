@@ -173,3 +173,14 @@ def test_density_integrates_to_about_one(spark, sf_mid):
     step = rows[1].x - rows[0].x
     mass = sum(r.density for r in rows) * step
     assert 0.8 < mass < 1.05
+
+
+def test_timestamps_without_zone_are_utc(spark):
+    df = spark.createDataFrame([("2024-07-18T03:49:37.581924",), ("2024-07-18T03:49:37Z",),
+                                ("2024-07-18T05:49:37+02:00",)], "t string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r[0] for r in df.select(F.unix_timestamp(C.parse_timestamp("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [1721274577, 1721274577, 1721274577]
