@@ -76,8 +76,8 @@ def rank_publishers(stability: DataFrame, metric: str = "rank_std", n: int = 10)
     """Top n rows of the stability table by ``metric`` in its better direction, nulls last."""
     if metric not in RANKING_METRICS:
         raise ValueError(f"metric must be one of {sorted(RANKING_METRICS)}")
-    if not 1 <= n:
-        raise ValueError("n must be positive")
+    if not 5 <= n <= 20:
+        raise ValueError("n must be between 5 and 20")
     key = F.asc_nulls_last(metric) if RANKING_METRICS[metric] else F.desc_nulls_last(metric)
     return top_n_with_position(stability, [key, F.asc("publisher")], n).select(
         "position", "publisher", "avg_rank", "rank_std", "appearances", "unique_books"

@@ -47,3 +47,13 @@ def test_half_even_rounding(spark):
     df = spark.createDataFrame([(2.125,), (1.015,)], "x double")
     got = [r[0] for r in df.select(round_half_even("x", 2)).collect()]
     assert got == [2.12, 1.01]
+
+
+def test_rank_publishers_checks_its_parameters(spark, sf_small):
+    with pytest.raises(ValueError):
+        jobs.rank_publishers(spark, sf_small, n=4)
+    with pytest.raises(ValueError):
+        jobs.rank_publishers(spark, sf_small, metric="max_weeks")
+    by_books = jobs.rank_publishers(spark, sf_small, metric="unique_books", n=5).collect()
+    books = [r.unique_books for r in by_books]
+    assert books == sorted(books, reverse=True) and [r.position for r in by_books] == [1, 2, 3, 4, 5]
