@@ -104,3 +104,29 @@ def debut_run_length_by_competition(entries: DataFrame, threshold: int = 5) -> D
     med = grouped_exact_median(labelled, ["competition_level"], "run_weeks", "median_run_weeks")
     return stats.join(med, "competition_level", "left").select(
         "competition_level", "runs", "avg_run_weeks", "median_run_weeks")
+
+
+def debut_rank_trajectory(entries: DataFrame, threshold: int = 5) -> DataFrame:
+    """Mean rank in the 1st, 2nd, 3rd ... week of a run, by the competition level of the
+    week the run started in.
+
+    Runs are consecutive stored weeks of one book on one list (see
+    ``book_list_runs``); windows are one list's weeks and one book's weeks.
+    """
+    rows = entries.where(
+        F.col("primary_isbn13").isNotNull() & F.col("list_name").isNotNull()
+        & F.col("bestsellers_date").isNotNull())
+    weeks = rows.select(*WEEK).distinct().withColumn(
+        "week_no", F.row_number().over(Window.partitionBy("list_name").orderBy("bestsellers_date")))
+    per_book = rows.groupBy("primary_isbn13", *WEEK).agg(F.min("rank").alias("best_rank")).join(
+        weeks, WEEK)
+    book = Window.partitionBy("primary_isbn13", "list_name").orderBy("week_no")
+    runs = per_book.withColumn("__island", F.col("week_no") - F.row_number().over(book))
+    run = Window.partitionBy("primary_isbn13", "list_name", "__island")
+    placed = runs.select(
+        "list_name", "best_rank",
+        F.min("bestsellers_date").over(run).alias("bestsellers_date"),
+        F.row_number().over(run.orderBy("week_no")).cast("int").alias("run_week"))
+    levels = competition_scores(entries, threshold).select(*WEEK, "competition_level")
+    return placed.join(levels, WEEK).groupBy("competition_level", "run_week").agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("best_rank").alias("avg_rank"))

@@ -9,7 +9,7 @@ so that hot publisher is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwise.functions.columns import publisher_key, round_half_even
@@ -137,3 +137,23 @@ def publisher_stability_normalised(entries: DataFrame, top_k: int = 5,
     keyed = entries.withColumn("publisher", publisher_key("publisher"))
     return publisher_stability(keyed, top_k, min_appearances).withColumnRenamed(
         "publisher", "publisher_key")
+
+
+def publisher_share_by_year(entries: DataFrame, top_k: int = 5) -> DataFrame:
+    """Per year and publisher: top-k appearances, share of the year's top-k rows, and the
+    change in share from the publisher's previous year with rows (null for its first).
+
+    The year totals are one row per year (a bounded broadcast); the change is a
+    window over one publisher's years, a few dozen rows however hot the publisher.
+    """
+    rows = top_ranked_entries(entries, top_k).where(
+        F.col("publisher").isNotNull() & F.col("bestsellers_date").isNotNull()
+    ).withColumn("year", F.year("bestsellers_date"))
+    per = rows.groupBy("year", "publisher").agg(F.count(F.lit(1)).alias("appearances"))
+    totals = rows.groupBy("year").agg(F.count(F.lit(1)).alias("__total"))
+    shares = per.join(F.broadcast(totals), "year").withColumn(
+        "share", F.col("appearances") / F.col("__total"))
+    w = Window.partitionBy("publisher").orderBy("year")
+    return shares.select(
+        "year", "publisher", "appearances", "share",
+        (F.col("share") - F.lag("share").over(w)).alias("share_change"))

@@ -43,6 +43,11 @@ def debut_run_length_by_competition(spark: SparkSession, tables_dir: str,
         Tables(spark, tables_dir).entries.select(*COLS, "primary_isbn13"), threshold)
 
 
+def debut_rank_trajectory(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
+    return ops.debut_rank_trajectory(
+        Tables(spark, tables_dir).entries.select(*COLS, "primary_isbn13"), threshold)
+
+
 def authorship_by_year(spark: SparkSession, tables_dir: str, start_year: int = 2015,
                        end_year: int = 2025) -> DataFrame:
     return auth.authorship_by_year(_entries(spark, tables_dir), start_year, end_year)
@@ -140,3 +145,24 @@ SELECT competition_level, count(*) AS runs, avg(run_weeks) AS avg_run_weeks,
        median(CAST(run_weeks AS DOUBLE)) AS median_run_weeks
 FROM lab GROUP BY competition_level
 """
+
+DEBUT_RANK_TRAJECTORY_SQL = _WEEKS_CTE + """,
+r AS (SELECT * FROM entries WHERE primary_isbn13 IS NOT NULL AND list_name IS NOT NULL
+        AND bestsellers_date IS NOT NULL),
+wk AS (SELECT list_name, bestsellers_date,
+              row_number() OVER (PARTITION BY list_name ORDER BY bestsellers_date) AS week_no
+       FROM (SELECT DISTINCT list_name, bestsellers_date FROM r)),
+k AS (SELECT primary_isbn13, list_name, bestsellers_date, min(rank) AS best_rank
+      FROM r GROUP BY primary_isbn13, list_name, bestsellers_date),
+i AS (SELECT k.*, wk.week_no, wk.week_no - row_number() OVER (PARTITION BY primary_isbn13,
+                                                k.list_name ORDER BY wk.week_no) AS island
+      FROM k JOIN wk USING (list_name, bestsellers_date)),
+p AS (SELECT list_name, best_rank,
+             min(bestsellers_date) OVER (PARTITION BY primary_isbn13, list_name, island) AS start,
+             CAST(row_number() OVER (PARTITION BY primary_isbn13, list_name, island
+                                     ORDER BY week_no) AS INTEGER) AS run_week
+      FROM i)
+SELECT w.competition_level, p.run_week, count(*) AS runs, avg(p.best_rank) AS avg_rank
+FROM p JOIN w ON w.list_name = p.list_name AND w.bestsellers_date = p.start
+GROUP BY w.competition_level, p.run_week
+"""

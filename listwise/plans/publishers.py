@@ -153,3 +153,20 @@ SELECT publisher AS publisher_key, avg_rank, rank_std, appearances, best_rank, w
        avg_weeks, max_weeks, unique_books
 FROM stab
 """
+
+
+def publisher_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.publisher_share_by_year(_entries(spark, tables_dir))
+
+
+PUBLISHER_SHARE_BY_YEAR_SQL = """
+WITH r AS (SELECT CAST(year(bestsellers_date) AS INTEGER) AS year, publisher FROM entries
+           WHERE rank <= 5 AND publisher IS NOT NULL AND bestsellers_date IS NOT NULL),
+p AS (SELECT year, publisher, count(*) AS appearances FROM r GROUP BY year, publisher),
+t AS (SELECT year, count(*) AS total FROM r GROUP BY year),
+s AS (SELECT p.year, p.publisher, p.appearances, p.appearances / t.total AS share
+      FROM p JOIN t USING (year))
+SELECT year, publisher, appearances, share,
+       share - lag(share) OVER (PARTITION BY publisher ORDER BY year) AS share_change
+FROM s
+"""

@@ -16,7 +16,7 @@ JOBS = {
         "publisher_stability", "publisher_stats_top10", "publisher_top10_counts", "rank_publishers",
         "most_stable_publishers", "most_fluctuating_publishers", "most_frequent_publishers",
         "top_publisher_timeline", "top_ranked_entries", "approx_publisher_unique_titles",
-        "publisher_stability_normalised"]},
+        "publisher_stability_normalised", "publisher_share_by_year"]},
     **{n: getattr(seasonality, n) for n in [
         "entry_calendar_attributes", "seasonal_stats", "season_by_year", "month_stats",
         "period_stats", "period_by_year", "season_top_books", "multi_season_books",
@@ -25,7 +25,7 @@ JOBS = {
     **{n: getattr(competition, n) for n in [
         "competition_scores", "entries_with_competition", "competition_debut_rank",
         "competition_persistence", "approx_median_weeks_by_competition",
-        "debut_run_length_by_competition", "authorship_by_year",
+        "debut_run_length_by_competition", "debut_rank_trajectory", "authorship_by_year",
         "authorship_pivot", "authorship_overall"]},
     **{n: getattr(genres, n) for n in [
         "entries_with_genre", "sentiment_scores", "sentiment_genre_summary", "genre_weeks_summary",

@@ -14,6 +14,7 @@ CASES = [
     ("most_frequent_publishers", jobs.most_frequent_publishers, jobs.MOST_FREQUENT_PUBLISHERS_SQL),
     ("top_publisher_timeline", jobs.top_publisher_timeline, jobs.TOP_PUBLISHER_TIMELINE_SQL),
     ("top_ranked_entries", jobs.top_ranked_entries, jobs.TOP_RANKED_ENTRIES_SQL),
+    ("publisher_share_by_year", jobs.publisher_share_by_year, jobs.PUBLISHER_SHARE_BY_YEAR_SQL),
     ("publisher_stability_normalised", jobs.publisher_stability_normalised,
      jobs.PUBLISHER_STABILITY_NORMALISED_SQL),
 ]
