@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from listwise.functions.columns import iso_date_text, season_of
 from listwise.operators.relational import with_global_position
-from listwise.session import cut_lineage, require_checkpoint_dir
+from listwise.session import cut_lineage, cut_lineage_at, drop_cut, require_checkpoint_dir
 
 LABELS = ["Book", "Author", "Publisher", "ListWeek", "Season"]
 EDGE_TYPES = ["WROTE", "PUBLISHED", "APPEARED_ON", "PUBLISHED_IN"]
@@ -207,7 +207,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     is read from the checkpoint. Raises if ``max_rounds`` pass without
     convergence, rather than return a partial answer.
     """
-    require_checkpoint_dir(vertices.sparkSession, "connected_components")
+    spark = vertices.sparkSession
+    require_checkpoint_dir(spark, "connected_components")
     numbered = cut_lineage(with_global_position(vertices.select("id"), [F.asc("id")], "n"))
     ends = numbered.select(F.col("id").alias("end"), "n")
     e = edges.select("src", "dst")
@@ -217,8 +218,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     # the edges never change: partitioned by source once and kept, so each round
     # shuffles only the labels to meet them (a lost block re-reads the written table)
     parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    und = cut_lineage(und.where(F.col("u") != F.col("v")).distinct()).repartition(parts, "u").persist()
-    labels = numbered.select(F.col("n").alias("v"), F.col("n").alias("c"))
+    und, und_path = cut_lineage_at(und.where(F.col("u") != F.col("v")).distinct())
+    und = und.repartition(parts, "u").persist()
+    labels, labels_path = numbered.select(F.col("n").alias("v"), F.col("n").alias("c")), None
     for _ in range(max_rounds):
         offers = und.join(
             labels.withColumnRenamed("v", "u").repartition(parts, "u"), "u").select("v", "c")
@@ -226,16 +228,19 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         hop = best.alias("a").join(best.alias("b"), F.col("a.c") == F.col("b.v"), "left").select(
             F.col("a.v").alias("v"),
             F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c"))).alias("c"))
-        nxt = cut_lineage(
+        nxt, nxt_path = cut_lineage_at(
             hop.join(labels.withColumnRenamed("c", "old"), "v")
             .select("v", "c", (F.col("c") != F.col("old")).alias("changed")))
-        labels = nxt.select("v", "c")
+        drop_cut(spark, labels_path)  # the previous round's labels are no longer read
+        labels, labels_path = nxt.select("v", "c"), nxt_path
         if nxt.where("changed").limit(1).count() == 0:
             und.unpersist()
+            drop_cut(spark, und_path)
             names = numbered.select(F.col("n").alias("c"), F.col("id").alias("component"))
             return (labels.join(numbered.withColumnRenamed("n", "v"), "v")
                     .join(names, "c").select("id", "component"))
     und.unpersist()
+    drop_cut(spark, und_path)
     raise RuntimeError("connected components did not converge")
 
 

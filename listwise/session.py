@@ -63,6 +63,22 @@ def require_checkpoint_dir(spark: SparkSession, job: str) -> str:
     return found
 
 
+def _table_root(spark: SparkSession) -> str | None:
+    root = checkpoint_dir(spark)
+    return f"{root.rstrip('/')}/tables" if root else None
+
+
+def cut_lineage_at(df: DataFrame) -> tuple[DataFrame, str | None]:
+    """``cut_lineage`` that also returns the written table's path (None when nothing was written)."""
+    spark = df.sparkSession
+    root = _table_root(spark)
+    if not root:
+        return df, None
+    path = f"{root}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
 
@@ -76,10 +92,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     only use this on plans whose recomputation is deterministic (total
     orders, keyed aggregates), so a recomputed partition equals the lost one.
     """
-    spark = df.sparkSession
-    root = checkpoint_dir(spark)
-    if not root:
-        return df
-    path = f"{root.rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return cut_lineage_at(df)[0]
+
+
+def drop_cut(spark: SparkSession, path: str | None) -> None:
+    """Delete a table written by ``cut_lineage_at`` in this run, once nothing reads it.
+
+    Only paths under the checkpoint folder's table area are ever removed.
+    """
+    root = _table_root(spark)
+    if not path or not root or not path.startswith(root + "/"):
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
