@@ -184,3 +184,18 @@ def test_timestamps_without_zone_are_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [1721274577, 1721274577, 1721274577]
+
+
+def test_drop_cut_only_removes_its_own_tables(spark, scratch):
+    import os
+
+    from listwise.session import cut_lineage_at, drop_cut
+    outside = os.path.join(scratch, "keep")
+    spark.range(3).write.parquet(outside)
+    drop_cut(spark, outside)  # not under the table area: left alone
+    assert spark.read.parquet(outside).count() == 3
+    df, path = cut_lineage_at(spark.range(5))
+    assert df.count() == 5
+    drop_cut(spark, path)
+    with pytest.raises(Exception):
+        spark.read.parquet(path).count()
