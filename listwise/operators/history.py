@@ -229,3 +229,18 @@ def list_week_coverage(entries: DataFrame, step_days: int = 7) -> DataFrame:
         F.count(F.lit(1)).alias("weeks_expected"),
         F.count("stored").alias("weeks_stored"),
     ).withColumn("weeks_missing", F.col("weeks_expected") - F.col("weeks_stored"))
+
+
+def list_depth_changes(entries: DataFrame) -> DataFrame:
+    """List weeks whose depth (highest stored rank) differs from the list's previous stored week.
+
+    Depth per list week is a partially aggregated max; the comparison is a
+    window over one list's weeks.
+    """
+    depth = (
+        entries.where(F.col("list_name").isNotNull() & F.col("bestsellers_date").isNotNull())
+        .groupBy("list_name", "bestsellers_date").agg(F.max("rank").alias("depth"))
+    )
+    w = Window.partitionBy("list_name").orderBy("bestsellers_date")
+    return depth.withColumn("previous_depth", F.lag("depth").over(w)).where(
+        F.col("previous_depth").isNotNull() & ~F.col("depth").eqNullSafe(F.col("previous_depth")))

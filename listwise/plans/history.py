@@ -208,3 +208,17 @@ SELECT c.list_name, CAST(year(c.bestsellers_date) AS INTEGER) AS year,
 FROM c LEFT JOIN w ON w.list_name = c.list_name AND w.bestsellers_date = c.bestsellers_date
 GROUP BY c.list_name, year(c.bestsellers_date)
 """
+
+
+def list_depth_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.list_depth_changes(_entries(spark, tables_dir))
+
+
+LIST_DEPTH_CHANGES_SQL = """
+WITH d AS (SELECT list_name, bestsellers_date, max(rank) AS depth FROM entries
+           WHERE list_name IS NOT NULL AND bestsellers_date IS NOT NULL
+           GROUP BY list_name, bestsellers_date),
+l AS (SELECT *, lag(depth) OVER (PARTITION BY list_name ORDER BY bestsellers_date)
+                  AS previous_depth FROM d)
+SELECT * FROM l WHERE previous_depth IS NOT NULL AND depth IS DISTINCT FROM previous_depth
+"""

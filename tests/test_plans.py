@@ -11,7 +11,8 @@ JOBS = {
         "count_entries", "distinct_lists", "entries_per_list", "entries_by_list", "entries_by_date",
         "book_history", "entries_newest_first", "longest_running_entries", "preview_entries",
         "dataset_profile", "duplicate_entry_keys", "missing_list_weeks", "book_list_runs",
-        "publisher_name_variants", "title_variants_per_isbn", "list_week_coverage"]},
+        "publisher_name_variants", "title_variants_per_isbn", "list_week_coverage",
+        "list_depth_changes"]},
     **{n: getattr(publishers, n) for n in [
         "publisher_stability", "publisher_stats_top10", "publisher_top10_counts", "rank_publishers",
         "most_stable_publishers", "most_fluctuating_publishers", "most_frequent_publishers",
