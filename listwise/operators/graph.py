@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwise.functions.columns import iso_date_text, season_of
-from listwise.operators.relational import with_global_position
-from listwise.session import cut_lineage, cut_lineage_at, drop_cut, require_checkpoint_dir
+from listwise.operators.components import connected_components
+from listwise.session import cut_lineage
 
 LABELS = ["Book", "Author", "Publisher", "ListWeek", "Season"]
 EDGE_TYPES = ["WROTE", "PUBLISHED", "APPEARED_ON", "PUBLISHED_IN"]
@@ -193,57 +193,6 @@ def neighborhood_nodes(vertices: DataFrame, triples: DataFrame) -> DataFrame:
                     properties.alias("props"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Smallest id reachable from each vertex, over undirected ``edges(src, dst)``.
-
-    Vertices are first numbered densely in id order (a distributed range
-    sort), so propagation runs on integers and the smallest number is the
-    smallest id. Min-label propagation with pointer jumping: every round
-    each vertex takes the smallest label among itself and its neighbours,
-    then the label of that label, so rounds grow with the log of the longest
-    chain rather than its length. A vertex of very high degree is only a
-    partially aggregated ``min`` and a skewed join key, never a single task.
-    Labels are checkpointed every round with a changed flag, so convergence
-    is read from the checkpoint. Raises if ``max_rounds`` pass without
-    convergence, rather than return a partial answer.
-    """
-    spark = vertices.sparkSession
-    require_checkpoint_dir(spark, "connected_components")
-    numbered = cut_lineage(with_global_position(vertices.select("id"), [F.asc("id")], "n"))
-    ends = numbered.select(F.col("id").alias("end"), "n")
-    e = edges.select("src", "dst")
-    a = e.join(ends.withColumnRenamed("end", "src").withColumnRenamed("n", "u"), "src")
-    ab = a.join(ends.withColumnRenamed("end", "dst").withColumnRenamed("n", "v"), "dst")
-    und = ab.select("u", "v").unionByName(ab.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    # the edges never change: partitioned by source once and kept, so each round
-    # shuffles only the labels to meet them (a lost block re-reads the written table)
-    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    und, und_path = cut_lineage_at(und.where(F.col("u") != F.col("v")).distinct())
-    und = und.repartition(parts, "u").persist()
-    labels, labels_path = numbered.select(F.col("n").alias("v"), F.col("n").alias("c")), None
-    for _ in range(max_rounds):
-        offers = und.join(
-            labels.withColumnRenamed("v", "u").repartition(parts, "u"), "u").select("v", "c")
-        best = offers.unionByName(labels).groupBy("v").agg(F.min("c").alias("c"))
-        hop = best.alias("a").join(best.alias("b"), F.col("a.c") == F.col("b.v"), "left").select(
-            F.col("a.v").alias("v"),
-            F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c"))).alias("c"))
-        nxt, nxt_path = cut_lineage_at(
-            hop.join(labels.withColumnRenamed("c", "old"), "v")
-            .select("v", "c", (F.col("c") != F.col("old")).alias("changed")))
-        drop_cut(spark, labels_path)  # the previous round's labels are no longer read
-        labels, labels_path = nxt.select("v", "c"), nxt_path
-        if nxt.where("changed").limit(1).count() == 0:
-            und.unpersist()
-            drop_cut(spark, und_path)
-            names = numbered.select(F.col("n").alias("c"), F.col("id").alias("component"))
-            return (labels.join(numbered.withColumnRenamed("n", "v"), "v")
-                    .join(names, "c").select("id", "component"))
-    und.unpersist()
-    drop_cut(spark, und_path)
-    raise RuntimeError("connected components did not converge")
-
-
 def author_publisher_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     v = vertices.where(F.col("label").isin("Book", "Author", "Publisher")).select("id", "label")
     e = edges.where(F.col("rel_type").isin("WROTE", "PUBLISHED")).select("src", "dst")

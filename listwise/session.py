@@ -4,12 +4,13 @@
 cluster the same keys go into ``spark-defaults.conf`` instead.
 
 Lineage is cut by writing a table into the shared folder the cluster names
-in ``spark.checkpoint.dir``. The folder is read from the session, never
-invented here.
+in ``spark.checkpoint.dir``, or into the session's warehouse folder where no
+checkpoint folder is set.
 """
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,55 +55,58 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def require_checkpoint_dir(spark: SparkSession, job: str) -> str:
-    """The checkpoint folder, or a clear error for jobs that cannot run without one."""
-    found = checkpoint_dir(spark)
-    if not found:
-        raise RuntimeError(
-            f"{job} cuts lineage every round and needs spark.checkpoint.dir set to a shared folder")
-    return found
+def _table_root(spark: SparkSession) -> str:
+    """Where intermediate tables go: the checkpoint folder, or without one the warehouse, which is shared too."""
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/tables"
 
 
-def _table_root(spark: SparkSession) -> str | None:
-    root = checkpoint_dir(spark)
-    return f"{root.rstrip('/')}/tables" if root else None
+_written: set[str] = set()  # intermediate tables of this process that still exist
 
 
-def cut_lineage_at(df: DataFrame) -> tuple[DataFrame, str | None]:
-    """``cut_lineage`` that also returns the written table's path (None when nothing was written)."""
+def new_table_path(spark: SparkSession) -> str:
+    """A path for one more intermediate table, which is deleted when the Python process ends."""
+    path = f"{_table_root(spark)}/{uuid.uuid4().hex}"
+    _written.add(path)
+    return path
+
+
+def cut_lineage_at(df: DataFrame) -> tuple[DataFrame, str]:
+    """``cut_lineage`` that also returns the written table's path."""
     spark = df.sparkSession
-    root = _table_root(spark)
-    if not root:
-        return df, None
-    path = f"{root}/{uuid.uuid4().hex}"
+    path = new_table_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path), path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a Parquet table in the checkpoint folder and read it back.
+    """Materialise ``df`` as a Parquet table in the shared working folder and read it back.
 
     The returned frame's plan starts at that file scan, so later jobs never
     recompute (or re-plan) what came before, and a lost executor costs only
     a re-read. Written once, columnar and compressed, this is cheaper than
     an RDD checkpoint, which computes its input twice and stores Java rows.
-    Callers must not rely on the partitioning of the result.
-
-    Without a checkpoint folder the frame is returned unchanged; callers
-    only use this on plans whose recomputation is deterministic (total
-    orders, keyed aggregates), so a recomputed partition equals the lost one.
+    Callers must not rely on the partitioning of the result. The table is
+    deleted when the Python process ends, or before by ``drop_cut``.
     """
     return cut_lineage_at(df)[0]
 
 
-def drop_cut(spark: SparkSession, path: str | None) -> None:
-    """Delete a table written by ``cut_lineage_at`` in this run, once nothing reads it.
+def drop_cut(spark: SparkSession, *paths: str | None) -> None:
+    """Delete tables that ``cut_lineage_at`` wrote in this process, once nothing reads them.
 
-    Only paths under the checkpoint folder's table area are ever removed.
+    Any other path is left alone.
     """
-    root = _table_root(spark)
-    if not path or not root or not path.startswith(root + "/"):
-        return
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    for path in paths:
+        if path in _written:
+            found = jvm.org.apache.hadoop.fs.Path(path)
+            found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(found, True)
+            _written.discard(path)
+
+
+@atexit.register
+def _drop_all() -> None:
+    spark = SparkSession.getActiveSession()
+    if spark is not None and spark.sparkContext._jsc is not None:
+        drop_cut(spark, *list(_written))

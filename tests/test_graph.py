@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listwise.operators import graph as ops
+from listwise.operators.components import connected_components
 from listwise.plans import graph
 from tests.oracle import assert_same
 
@@ -40,7 +41,7 @@ def test_components_on_a_chain(spark):
     ids = [f"n{i:02d}" for i in range(41)] + ["z"]
     v = spark.createDataFrame([(i,) for i in ids], "id string")
     e = spark.createDataFrame([(ids[i + 1], ids[i]) for i in range(40)], "src string, dst string")
-    got = {r.id: r.component for r in ops.connected_components(v, e).collect()}
+    got = {r.id: r.component for r in connected_components(v, e).collect()}
     assert all(got[i] == "n00" for i in ids[:41]) and got["z"] == "z"
 
 
