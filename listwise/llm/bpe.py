@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-MOST_CACHED = 500_000  # fragments a worker remembers: half of them used lately, half before
+MOST_CACHED = 300_000  # fragments a worker remembers: half of them used lately, half before
 
 # Pre-tokens of byte-level vocabularies that bring no pattern of their own.
 _BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -26,6 +26,7 @@ from listwise.session import cut_lineage
 
 BLOCK_WORDS = 128
 SHARD_SLOTS = 4096
+TASK_SHARDS = 32
 WEIGHTS = (1, 2, 3)  # of the sources in the order of their names, again and again
 MOST_USES = 3
 CELLS = 4096  # parts of a source that are packed independently of each other
@@ -131,8 +132,9 @@ def slots(spark: SparkSession, plan: pd.DataFrame, most_uses: int = MOST_USES, s
 
     counts = cut_lineage(spark.range(shards).mapInPandas(draw, "shard long, source_no int, n long"))
     before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    # each row stands for many slots, so the number of tasks follows the shards and not the rows' bytes
     return (counts.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)))
-            .mapInPandas(take, "shard long, source_no int, block long"))
+            .repartition(max(1, shards // TASK_SHARDS), "shard").mapInPandas(take, "shard long, source_no int, block long"))
 
 
 def _numbered(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -160,7 +162,7 @@ def words_taken(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
         F.explode(F.sequence(F.floor(F.col("start") / width), F.floor((end - 1) / width))).alias("block"))
     uses = slots(docs.sparkSession, plan).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("uses"))
     share = F.least("end", (F.col("block") + 1) * width) - F.greatest("start", F.col("block") * width)
-    taken = spans.join(uses, ["source_no", "block"]).groupBy("row").agg(F.sum(share * F.col("uses")).alias("taken"))
+    taken = spans.join(uses.hint("merge"), ["source_no", "block"]).groupBy("row").agg(F.sum(share * F.col("uses")).alias("taken"))
     return known.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
@@ -197,7 +199,7 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     pieces = rows.join(placed.select("row", "source_no", "start"), "row").withColumn(
         "_parts", parts.asNondeterministic()("text", "start")).select(
         *[c for c in docs.columns if c != "text"], "source_no", F.inline("_parts"))
-    out = pieces.join(slots(docs.sparkSession, plan), ["source_no", "block"])
+    out = pieces.join(slots(docs.sparkSession, plan).hint("merge"), ["source_no", "block"])
     return out.select(*[F.col("part").alias(c) if c == "text" else F.length("part").cast("long").alias(c) if c == "n_chars"
                         else F.col(c) for c in docs.columns])
 
