@@ -18,6 +18,7 @@ import os
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-MOST_CACHED = 300_000  # fragments a worker remembers: half of them used lately, half before
+MOST_CACHED = 200_000  # fragments a worker remembers: half of them used lately, half before
 
 # Pre-tokens of byte-level vocabularies that bring no pattern of their own.
 _BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -99,9 +100,7 @@ class FragmentEncoder:
             spec = json.load(file)
         model = spec["model"]
         vocab, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
-        self.last = models.BPE(vocab, merges, end_of_word_suffix=suffix) if suffix else models.BPE(vocab, merges)
-        self.inner = models.BPE(vocab, merges)  # for a fragment that its word goes on after
+        self.path, self.inner = path, None
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
         self.together = {pair for token in vocab if token not in self.special
                          for pair in pairwise(token.removesuffix(suffix) if suffix else token)}
@@ -119,9 +118,19 @@ class FragmentEncoder:
         cuts = [i + 1 for i, pair in enumerate(pairwise(word)) if pair not in self.together]
         ids = []
         for a, b in pairwise([0, *cuts, len(word)]):
-            ids += [t.id for t in (self.last if b == len(word) else self.inner).tokenize(word[a:b])]
+            model = self.library.model if b == len(word) else self._inner_model()
+            ids += [t.id for t in model.tokenize(word[a:b])]
         return np.array(ids, np.uint32).tobytes()
 
+    def _inner_model(self) -> models.BPE:
+        """The same merges for a fragment that its word goes on after: no end of a word is marked."""
+        if self.inner is None:
+            with open(self.path, encoding="utf-8") as file:
+                model = json.load(file)["model"]
+            merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+            self.inner = models.BPE(model["vocab"], merges)
+        return self.inner
+
     def ids(self, text: str) -> np.ndarray:
         """Token ids of a whole text; the empty text has none."""
         if self.pattern is None or any(s in text for s in self.special):
@@ -134,23 +143,31 @@ class FragmentEncoder:
         known = self.known
         return np.frombuffer(b"".join([known[w] for w in pattern.findall(text)]), np.uint32)
 
+
+class Decoder:
+    """Turns ids into the text that the library's decoder makes of them, special tokens included."""
+
+    def __init__(self, path: str):
+        library = Tokenizer.from_file(path)
+        self.library = library if library.decoder is not None else None
+        self.tokens = {i: t for t, i in library.get_vocab(with_added_tokens=True).items()} if self.library is None else {}
+
     def text(self, ids: np.ndarray) -> str:
-        """What the library's decoder makes of the ids, special tokens included."""
-        if self.library.decoder is not None:
+        if self.library is not None:
             return self.library.decode(ids.tolist(), skip_special_tokens=False)
-        if not hasattr(self, "tokens"):
-            self.tokens = {i: t for t, i in self.library.get_vocab(with_added_tokens=True).items()}
         return " ".join([self.tokens[i] for i in ids.tolist()])
 
 
-_encoders: dict[str, FragmentEncoder] = {}
+@cache
+def encoder(path: str) -> FragmentEncoder:
+    """The worker's encoder for a vocabulary file, kept with the fragments it remembers."""
+    return FragmentEncoder(path)
 
 
-def encoder(path: str) -> FragmentEncoder:
-    """The worker's encoder for a vocabulary file, kept with what it has learnt by heart."""
-    if path not in _encoders:
-        _encoders[path] = FragmentEncoder(path)
-    return _encoders[path]
+@cache
+def decoder(path: str) -> Decoder:
+    """The worker's decoder for a vocabulary file."""
+    return Decoder(path)
 
 
 def with_token_ids(docs: DataFrame, path: str, name: str = "ids") -> DataFrame:
@@ -175,7 +192,7 @@ def with_decoded_text(encoded: DataFrame, path: str, ids: str = "ids", name: str
     """``encoded`` with the text that its token ids decode to; a null array decodes to null."""
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        one = encoder(path)
+        one = decoder(path)
         for rows in batches:
             flat, borders = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
             known = rows.is_valid().to_pylist()
