@@ -99,6 +99,21 @@ def most_fluctuating_publishers(stability: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def publisher_stability_map(stability: DataFrame, min_appearances: int = 15, label_above: int = 30) -> DataFrame:
+    """Average rank against spread for publishers seen often enough, with those to name on the map marked."""
+    return stability.where(F.col("appearances") >= min_appearances).select(
+        "publisher", "avg_rank", "rank_std", "appearances", (F.col("appearances") > label_above).alias("labelled"))
+
+
+def top10_publisher_extremes(stats: DataFrame, n: int = 5, min_books: int = 2) -> DataFrame:
+    """The n steadiest and the n most fluctuating publishers of the top-10 table; one may be in both groups."""
+    rows = stats.where(F.col("num_books") >= min_books)
+    groups = [top_n_with_position(rows, [order, F.asc("publisher")], n).select(
+        F.lit(kind).alias("kind"), "position", "publisher", "rank_std", "avg_rank", "num_books")
+        for kind, order in (("Stable", F.asc_nulls_last("rank_std")), ("Fluctuating", F.desc_nulls_last("rank_std")))]
+    return groups[0].unionByName(groups[1])
+
+
 def most_frequent_publishers(stability: DataFrame, n: int = 5) -> DataFrame:
     order = [F.desc("appearances"), F.asc_nulls_last("rank_std"), F.asc("publisher")]
     return top_n_with_position(stability, order, n).select(

@@ -121,7 +121,8 @@ OLS_SCHEMA = ("term string, dropped boolean, coef double, std_err double, t_valu
 def fit_ols(rows: DataFrame, label: str, features: list[str]) -> OlsFit:
     """Least squares of ``label`` on ``features`` with an intercept, from two aggregate passes."""
     cols = features + [label]
-    first = rows.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols]).first()
+    first = rows.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols],
+                     *[(F.min(c) < F.max(c)).alias(f"{c} varies") for c in features]).first()
     n = first["n"]
     means = {c: (first[c] or 0.0) for c in cols}
     centred = {c: F.col(c) - F.lit(means[c]) for c in cols}
@@ -140,7 +141,7 @@ def fit_ols(rows: DataFrame, label: str, features: list[str]) -> OlsFit:
     kept: list[int] = []
     for j in range(fx):
         sjj = S[j, j]
-        if sjj <= 0:
+        if sjj <= 0 or not first[f"{features[j]} varies"]:  # rounding leaves a constant some variance
             continue
         if kept:
             Skk = S[np.ix_(kept, kept)]

@@ -28,6 +28,14 @@ def publisher_stats_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.publisher_stats_top10(_entries(spark, tables_dir))
 
 
+def publisher_stability_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.publisher_stability_map(publisher_stability(spark, tables_dir))
+
+
+def top10_publisher_extremes(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    return ops.top10_publisher_extremes(publisher_stats_top10(spark, tables_dir), n)
+
+
 def publisher_top10_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.publisher_top10_counts(_entries(spark, tables_dir))
 

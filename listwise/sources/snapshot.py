@@ -8,6 +8,7 @@ null, ISBNs stay text, and ``fetched_at`` is taken from ISO text or from a
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,22 @@ def read_json_snapshot(spark, path: str, multiline: bool = True) -> DataFrame:
     return spark.read.schema(SNAPSHOT_SCHEMA).option("multiLine", multiline).json(path)
 
 
+def in_file_order(snapshot: DataFrame) -> DataFrame:
+    """A snapshot read from files, sorted as it was exported: by file name, then by place in the file.
+
+    Scans take large files first, so the order in which rows arrive is no guide. A frame that does not
+    come straight from files keeps its order.
+    """
+    try:
+        place = snapshot.metadataColumn("_metadata")
+        placed = snapshot.select("*", place.getField("file_path").alias("__file"), place.getField("file_block_start").alias("__block"),
+                                 F.monotonically_increasing_id().alias("__row"))
+        placed.schema
+    except AnalysisException:
+        return snapshot
+    return placed.sort("__file", "__block", "__row").select(*snapshot.columns)
+
+
 def typed_snapshot(snapshot: DataFrame) -> DataFrame:
     """Typed entry rows of a text snapshot, without ingest_seq."""
     return snapshot.select(

@@ -15,7 +15,7 @@ from listwise.operators.ingest import select_new_rows
 from listwise.operators.relational import dense_index
 from listwise.schema import ENTRY_COLUMNS, ENTRY_SCHEMA
 from listwise.sources.responses import flatten_list_responses
-from listwise.sources.snapshot import typed_snapshot
+from listwise.sources.snapshot import in_file_order, typed_snapshot
 
 
 class EntryStore:
@@ -104,9 +104,9 @@ class EntryStore:
         The snapshot is read in full (and must parse as the snapshot schema)
         before the table is touched, so an unreadable snapshot leaves the
         history as it was. Fresh ingest_seq values follow the snapshot's
-        row order.
+        order: file by file, and row by row.
         """
-        typed = typed_snapshot(snapshot)
+        typed = typed_snapshot(in_file_order(snapshot))
         numbered, rows = dense_index(typed, "ingest_seq", "bigint")  # reads the whole snapshot
         before = self.count() if self.exists() else 0
         self._write(numbered, "overwrite", cluster=True)
