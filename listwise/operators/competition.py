@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwise.functions.columns import competition_level, is_debut
-from listwise.operators.history import book_list_runs
 from listwise.operators.relational import grouped_exact_median
 
 WEEK = ["list_name", "bestsellers_date"]
@@ -89,44 +88,54 @@ def approx_median_weeks_by_competition(entries: DataFrame, threshold: int = 5,
         F.count("weeks_on_list").alias("total_book_entries"))
 
 
-def debut_run_length_by_competition(entries: DataFrame, threshold: int = 5) -> DataFrame:
-    """How long a book's run on a list lasts when it starts in a crowded or a quiet week.
+def _new_runs(entries: DataFrame, threshold: int) -> DataFrame:
+    """Every week of the runs that begin with a debut, with the competition level of the run's first week.
 
-    Runs are consecutive stored weeks of one book on one list; each run is
-    labelled with the competition level of the list week it starts in. Per
-    level: number of runs, mean and exact median run length in weeks.
+    A run is consecutive stored weeks of one book on one list. One that was
+    already under way when the history begins has no debut and is left out.
+    ``ended`` tells whether the book had left before the list's last stored week.
     """
-    runs = book_list_runs(entries).withColumnRenamed("run_start", "bestsellers_date")
+    rows = entries.where(
+        F.col("primary_isbn13").isNotNull() & F.col("list_name").isNotNull()
+        & F.col("bestsellers_date").isNotNull())
+    by_date = Window.partitionBy("list_name").orderBy("bestsellers_date")
+    weeks = rows.select(*WEEK).distinct().select(
+        *WEEK, F.row_number().over(by_date).alias("week_no"),
+        F.lead("bestsellers_date").over(by_date).isNotNull().alias("followed"))
+    per_book = rows.groupBy("primary_isbn13", *WEEK).agg(
+        F.min("rank").alias("best_rank"), F.max(is_debut("rank_last_week")).alias("debut")).join(weeks, WEEK)
+    book = Window.partitionBy("primary_isbn13", "list_name").orderBy("week_no")
+    run = Window.partitionBy("primary_isbn13", "list_name", "__island")
+    placed = per_book.withColumn("__island", F.col("week_no") - F.row_number().over(book)).select(
+        "list_name", "best_rank",
+        F.min("bestsellers_date").over(run).alias("bestsellers_date"),
+        F.row_number().over(run.orderBy("week_no")).cast("int").alias("run_week"),
+        F.count(F.lit(1)).over(run).alias("run_weeks"),
+        F.min("followed").over(run).alias("ended"),
+        F.first("debut").over(run.orderBy("week_no")).alias("debut"))
     levels = competition_scores(entries, threshold).select(*WEEK, "competition_level")
-    labelled = runs.join(levels, WEEK)
-    stats = labelled.groupBy("competition_level").agg(
+    return placed.where(F.col("debut") == 1).join(levels, WEEK)
+
+
+def debut_run_length_by_competition(entries: DataFrame, threshold: int = 5) -> DataFrame:
+    """How long a debuting book stays on a list when it arrives in a crowded or a quiet week.
+
+    Per competition level of the debut week: number of runs, mean and exact
+    median run length in weeks. Runs that go on in the list's last stored
+    week are left out, because their length is not known yet.
+    """
+    runs = _new_runs(entries, threshold).where((F.col("run_week") == 1) & F.col("ended"))
+    stats = runs.groupBy("competition_level").agg(
         F.count(F.lit(1)).alias("runs"), F.avg("run_weeks").alias("avg_run_weeks"))
-    med = grouped_exact_median(labelled, ["competition_level"], "run_weeks", "median_run_weeks")
+    med = grouped_exact_median(runs, ["competition_level"], "run_weeks", "median_run_weeks")
     return stats.join(med, "competition_level", "left").select(
         "competition_level", "runs", "avg_run_weeks", "median_run_weeks")
 
 
 def debut_rank_trajectory(entries: DataFrame, threshold: int = 5) -> DataFrame:
-    """Mean rank in the 1st, 2nd, 3rd ... week of a run, by the competition level of the
-    week the run started in.
+    """Mean rank in the 1st, 2nd, 3rd ... week after a debut, by the competition level of the debut week.
 
-    Runs are consecutive stored weeks of one book on one list (see
-    ``book_list_runs``); windows are one list's weeks and one book's weeks.
+    Runs that go on in the list's last stored week count with the weeks they have.
     """
-    rows = entries.where(
-        F.col("primary_isbn13").isNotNull() & F.col("list_name").isNotNull()
-        & F.col("bestsellers_date").isNotNull())
-    weeks = rows.select(*WEEK).distinct().withColumn(
-        "week_no", F.row_number().over(Window.partitionBy("list_name").orderBy("bestsellers_date")))
-    per_book = rows.groupBy("primary_isbn13", *WEEK).agg(F.min("rank").alias("best_rank")).join(
-        weeks, WEEK)
-    book = Window.partitionBy("primary_isbn13", "list_name").orderBy("week_no")
-    runs = per_book.withColumn("__island", F.col("week_no") - F.row_number().over(book))
-    run = Window.partitionBy("primary_isbn13", "list_name", "__island")
-    placed = runs.select(
-        "list_name", "best_rank",
-        F.min("bestsellers_date").over(run).alias("bestsellers_date"),
-        F.row_number().over(run.orderBy("week_no")).cast("int").alias("run_week"))
-    levels = competition_scores(entries, threshold).select(*WEEK, "competition_level")
-    return placed.join(levels, WEEK).groupBy("competition_level", "run_week").agg(
+    return _new_runs(entries, threshold).groupBy("competition_level", "run_week").agg(
         F.count(F.lit(1)).alias("runs"), F.avg("best_rank").alias("avg_rank"))

@@ -37,35 +37,32 @@ BASE_FEATURES = [
 ALIAS_TOLERANCE = 1e-10
 
 
-def _frequency(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Rows sharing the exact ``key`` value (null for a null key), joined back by key.
+def _with_frequency(df: DataFrame, entries: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` with the number of ``entries`` that share its exact ``key`` value (null for a null key).
 
-    The counted side is an aggregate whose size is only known at run time:
-    adaptive execution broadcasts it when its measured size is under
-    spark.sql.adaptive.autoBroadcastJoinThreshold, and otherwise keeps the
-    sort-merge join and splits a hot key's partition (skew join).
+    The counts are written first. Adaptive execution then broadcasts them
+    when they are small, and otherwise splits the rows of a hot key, which it
+    can't do beside an aggregate.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    counts = cut_lineage(entries.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(name)))
     return df.join(counts, on=key, how="left")
 
 
 def feature_table(entries: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, list[str]]:
     """All entries with label and features (before dropping incomplete rows), and the feature names."""
-    df = entries.withColumn("description", F.coalesce("description", F.lit("")))
-    df = _frequency(df, "author", "author_popularity")
-    df = _frequency(df, "publisher", "publisher_strength")
-    df = with_sentiment(df, lexicon).withColumnRenamed("polarity", "sentiment_score")
-    df = df.select(
-        "ingest_seq", "rank", "rank_last_week", "weeks_on_list",
+    described = F.coalesce("description", F.lit(""))
+    # descriptions are reduced to numbers before anything is looked up by author or publisher
+    df = with_sentiment(entries, lexicon).select(
+        "ingest_seq", "rank", "rank_last_week", "weeks_on_list", "author", "publisher",
         F.datediff("bestsellers_date", "published_date").alias("days_since_publication"),
-        F.coalesce("sentiment_score", F.lit(0.0)).alias("sentiment_score"),
-        F.coalesce("subjectivity", F.lit(0.0)).alias("subjectivity"),
-        "author_popularity", "publisher_strength",
+        F.col("polarity").alias("sentiment_score"), "subjectivity",
         F.when(F.month("published_date") >= 10, 1).otherwise(0).alias("holiday_release"),
         text_length("title").alias("title_length"),
-        text_length("description").alias("description_length"),
-        keyword_genre("description").alias("kw_genre"),
+        text_length(described).alias("description_length"),
+        keyword_genre(described).alias("kw_genre"),
     )
+    df = _with_frequency(df, entries, "author", "author_popularity")
+    df = _with_frequency(df, entries, "publisher", "publisher_strength").drop("author", "publisher")
     # every later pass (genre domain, both fit passes, predictions) reads this once-built table
     df = cut_lineage(df)
     # the keyword genres form a fixed domain of six labels, so this collect is bounded

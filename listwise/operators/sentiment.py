@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from listwise.functions.columns import round_half_even, weeks_bin
 from listwise.functions.distributions import t_two_sided_p
 from listwise.operators.relational import grouped_exact_median, small_side_join
+from listwise.session import cut_lineage
 
 # Genres the sentiment analyses report, in their display order.
 GENRE_ORDER = ["Fiction", "Nonfiction"]
@@ -118,13 +119,17 @@ def score_texts(texts: DataFrame, lexicon: DataFrame, text_col: str = "descripti
 
 
 def with_sentiment(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Entries with the scores of their description; a null one is 0, 0, Neutral.
+    """Entries with the scores of their description; a null or wordless one is 0, 0, Neutral.
 
-    The join is on the 96-bit text key (with the text compared as well), so
-    the scored side keeps its partitioning and only the entries shuffle.
+    The join is on the 96-bit text key, with the text compared as well. Texts
+    without a word match nothing, so their rows get keys of their own and
+    spread over all tasks. The scores are written first: adaptive execution
+    broadcasts a small table of them, and splits the entries of a hot text
+    beside a large one, which it can't do next to an aggregate.
     """
-    scores = score_texts(entries, lexicon).withColumnRenamed("description", "__text")
-    keyed = entries.select("*", *_text_key(F.col("description")))
+    worded = F.lower("description").rlike(TOKEN_PATTERN)
+    scores = cut_lineage(score_texts(entries.where(worded), lexicon)).withColumnRenamed("description", "__text")
+    keyed = entries.select("*", *_text_key(F.when(worded, F.col("description")).otherwise(F.col("ingest_seq").cast("string"))))
     cond = ((keyed["k1"] == scores["k1"]) & (keyed["k2"] == scores["k2"])
             & (keyed["description"] == scores["__text"]))
     return keyed.join(scores, cond, "left").select(

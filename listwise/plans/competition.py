@@ -127,42 +127,35 @@ SELECT author_type, avg(rank) AS avg_rank, avg(weeks_on_list) AS avg_weeks_on_li
 FROM a GROUP BY author_type
 """
 
-DEBUT_RUN_LENGTH_BY_COMPETITION_SQL = _WEEKS_CTE + """,
+# Weeks of runs that begin with a debut, and whether the run ended before the list's last stored week.
+_NEW_RUNS_CTE = _WEEKS_CTE + """,
 r AS (SELECT * FROM entries WHERE primary_isbn13 IS NOT NULL AND list_name IS NOT NULL
         AND bestsellers_date IS NOT NULL),
 wk AS (SELECT list_name, bestsellers_date,
-              row_number() OVER (PARTITION BY list_name ORDER BY bestsellers_date) AS week_no
+              row_number() OVER (PARTITION BY list_name ORDER BY bestsellers_date) AS week_no,
+              max(bestsellers_date) OVER (PARTITION BY list_name) AS last_week
        FROM (SELECT DISTINCT list_name, bestsellers_date FROM r)),
-k AS (SELECT DISTINCT primary_isbn13, list_name, bestsellers_date FROM r),
-i AS (SELECT k.*, wk.week_no - row_number() OVER (PARTITION BY primary_isbn13, k.list_name
-                                                    ORDER BY wk.week_no) AS island
+k AS (SELECT primary_isbn13, list_name, bestsellers_date, min(rank) AS best_rank,
+             bool_or(coalesce(rank_last_week, 0) = 0) AS debut
+      FROM r GROUP BY primary_isbn13, list_name, bestsellers_date),
+i AS (SELECT k.*, wk.week_no, wk.last_week, wk.week_no - row_number() OVER (
+                    PARTITION BY primary_isbn13, k.list_name ORDER BY wk.week_no) AS island
       FROM k JOIN wk USING (list_name, bestsellers_date)),
-runs AS (SELECT list_name, min(bestsellers_date) AS bestsellers_date, count(*) AS run_weeks
+runs AS (SELECT primary_isbn13, list_name, island, min(bestsellers_date) AS start, min(week_no) AS first_no,
+                count(*) AS run_weeks, arg_min(debut, week_no) AS new, max(bestsellers_date) < max(last_week) AS ended
          FROM i GROUP BY primary_isbn13, list_name, island),
-lab AS (SELECT runs.run_weeks, w.competition_level FROM runs
-        JOIN w ON w.list_name = runs.list_name AND w.bestsellers_date = runs.bestsellers_date)
+lab AS (SELECT runs.*, w.competition_level FROM runs
+        JOIN w ON w.list_name = runs.list_name AND w.bestsellers_date = runs.start WHERE new)
+"""
+
+DEBUT_RUN_LENGTH_BY_COMPETITION_SQL = _NEW_RUNS_CTE + """
 SELECT competition_level, count(*) AS runs, avg(run_weeks) AS avg_run_weeks,
        median(CAST(run_weeks AS DOUBLE)) AS median_run_weeks
-FROM lab GROUP BY competition_level
+FROM lab WHERE ended GROUP BY competition_level
 """
 
-DEBUT_RANK_TRAJECTORY_SQL = _WEEKS_CTE + """,
-r AS (SELECT * FROM entries WHERE primary_isbn13 IS NOT NULL AND list_name IS NOT NULL
-        AND bestsellers_date IS NOT NULL),
-wk AS (SELECT list_name, bestsellers_date,
-              row_number() OVER (PARTITION BY list_name ORDER BY bestsellers_date) AS week_no
-       FROM (SELECT DISTINCT list_name, bestsellers_date FROM r)),
-k AS (SELECT primary_isbn13, list_name, bestsellers_date, min(rank) AS best_rank
-      FROM r GROUP BY primary_isbn13, list_name, bestsellers_date),
-i AS (SELECT k.*, wk.week_no, wk.week_no - row_number() OVER (PARTITION BY primary_isbn13,
-                                                k.list_name ORDER BY wk.week_no) AS island
-      FROM k JOIN wk USING (list_name, bestsellers_date)),
-p AS (SELECT list_name, best_rank,
-             min(bestsellers_date) OVER (PARTITION BY primary_isbn13, list_name, island) AS start,
-             CAST(row_number() OVER (PARTITION BY primary_isbn13, list_name, island
-                                     ORDER BY week_no) AS INTEGER) AS run_week
-      FROM i)
-SELECT w.competition_level, p.run_week, count(*) AS runs, avg(p.best_rank) AS avg_rank
-FROM p JOIN w ON w.list_name = p.list_name AND w.bestsellers_date = p.start
-GROUP BY w.competition_level, p.run_week
+DEBUT_RANK_TRAJECTORY_SQL = _NEW_RUNS_CTE + """
+SELECT competition_level, CAST(week_no - first_no + 1 AS INTEGER) AS run_week, count(*) AS runs,
+       avg(best_rank) AS avg_rank
+FROM lab JOIN i USING (primary_isbn13, list_name, island) GROUP BY ALL
 """

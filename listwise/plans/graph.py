@@ -56,22 +56,35 @@ def graph_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.graph_schema(graph_edges(spark, tables_dir))
 
 
+def _first_books_graph(spark: SparkSession, tables_dir: str, limit: int, rel_types=None):
+    """Vertices and edges of the first ``limit`` books by id that have an edge of the wanted types.
+
+    Each of these books has at least one such edge, so the first ``limit`` edges are all among theirs.
+    """
+    export = _export(spark, tables_dir)
+    linked = F.col("isbn13").isNotNull()
+    if rel_types is not None and "PUBLISHED_IN" not in rel_types:  # every book has a season
+        linked &= F.col("list_name").isNotNull() & F.col("bestsellers_date").isNotNull()
+    books = export.where(linked).select("isbn13").distinct().orderBy("isbn13").limit(limit)
+    rows = cut_lineage(export.join(F.broadcast(books), "isbn13", "left_semi"))  # at most 500 books
+    return ops.graph_vertices(rows), ops.graph_edges(rows)
+
+
 def book_neighborhood(spark: SparkSession, tables_dir: str, limit: int = 350,
                       direction: str = "out") -> DataFrame:
-    v, e = _graph(spark, tables_dir)
+    v, e = _first_books_graph(spark, tables_dir, limit)
     return ops.book_neighborhood(v, e, limit, direction)
 
 
 def neighborhood_nodes(spark: SparkSession, tables_dir: str, limit: int = 350,
                        direction: str = "out") -> DataFrame:
-    v, e = _graph(spark, tables_dir)
-    v = cut_lineage(v)  # read three times below
+    v, e = _first_books_graph(spark, tables_dir, limit)
     return ops.neighborhood_nodes(v, ops.book_neighborhood(v, e, limit, direction))
 
 
 def typed_paths(spark: SparkSession, tables_dir: str,
                 rel_types=("APPEARED_ON", "PUBLISHED_IN"), limit: int = 200) -> DataFrame:
-    v, e = _graph(spark, tables_dir)
+    v, e = _first_books_graph(spark, tables_dir, limit, rel_types)
     return ops.book_neighborhood(v, e, limit, "out", list(rel_types)).select(
         "position", "book_id", "rel_type", "neighbour_id", "neighbour_label")
 
