@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listwise.functions.columns import publisher_key
-from listwise.operators.relational import with_global_position
+from listwise.operators.relational import grouped_exact_median, with_global_position
+from listwise.session import cut_lineage
 
 
 def count_entries(entries: DataFrame) -> DataFrame:
@@ -244,3 +245,113 @@ def list_depth_changes(entries: DataFrame) -> DataFrame:
     w = Window.partitionBy("list_name").orderBy("bestsellers_date")
     return depth.withColumn("previous_depth", F.lag("depth").over(w)).where(
         F.col("previous_depth").isNotNull() & ~F.col("depth").eqNullSafe(F.col("previous_depth")))
+
+
+def list_turnover(entries: DataFrame) -> DataFrame:
+    """Per list week that follows another one after 7 days: books that entered, stayed and left.
+
+    ``avg_move`` is how far the books that stayed moved in rank. Each book of a week is sent to its own
+    week and to the next one, so one aggregation by book compares the two weeks without a join.
+    """
+    week = ["list_name", "bestsellers_date"]
+    books = (entries.dropna(subset=[*week, "primary_isbn13"]).groupBy(*week, "primary_isbn13")
+             .agg(F.min("rank").alias("rank")))
+    at = F.array(F.struct(F.col("bestsellers_date").alias("week"), F.lit(True).alias("now")),
+                 F.struct(F.date_add("bestsellers_date", 7).alias("week"), F.lit(False).alias("now")))
+    both = (books.select("list_name", "primary_isbn13", "rank", F.explode(at).alias("at"))
+            .groupBy("list_name", F.col("at.week").alias("bestsellers_date"), "primary_isbn13")
+            .agg(F.bool_or("at.now").alias("now"), F.bool_or(~F.col("at.now")).alias("before"),
+                 F.max(F.when(F.col("at.now"), F.col("rank"))).alias("rank"),
+                 F.max(F.when(~F.col("at.now"), F.col("rank"))).alias("rank_before")))
+    now, before = F.col("now"), F.col("before")
+    return (both.groupBy(*week)
+            .agg(F.count_if(now & ~before).alias("entered"), F.count_if(now & before).alias("stayed"),
+                 F.count_if(before & ~now).alias("left_list"),
+                 F.avg(F.abs(F.col("rank") - F.col("rank_before"))).alias("avg_move"))
+            .where((F.col("entered") + F.col("stayed") > 0) & (F.col("left_list") + F.col("stayed") > 0)))
+
+
+def book_performance(entries: DataFrame) -> DataFrame:
+    """The career of every book: when it charted, how high, for how long and on how many lists.
+
+    Title, author and publisher are the latest that are known, each on its own.
+    """
+    age = F.struct("bestsellers_date", -F.col("ingest_seq"))
+    week = F.col("bestsellers_date")
+
+    def latest(name):
+        return F.max_by(name, F.when(F.col(name).isNotNull(), age)).alias(name)
+
+    return entries.where(F.col("primary_isbn13").isNotNull()).groupBy("primary_isbn13").agg(
+        latest("title"), latest("author"), latest("publisher"),
+        F.min(week).alias("first_week"), F.max(week).alias("last_week"),
+        F.count_distinct(week).alias("weeks_charted"),
+        F.count_distinct(F.when(F.col("rank") == 1, week)).alias("weeks_at_one"),
+        F.min("rank").alias("peak_rank"), F.max("weeks_on_list").alias("longest_stay"),
+        F.count_distinct("list_name").alias("lists"))
+
+
+def cross_list_books(entries: DataFrame) -> DataFrame:
+    """Books that are on several lists in one week: a row for each of those lists, naming the others.
+
+    The lists of one book in one week are few, so they are gathered in one array and taken apart again.
+    """
+    placed = (entries.dropna(subset=["list_name", "bestsellers_date", "primary_isbn13"])
+              .groupBy("primary_isbn13", "bestsellers_date", "list_name").agg(F.min("rank").alias("rank")))
+    weeks = placed.groupBy("primary_isbn13", "bestsellers_date").agg(
+        F.sort_array(F.collect_list(F.struct("list_name", "rank"))).alias("on")).where(F.size("on") > 1)
+    return weeks.select("*", F.explode("on").alias("one")).select(
+        "one.list_name", "bestsellers_date", "primary_isbn13", "one.rank",
+        F.array_remove(F.col("on.list_name"), F.col("one.list_name")).alias("other_lists"))
+
+
+def release_timing(entries: DataFrame) -> DataFrame:
+    """How books chart by the calendar month in which they came out, October to December marked as holiday releases.
+
+    ``entries`` carry the book's own publication date; the first one known for a book is its release.
+    """
+    released = F.col("book_published_date")
+    books = entries.where(F.col("primary_isbn13").isNotNull()).groupBy("primary_isbn13").agg(
+        F.min_by(released, F.when(released.isNotNull(), F.col("ingest_seq"))).alias("release"),
+        F.min("rank").alias("peak"), F.count_distinct("bestsellers_date").alias("weeks"),
+        F.min("bestsellers_date").alias("first_week"),
+    ).where(F.col("release").isNotNull()).select(
+        F.month("release").alias("release_month"), "peak", "weeks", F.datediff("first_week", "release").alias("wait"))
+    books = cut_lineage(books)  # read for the means and for the median
+    means = books.groupBy("release_month").agg(
+        F.count(F.lit(1)).alias("books"), F.avg("peak").alias("avg_peak_rank"), F.avg("weeks").alias("avg_weeks_charted"))
+    waits = grouped_exact_median(books, ["release_month"], "wait", "median_days_to_chart")
+    return means.join(waits, "release_month", "left").select(
+        "release_month", (F.col("release_month") >= 10).cast("int").alias("holiday_release"),
+        "books", "avg_peak_rank", "avg_weeks_charted", "median_days_to_chart")
+
+
+def repeated_entries(entries: DataFrame) -> DataFrame:
+    """Rows that repeat an earlier one in all but ``ingest_seq`` and ``fetched_at``, and the row that they repeat.
+
+    What is repeated is found by counting and written, so that the join can split a row with very many repeats.
+    """
+    same = [c for c in entries.columns if c not in ("ingest_seq", "fetched_at")]
+    sets = entries.groupBy(*same).agg(F.min("ingest_seq").alias("kept_ingest_seq"), F.count(F.lit(1)).alias("n"))
+    sets = cut_lineage(sets.where(F.col("n") > 1).select(F.xxhash64(*same).alias("key"), "kept_ingest_seq", F.struct(*same).alias("row")))
+    rows = entries.select("ingest_seq", F.xxhash64(*same).alias("key"), F.struct(*same).alias("same"))
+    return rows.join(sets, "key").where(
+        (F.col("same") == F.col("row")) & (F.col("ingest_seq") != F.col("kept_ingest_seq"))).select("ingest_seq", "kept_ingest_seq")
+
+
+def snapshot_changes(entries: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Appearances that replacing the history with a (typed) snapshot would add, lose or change.
+
+    An appearance is a list, week and book, and null parts are equal. Each distinct row content is counted on both sides
+    first, so repeats of a row are no change and a much repeated one is no burden.
+    """
+    key = ["list_name", "bestsellers_date", "primary_isbn13"]
+    content = [c for c in snapshot.columns if c not in ("ingest_seq", "fetched_at")]
+    sides = entries.select(*content, F.lit(1).alias("h"), F.lit(0).alias("s")).unionByName(
+        snapshot.select(*content, F.lit(0).alias("h"), F.lit(1).alias("s")))
+    counted = sides.groupBy(*content).agg(F.sum("h").alias("h"), F.sum("s").alias("s"))
+    change = F.when(F.col("history_rows") == 0, "added").when(F.col("snapshot_rows") == 0, "lost").otherwise("changed")
+    return (counted.groupBy(*key)
+            .agg(F.sum("h").alias("history_rows"), F.sum("s").alias("snapshot_rows"),
+                 F.bool_or((F.col("h") == 0) | (F.col("s") == 0)).alias("differs"))
+            .where("differs").select(*key, change.alias("change"), "history_rows", "snapshot_rows"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwise.operators import graph as ops
-from listwise.session import cut_lineage
+from listwise.session import cut_lineage, replace_tables
 from listwise.sources.tables import Tables
 
 COLS = ["ingest_seq", "list_name", "bestsellers_date", "published_date", "rank",
@@ -99,10 +99,10 @@ def author_graph_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph_rebuild(spark: SparkSession, tables_dir: str, graph_path: str) -> DataFrame:
-    """Rebuild and overwrite the stored graph; one row of counts.
+    """Rebuild and replace the stored graph; one row of counts.
 
     Node keys are checked before anything is written: a duplicate id stops
-    the job and the stored graph stays as it was.
+    the job and the stored graph stays as it was, as it does if a write fails.
     """
     export = _export(spark, tables_dir)
     skipped = export.where(F.col("isbn13").isNull()).count()
@@ -111,8 +111,7 @@ def graph_rebuild(spark: SparkSession, tables_dir: str, graph_path: str) -> Data
     dups = ops.duplicate_keys(vertices)
     if dups:
         raise ValueError(f"{dups} vertex ids occur more than once; stored graph left unchanged")
-    vertices.write.mode("overwrite").parquet(os.path.join(graph_path, "vertices"))
-    edges.write.mode("overwrite").parquet(os.path.join(graph_path, "edges"))
+    replace_tables(spark, {os.path.join(graph_path, "vertices"): vertices, os.path.join(graph_path, "edges"): edges})
     n_v = spark.read.parquet(os.path.join(graph_path, "vertices")).count()
     n_e = spark.read.parquet(os.path.join(graph_path, "edges")).count()
     return spark.createDataFrame([(n_v, n_e, skipped, dups)],

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listwise.operators import history as ops
+from listwise.sources.snapshot import typed_snapshot
 from listwise.sources.tables import Tables
 
 # List looked up when none is named: one of the four lists the backfills track.
@@ -222,3 +223,75 @@ l AS (SELECT *, lag(depth) OVER (PARTITION BY list_name ORDER BY bestsellers_dat
                   AS previous_depth FROM d)
 SELECT * FROM l WHERE previous_depth IS NOT NULL AND depth IS DISTINCT FROM previous_depth
 """
+
+
+def list_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.list_turnover(_entries(spark, tables_dir))
+
+
+LIST_TURNOVER_SQL = """
+WITH b AS (SELECT list_name, bestsellers_date, primary_isbn13, min(rank) AS rank FROM entries
+           WHERE list_name IS NOT NULL AND bestsellers_date IS NOT NULL AND primary_isbn13 IS NOT NULL GROUP BY ALL),
+w AS (SELECT list_name, bestsellers_date, count(*) AS books FROM b GROUP BY ALL),
+s AS (SELECT n.list_name, n.bestsellers_date, count(*) AS stayed, avg(abs(n.rank - o.rank)) AS avg_move
+      FROM b n JOIN b o ON o.list_name = n.list_name AND o.primary_isbn13 = n.primary_isbn13
+                       AND o.bestsellers_date + 7 = n.bestsellers_date GROUP BY ALL)
+SELECT w.list_name, w.bestsellers_date, w.books - coalesce(stayed, 0) AS entered, coalesce(stayed, 0) AS stayed,
+       p.books - coalesce(stayed, 0) AS left_list, avg_move
+FROM w JOIN w p ON p.list_name = w.list_name AND p.bestsellers_date + 7 = w.bestsellers_date
+LEFT JOIN s ON s.list_name = w.list_name AND s.bestsellers_date = w.bestsellers_date
+"""
+
+
+def book_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.book_performance(_entries(spark, tables_dir))
+
+
+BOOK_PERFORMANCE_SQL = """
+WITH e AS (SELECT *, row_number() OVER (ORDER BY bestsellers_date DESC NULLS LAST, ingest_seq) AS age FROM entries)
+SELECT primary_isbn13, arg_min(title, age) AS title, arg_min(author, age) AS author, arg_min(publisher, age) AS publisher,
+       min(bestsellers_date) AS first_week, max(bestsellers_date) AS last_week,
+       count(DISTINCT bestsellers_date) AS weeks_charted,
+       count(DISTINCT bestsellers_date) FILTER (rank = 1) AS weeks_at_one,
+       min(rank) AS peak_rank, max(weeks_on_list) AS longest_stay, count(DISTINCT list_name) AS lists
+FROM e WHERE primary_isbn13 IS NOT NULL GROUP BY primary_isbn13
+"""
+
+
+def cross_list_books(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books on several lists in one week, over the main history and that of the format lists."""
+    tables = Tables(spark, tables_dir)
+    columns = ["list_name", "bestsellers_date", "primary_isbn13", "rank"]
+    return ops.cross_list_books(tables.entries.select(*columns).unionByName(tables.format_entries.select(*columns)))
+
+
+CROSS_LIST_BOOKS_SQL = """
+WITH a AS (SELECT list_name, bestsellers_date, primary_isbn13, rank FROM entries
+           UNION ALL SELECT list_name, bestsellers_date, primary_isbn13, rank FROM format_entries),
+b AS (SELECT list_name, bestsellers_date, primary_isbn13, min(rank) AS rank FROM a
+      WHERE list_name IS NOT NULL AND bestsellers_date IS NOT NULL AND primary_isbn13 IS NOT NULL GROUP BY ALL)
+SELECT b.list_name, b.bestsellers_date, b.primary_isbn13, b.rank, list(o.list_name ORDER BY o.list_name) AS other_lists
+FROM b JOIN b o ON o.bestsellers_date = b.bestsellers_date AND o.primary_isbn13 = b.primary_isbn13
+               AND o.list_name <> b.list_name
+GROUP BY ALL
+"""
+
+
+def release_timing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.release_timing(Tables(spark, tables_dir).format_entries)
+
+
+RELEASE_TIMING_SQL = """
+WITH b AS (SELECT arg_min(book_published_date, ingest_seq) FILTER (book_published_date IS NOT NULL) AS release,
+                  min(rank) AS peak, count(DISTINCT bestsellers_date) AS weeks, min(bestsellers_date) AS first_week
+           FROM format_entries WHERE primary_isbn13 IS NOT NULL GROUP BY primary_isbn13)
+SELECT CAST(month(release) AS INTEGER) AS release_month, CAST(month(release) >= 10 AS INTEGER) AS holiday_release,
+       count(*) AS books, avg(peak) AS avg_peak_rank, avg(weeks) AS avg_weeks_charted,
+       median(CAST(first_week - release AS DOUBLE)) AS median_days_to_chart
+FROM b WHERE release IS NOT NULL GROUP BY month(release)
+"""
+
+
+def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = Tables(spark, tables_dir)
+    return ops.snapshot_changes(tables.entries, typed_snapshot(tables.entry_snapshots))

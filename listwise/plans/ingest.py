@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from listwise.functions.columns import parse_date
 from listwise.operators.ingest import select_new_rows
 from listwise.operators.relational import small_side_join
+from listwise.schema import ENTRY_COLUMNS
 from listwise.sources import responses as resp
 from listwise.sources.snapshot import typed_snapshot
 from listwise.sources.store import EntryStore
@@ -66,6 +67,16 @@ def current_list_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resp.current_list_responses(Tables(spark, tables_dir).list_responses)
 
 
+def list_response_on_date(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LISTS[0], date=None) -> DataFrame:
+    """One list as it was answered for a date, or the current one."""
+    return resp.list_response_for_date(Tables(spark, tables_dir).list_responses, list_name, date)
+
+
+def overview_on_date(spark: SparkSession, tables_dir: str, date=None) -> DataFrame:
+    """The directory of all lists as it was answered for a date, or the current one."""
+    return resp.overview_for_date(Tables(spark, tables_dir).overview_responses, date).drop("requested_date")
+
+
 def list_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resp.list_catalog(Tables(spark, tables_dir).overview_responses)
 
@@ -153,6 +164,11 @@ def reload_entries_from_snapshot(spark: SparkSession, tables_dir: str, store_pat
     return spark.createDataFrame([(before, after)], "rows_before bigint, rows_after bigint")
 
 
+def remove_repeated_entries(spark: SparkSession, store_path: str) -> DataFrame:
+    """Remove repeated rows from the history; one row for each removed one, with the row that stayed."""
+    return EntryStore(spark, store_path).remove_repeats()
+
+
 def clear_entries(spark: SparkSession, store_path: str) -> DataFrame:
     """Empty the history table, keeping its schema; one row: rows_removed."""
     removed = EntryStore(spark, store_path).clear()
@@ -315,3 +331,28 @@ SELECT (SELECT count(*) FROM entries) AS rows_before,
 """
 
 CLEAR_ENTRIES_SQL = "SELECT count(*) AS rows_removed FROM entries"
+
+LIST_RESPONSE_ON_DATE_SQL = _FLAT_CTE + f""",
+one AS (SELECT response_id FROM v WHERE requested_list = '{DEFAULT_LISTS[0]}' AND {_date_sql('requested_date')} IS NOT NULL
+        ORDER BY {_date_sql('requested_date')} DESC, response_id LIMIT 1)
+SELECT response_id, position, bestsellers_date, published_date, rank, rank_last_week, weeks_on_list,
+       title, author, publisher, primary_isbn13
+FROM flat WHERE response_id IN (SELECT response_id FROM one)
+"""
+
+OVERVIEW_ON_DATE_SQL = f"""
+WITH v AS (SELECT *, {_date_sql('requested_date')} AS asked FROM overview_responses WHERE results IS NOT NULL),
+x AS (SELECT response_id, results, unnest(results.lists) AS l, unnest(generate_series(0, len(results.lists) - 1)) AS position
+      FROM v WHERE asked = (SELECT max(asked) FROM v))
+SELECT response_id, CAST(position AS INTEGER) AS position, l.list_name, l.display_name, l.list_name_encoded, l.updated,
+       {_date_sql('results.bestsellers_date')} AS bestsellers_date, {_date_sql('results.published_date')} AS published_date
+FROM x
+"""
+
+# The first row of each set of equal ones, and the others.
+REMOVE_REPEATED_ENTRIES_SQL = f"""
+WITH e AS (SELECT ingest_seq, min(ingest_seq) OVER (
+             PARTITION BY {', '.join(c for c in ENTRY_COLUMNS if c not in ('ingest_seq', 'fetched_at'))}) AS kept_ingest_seq
+           FROM entries)
+SELECT * FROM e WHERE ingest_seq <> kept_ingest_seq
+"""

@@ -105,6 +105,27 @@ def drop_cut(spark: SparkSession, *paths: str | None) -> None:
             _written.discard(path)
 
 
+def replace_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Replace the Parquet tables at the given paths, and touch none of them before all new ones are written.
+
+    The new tables are written beside the old ones and then take their place. An old table stays under its
+    own path with ``.replaced-<id>`` added, for the owner to delete: should a rename fail, nothing is lost.
+    """
+    mark = uuid.uuid4().hex
+    for path, df in tables.items():
+        df.write.parquet(f"{path.rstrip('/')}.new-{mark}")
+    jvm = spark.sparkContext._jvm
+    for path in tables:
+        path = path.rstrip("/")
+        old, new, aside = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.new-{mark}", f"{path}.replaced-{mark}"))
+        files = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if files.exists(old) and not files.rename(old, aside):
+            raise OSError(f"could not move {path} aside; its new table is at {path}.new-{mark}")
+        if not files.rename(new, old):
+            raise OSError(f"could not put the new table in place; it is at {path}.new-{mark}, the old one at {path}.replaced-{mark}")
+        spark.catalog.refreshByPath(path)
+
+
 @atexit.register
 def _drop_all() -> None:
     spark = SparkSession.getActiveSession()

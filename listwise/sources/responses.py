@@ -101,21 +101,37 @@ def list_catalog(overviews: DataFrame) -> DataFrame:
         F.min_by(F.col("l.list_name"), F.struct("response_id", "pos")).alias("list_name"))
 
 
+def list_response_for_date(responses: DataFrame, list_name: str, date=None) -> DataFrame:
+    """The books of one list as it was answered for a requested date, or for its newest one, in the order received.
+
+    Of several valid responses the one with the lowest response_id counts.
+    """
+    asked = parse_date("requested_date")
+    found = (F.col("requested_list") == list_name) & asked.isNotNull()
+    if date is not None:
+        found &= asked == F.lit(date).cast("date")
+    one = valid_responses(responses).where(found).orderBy(asked.desc(), "response_id").limit(1)
+    return flatten_list_responses(one).select(
+        "response_id", "position", "bestsellers_date", "published_date", "rank", "rank_last_week", "weeks_on_list",
+        "title", "author", "publisher", "primary_isbn13")
+
+
 def overview_for_date(overviews: DataFrame, date=None) -> DataFrame:
-    """List-directory entries of the overview(s) for one requested date (the newest if none).
+    """List-directory entries of the overview(s) for one requested date (the newest if none), in the order received.
 
     No status check is made, as the directory is read whatever it reports;
-    a response without results contributes no rows.
+    a response without results doesn't count.
     """
-    d = parse_date("requested_date")
+    asked = parse_date("requested_date")
+    rows = overviews.where(F.col("results").isNotNull())
     if date is not None:
-        rows = overviews.where(d == F.lit(date).cast("date"))
+        rows = rows.where(asked == F.lit(date).cast("date"))
     else:
-        newest = overviews.agg(F.max(d).alias("__d"))  # one row: a bounded broadcast
-        rows = overviews.join(F.broadcast(newest), d == F.col("__d"), "left_semi")
+        newest = rows.agg(F.max(asked).alias("__d"))  # one row: a bounded broadcast
+        rows = rows.join(F.broadcast(newest), asked == F.col("__d"), "left_semi")
     return rows.select(
-        "response_id", "requested_date",
+        "response_id", "requested_date", F.posexplode("results.lists").alias("position", "l"),
         parse_date("results.bestsellers_date").alias("bestsellers_date"),
         parse_date("results.published_date").alias("published_date"),
-        F.explode("results.lists").alias("l"),
-    ).select("response_id", "requested_date", "bestsellers_date", "published_date", "l.*")
+    ).select("response_id", "requested_date", "position", "l.list_name", "l.display_name", "l.list_name_encoded", "l.updated",
+             "bestsellers_date", "published_date")

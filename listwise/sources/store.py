@@ -11,9 +11,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listwise.operators.history import repeated_entries
 from listwise.operators.ingest import select_new_rows
 from listwise.operators.relational import dense_index
 from listwise.schema import ENTRY_COLUMNS, ENTRY_SCHEMA
+from listwise.session import cut_lineage, replace_tables
 from listwise.sources.responses import flatten_list_responses
 from listwise.sources.snapshot import in_file_order, typed_snapshot
 
@@ -46,16 +48,17 @@ class EntryStore:
         return int(found) if found is not None else 0
 
     # -- writing -----------------------------------------------------------
-    def _write(self, df: DataFrame, mode: str, cluster: bool = False) -> None:
-        """Write rows sorted by week within each file (row-group statistics then prune by week).
+    def _write(self, df: DataFrame, mode: str) -> None:
+        """Write rows sorted by week within each file (row-group statistics then prune by week)."""
+        df.select(*ENTRY_COLUMNS).sortWithinPartitions("bestsellers_date", "list_name").write.mode(mode).parquet(self.path)
 
-        ``cluster`` also range-partitions by week first, so whole files cover
-        narrow week ranges; it is used when the whole table is rewritten.
+    def replace(self, rows: DataFrame) -> None:
+        """Put other rows in the table's place, in files that cover narrow ranges of weeks.
+
+        The old table is left as it was if this fails; see ``replace_tables``.
         """
-        rows = df.select(*ENTRY_COLUMNS)
-        if cluster:
-            rows = rows.repartitionByRange("bestsellers_date", "list_name")
-        rows.sortWithinPartitions("bestsellers_date", "list_name").write.mode(mode).parquet(self.path)
+        rows = rows.select(*ENTRY_COLUMNS).repartitionByRange("bestsellers_date", "list_name")
+        replace_tables(self.spark, {self.path: rows.sortWithinPartitions("bestsellers_date", "list_name")})
 
     def create_from(self, rows: DataFrame) -> None:
         """Create (or replace) the table with typed entry rows that carry ingest_seq."""
@@ -109,5 +112,16 @@ class EntryStore:
         typed = typed_snapshot(in_file_order(snapshot))
         numbered, rows = dense_index(typed, "ingest_seq", "bigint")  # reads the whole snapshot
         before = self.count() if self.exists() else 0
-        self._write(numbered, "overwrite", cluster=True)
+        self.replace(numbered)
         return before, self.count()
+
+    def remove_repeats(self) -> DataFrame:
+        """Remove rows that repeat another one in everything but ``ingest_seq`` and ``fetched_at``.
+
+        The row with the lowest ingest_seq stays. Returns the removed rows' ingest_seq and
+        kept_ingest_seq. Without repeats the table is not written.
+        """
+        removed = cut_lineage(repeated_entries(self.read()))
+        if not removed.isEmpty():
+            self.replace(self.read().join(removed, "ingest_seq", "left_anti"))
+        return removed

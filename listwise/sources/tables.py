@@ -35,6 +35,10 @@ class Tables:
     def entries(self) -> DataFrame:
         return self.read("entries")
 
+    @property
+    def format_entries(self) -> DataFrame:
+        return self.read("format_entries")
+
     @property
     def list_responses(self) -> DataFrame:
         return self.read("list_responses")

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["entries", "list_responses", "overview_responses", "entry_snapshots",
+TABLES = ["entries", "format_entries", "list_responses", "overview_responses", "entry_snapshots",
           "list_genres", "sentiment_lexicon"]
 
 

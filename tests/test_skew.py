@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from listwise.plans import competition, genres, graph, history, ingest, publishers, seasonality
 from tests.oracle import assert_same
 
-OTHER_TABLES = ["list_responses", "overview_responses", "entry_snapshots", "list_genres",
+OTHER_TABLES = ["format_entries", "list_responses", "overview_responses", "entry_snapshots", "list_genres",
                 "sentiment_lexicon"]
 
 
