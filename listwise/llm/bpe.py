@@ -17,9 +17,11 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -100,10 +102,12 @@ class FragmentEncoder:
             spec = json.load(file)
         model = spec["model"]
         vocab, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        self.path, self.inner = path, None
+        self.path, self.model = path, self.library.model
+        marks_ends = suffix or model.get("continuing_subword_prefix") or model.get("ignore_merges")
+        self.inner = None if marks_ends else self.model
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
-        self.together = {pair for token in vocab if token not in self.special
-                         for pair in pairwise(token.removesuffix(suffix) if suffix else token)}
+        self.together = {a + b for token in vocab if token not in self.special
+                         for a, b in pairwise(token.removesuffix(suffix) if suffix else token)}
         self.letters = _byte_letters()
         self.pattern = _pattern(spec["pre_tokenizer"])
         self.plain = self.pattern and _plain(self.pattern.pattern)
@@ -115,20 +119,21 @@ class FragmentEncoder:
     def _encode_word(self, word: str) -> bytes:
         """Ids of one pre-token, cut at every pair of bytes that no token holds."""
         word = word.encode().decode("latin-1").translate(self.letters)
-        cuts = [i + 1 for i, pair in enumerate(pairwise(word)) if pair not in self.together]
-        ids = []
+        if self.together.issuperset(map(add, word, word[1:])):
+            return array("I", [t.id for t in self.model.tokenize(word)]).tobytes()
+        cuts = [i for i, pair in enumerate(map(add, word, word[1:]), 1) if pair not in self.together]
+        ids = array("I")
         for a, b in pairwise([0, *cuts, len(word)]):
-            model = self.library.model if b == len(word) else self._inner_model()
-            ids += [t.id for t in model.tokenize(word[a:b])]
-        return np.array(ids, np.uint32).tobytes()
+            model = self.model if b == len(word) else self.inner or self._inner_model()
+            ids.extend([t.id for t in model.tokenize(word[a:b])])
+        return ids.tobytes()
 
     def _inner_model(self) -> models.BPE:
         """The same merges for a fragment that its word goes on after: no end of a word is marked."""
-        if self.inner is None:
-            with open(self.path, encoding="utf-8") as file:
-                model = json.load(file)["model"]
-            merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
-            self.inner = models.BPE(model["vocab"], merges)
+        with open(self.path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merges = [tuple(m if isinstance(m, list) else m.split(" ")) for m in model["merges"]]
+        self.inner = models.BPE(model["vocab"], merges)
         return self.inner
 
     def ids(self, text: str) -> np.ndarray:

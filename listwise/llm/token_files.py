@@ -105,7 +105,8 @@ class _Mixer:
             place = np.where(after, place - share, np.where(place >= begin, begin, place))
         if self.holder is None:
             self.holder = np.repeat(np.arange(self.alphabet, dtype=np.int32), np.diff(self.common))
-        return self.holder[((place + 1 << _COMMON) - 1) // self.rest].astype(np.int64)
+        # whole numbers of at most 44 bits over 24 bits: doubles divide them faster, and round no quotient up to the next one
+        return self.holder[(((place + 1 << _COMMON) - 1) / self.rest).astype(np.int64)].astype(np.int64)
 
     def learn(self, ids: np.ndarray) -> None:
         open_ = np.ones(len(ids), bool)  # order 1 is asked where order 2 was wrong
