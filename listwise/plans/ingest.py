@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from listwise.functions.columns import parse_date
 from listwise.operators.ingest import select_new_rows
 from listwise.operators.relational import small_side_join
 from listwise.schema import ENTRY_COLUMNS
+from listwise.session import cut_lineage
 from listwise.sources import responses as resp
 from listwise.sources.snapshot import typed_snapshot
 from listwise.sources.store import EntryStore
@@ -135,6 +137,21 @@ def ingest_list_responses(spark: SparkSession, tables_dir: str, store_path: str)
     return spark.createDataFrame([(added,)], "rows_added bigint")
 
 
+def quarantine_landed_values(spark: SparkSession, tables_dir: str, quarantine_path: str) -> DataFrame:
+    """Set aside what ingesting the landed responses drops or blanks; returns the whole quarantine table.
+
+    Faults that the table already holds are not stored again.
+    """
+    found = cut_lineage(resp.landed_faults(Tables(spark, tables_dir).list_responses))
+    try:
+        stored = spark.read.schema(found.schema).parquet(quarantine_path)
+    except AnalysisException:  # no table yet
+        stored = found.limit(0)
+    same = [found[c].eqNullSafe(stored[c]) for c in ("response_id", "position", "field")]
+    found.join(stored, same, "left_anti").write.mode("append").parquet(quarantine_path)
+    return spark.read.schema(found.schema).parquet(quarantine_path)
+
+
 def _backfill(spark, tables_dir, store_path, lists, start, end, step) -> DataFrame:
     t = Tables(spark, tables_dir)
     cal = request_calendar(spark, list(lists or DEFAULT_LISTS), start, end, step)
@@ -237,6 +254,22 @@ INGEST_LIST_RESPONSES_SQL = _NEW_CTE + """
 SELECT count(*) AS rows_added FROM firsts WHERE response_id = first_id
 """
 
+_BOOK_TEXTS = {"rank": _int, "rank_last_week": _int, "weeks_on_list": _int, "price": _price}
+
+QUARANTINE_LANDED_VALUES_SQL = f"""
+WITH v AS (SELECT * FROM list_responses WHERE status = 'OK' AND results IS NOT NULL),
+b AS (SELECT response_id, unnest(results.books) AS b,
+             CAST(unnest(generate_series(0, len(results.books) - 1)) AS INTEGER) AS position FROM v)
+SELECT response_id, CAST(NULL AS INTEGER) AS position, 'status' AS field, status AS value
+FROM list_responses WHERE status IS DISTINCT FROM 'OK'
+UNION ALL SELECT response_id, NULL, 'results', NULL FROM list_responses WHERE status = 'OK' AND results IS NULL
+UNION ALL SELECT response_id, NULL, 'books', NULL FROM v WHERE coalesce(len(results.books), 0) = 0
+""" + "".join(
+    f"UNION ALL SELECT response_id, NULL, '{c}', results.{c} FROM v WHERE results.{c} IS NOT NULL AND {_date_sql(f'results.{c}')} IS NULL\n"
+    for c in ("bestsellers_date", "published_date")) + "".join(
+    f"UNION ALL SELECT response_id, position, '{c}', b.{c} FROM b WHERE b.{c} IS NOT NULL AND {parsed(f'b.{c}')} IS NULL\n"
+    for c, parsed in _BOOK_TEXTS.items())
+
 CURRENT_LIST_RESPONSES_SQL = f"""
 WITH v AS (SELECT *, {_date_sql('requested_date')} AS request_date FROM list_responses
            WHERE status = 'OK' AND results IS NOT NULL),

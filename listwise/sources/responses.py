@@ -68,6 +68,40 @@ def flatten_list_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def _unparsed(parsers: dict, of: str):
+    """One row (field, value) for each non-null text of the struct ``of`` that its parser turns into null."""
+    found = []
+    for name, parse in parsers.items():
+        text = F.col(f"{of}.{name}")
+        found.append(F.when(text.isNotNull() & parse(text).isNull(),
+                            F.struct(F.lit(name).alias("field"), text.alias("value"))))
+    return F.explode(F.array_compact(F.array(*found))).alias("fault")
+
+
+def landed_faults(responses: DataFrame) -> DataFrame:
+    """What ``flatten_list_responses`` drops or blanks: (response_id, position, field, value).
+
+    A response that is not 'OK' has the fault ``status``, one without results the fault ``results``,
+    and neither has others. A response without books has the fault ``books``. A date or number that
+    can't be read has the name of its field and its text as it landed; ``position`` tells which book
+    it belongs to.
+    """
+    nowhere, nothing = F.lit(None).cast("int").alias("position"), F.lit(None).cast("string")
+    failed = ~F.col("status").eqNullSafe("OK")
+    whole = responses.select(
+        "response_id", nowhere,
+        F.when(failed, "status").when(F.col("results").isNull(), "results")
+        .when(book_count() == 0, "books").alias("field"),
+        F.when(failed, F.col("status")).otherwise(nothing).alias("value")).where(F.col("field").isNotNull())
+    valid = valid_responses(responses)
+    dates = valid.select("response_id", nowhere, _unparsed(
+        {"bestsellers_date": parse_date, "published_date": parse_date}, "results"))
+    books = valid.select("response_id", F.posexplode("results.books").alias("position", "book")).select(
+        "response_id", "position", _unparsed(
+            {"rank": parse_int, "rank_last_week": parse_int, "weeks_on_list": parse_int, "price": parse_price}, "book"))
+    return whole.unionByName(dates.unionByName(books).select("response_id", "position", "fault.field", "fault.value"))
+
+
 def current_list_responses(responses: DataFrame) -> DataFrame:
     """Per requested list, its newest valid response (ties to the lowest response_id)."""
     # only list-level fields and the book count travel through the aggregation, not the books
