@@ -12,7 +12,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from listwise.plans import competition, genres, graph, history, ingest, publishers, seasonality
+from listwise.operators.rank_model import _with_frequency
+from listwise.operators.sentiment import with_sentiment
+from listwise.plans import competition, genres, graph, history, ingest, people, publishers, seasonality
 from tests.oracle import assert_same
 
 OTHER_TABLES = ["format_entries", "list_responses", "overview_responses", "entry_snapshots", "list_genres",
@@ -48,7 +50,7 @@ def _reads_only(job) -> bool:
 
 def _cases():
     out = []
-    for mod in (history, publishers, seasonality, competition, genres, graph, ingest):
+    for mod in (history, publishers, seasonality, competition, genres, graph, ingest, people):
         for attr in sorted(dir(mod)):
             name = attr[:-4].lower()
             if attr.endswith("_SQL") and not attr.startswith("_") and hasattr(mod, name) \
@@ -70,3 +72,40 @@ def test_hot_publisher_is_one_whole_group(spark, skewed_dir):
     e = spark.read.parquet(os.path.join(skewed_dir, "entries.parquet"))
     hot = e.where("publisher = 'Hot House' AND rank <= 5").count()
     assert stab["Hot House"].appearances == hot
+
+
+SPLITTING = {  # no broadcast, and partitions of a few kilobytes count as skewed
+    "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+}
+
+
+@pytest.fixture
+def splitting(spark):
+    before = {k: spark.conf.get(k, None) for k in SPLITTING}
+    for k, v in SPLITTING.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_of_a_hot_publisher_are_split(spark, splitting):
+    i = F.col("id")
+    rows = spark.range(0, 60_000, 1, 8).select(
+        i.alias("ingest_seq"), F.when(i % 3 == 0, "Hot House").otherwise(F.concat(F.lit("House "), i % 5000)).alias("publisher"))
+    assert "skew=true" in _final_plan(_with_frequency(rows, rows, "publisher", "strength"))
+
+
+def test_rows_of_a_hot_description_are_split_and_empty_ones_spread(spark, splitting):
+    i = F.col("id")
+    text = F.when(i % 3 == 0, "a good book").when(i % 3 == 2, F.concat(F.lit("good "), F.translate((i % 5000).cast("string"), "0123456789", "abcdefghij")))
+    rows = spark.range(0, 60_000, 1, 8).select(i.alias("ingest_seq"), text.alias("description"))
+    lexicon = spark.createDataFrame([("good", 0.7, 0.6, 1.0)], "word string, polarity double, subjectivity double, intensity double")
+    assert "skew=true" in _final_plan(with_sentiment(rows, lexicon))
+    assert "skew=true" not in _final_plan(with_sentiment(rows.withColumn("description", F.lit(None).cast("string")), lexicon))
