@@ -2,6 +2,8 @@
 
 For every site the pages that hold a line are counted and divided by the site's
 pages; a line over the allowed share is dropped from all of the site's pages.
+Pages with the same text count once, so that a document does not lose its lines
+for having been copied.
 Lines are counted by a 64-bit hash without white space at their ends, so no text
 is shuffled to count it.
 """
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from listwise.session import cut_lineage
 
-MOST_SHARE = 0.1
+MOST_SHARE = 0.01
 LEAST_PAGES = 5  # a line on fewer pages is no boilerplate, however small the site
 
 
@@ -31,15 +33,16 @@ def boilerplate(pages: DataFrame, site: str = "source", text: str = "text", most
                 least_pages: int = LEAST_PAGES) -> DataFrame:
     """(site, keys): hashes of the lines that stand on more than ``most_share`` of a site's pages.
 
-    A line counts once for a page, and blank lines never. A site's lines over a share are at most the
-    mean number of lines on its pages divided by that share, so ``keys`` stays short. Pages without a
-    site form one site of their own.
+    A line counts once for a page, a page once for a text, and blank lines never. A site's lines over a
+    share are at most the mean number of lines on its pages divided by that share, however large the site.
+    Pages without a site form one site of their own.
     """
-    lines = pages.select(
-        F.col(site).alias("site"),
-        F.explode(F.array_append(  # null stands for the page itself
+    texts = pages.select(
+        F.col(site).alias("site"), F.xxhash64(text).alias("page"),
+        F.array_append(  # null stands for the page itself
             F.array_distinct(F.transform(F.filter(_lines(F.coalesce(text, F.lit(""))), lambda x: F.trim(x) != ""), _key)),
-            F.lit(None).cast("long"))).alias("key"))
+            F.lit(None).cast("long")).alias("keys")).distinct()
+    lines = texts.select("site", F.explode("keys").alias("key"))
     counts = cut_lineage(lines.groupBy("site", "key").agg(F.count(F.lit(1)).alias("pages")))
     totals = counts.where(F.col("key").isNull()).select(F.col("site").alias("of"), F.col("pages").alias("total"))
     return (

@@ -106,6 +106,14 @@ def test_boilerplate_lines(docs, rows, empty):
     assert boilerplate.without_boilerplate(empty).count() == 0
 
 
+def test_boilerplate_of_large_sources(spark):
+    """Made-up pages of one source: a line on 3 % of them goes; rarer lines and those of a copied page stay."""
+    texts = [f"own {i}\nshared by few {i // 8}" + "\nAll rights reserved" * (i % 33 == 0) for i in range(2000)] + ["copied\npage"] * 100
+    pages = spark.createDataFrame([(i, t, None, "large", None) for i, t in enumerate(texts)], COLUMNS)
+    got = {r.doc_id: r.text for r in boilerplate.without_boilerplate(pages).collect()}
+    assert got == {i: t.removesuffix("\nAll rights reserved") for i, t in enumerate(texts)}
+
+
 def test_mix(docs, rows, empty):
     sizes = Counter()
     for _, text, _, source, _ in rows:
