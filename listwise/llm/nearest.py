@@ -7,8 +7,8 @@ the segments of all dimensions by falling impact and adds the impact to the
 score bound of the segment's vectors. It stops only when the bounds prove that
 few vectors can still reach the best k, and scores those exactly.
 
-Queries come in blocks and meet every part once, so neither side is ever whole
-in one task.
+Queries come in blocks, and a bounded number of blocks meets a part in one task,
+so neither side is ever whole in one task.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from listwise.session import cut_lineage
 SCALE = 1024
 PART_ROWS = 20_000
 QUERY_ROWS = 256
+TASK_BLOCKS = 64  # about as many queries as a part has vectors, which copies the fewest rows
 SEGMENTS = 8
 FEW = 256  # so many candidates are scored exactly rather than narrowed down further
 
@@ -91,18 +92,28 @@ def _matrix(rows: pd.Series) -> np.ndarray:
     return np.array([np.pad(v, (0, width - len(v))) for v in rows], np.int64).reshape(len(rows), width)
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """(query_id, rank, vec_id, score) of the k vectors with the largest inner product with each query.
+def meetings(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vectors, and blocks of queries (``asked``), each copied to every (part, team) where they meet.
 
-    Both sides have (vec_id, v) with whole numbers. Ties go to the smaller vec_id, a query never finds
-    the vectors of its own id, and a query with fewer candidates returns all of them.
+    A part's vectors meet ``TASK_BLOCKS`` blocks in each team, and every query in exactly one.
     """
     parts = max(1, -(-vectors.count() // PART_ROWS))
     asked = max(1, -(-queries.count() // QUERY_ROWS))
+    teams = -(-asked // TASK_BLOCKS)
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    indexed = vectors.withColumn("part", deal(parts))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     blocks = queries.withColumn("block", deal(asked)).groupBy("block").agg(F.collect_list(F.struct("vec_id", "v")).alias("asked"))
-    meeting = blocks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return (vectors.withColumn("part", deal(parts)).withColumn("team", every(teams)),
+            blocks.withColumn("team", F.pmod("block", F.lit(teams))).withColumn("part", every(parts)))
+
+
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
+    """(query_id, rank, vec_id, score) of the k vectors with the largest inner product with each query.
+
+    Both sides have (vec_id, v) with whole numbers. Ties go to the smaller vec_id, a query never finds
+    the vectors of its own id, and a query with fewer candidates returns all of them.
+    """
+    indexed, meeting = meetings(vectors, queries)
 
     def search(key: tuple, rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -119,7 +130,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                     found.append(pd.DataFrame({"query_id": one["vec_id"], "vec_id": ids, "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
-    best = indexed.groupBy("part").cogroup(meeting.groupBy("part")).applyInPandas(search, "query_id long, vec_id long, score long")
+    best = indexed.groupBy("part", "team").cogroup(meeting.groupBy("part", "team")).applyInPandas(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

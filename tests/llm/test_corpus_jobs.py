@@ -194,6 +194,20 @@ def test_nearest_vectors(spark):
         assert got == want
 
 
+def test_queries_are_dealt_to_tasks(spark, monkeypatch):
+    for name, value in (("PART_ROWS", 200), ("QUERY_ROWS", 10), ("TASK_BLOCKS", 3)):
+        monkeypatch.setattr(nearest, name, value)
+    made = np.random.default_rng(5).integers(-50, 50, (600, 4))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, v array<long>")
+    queries = vectors.where("vec_id % 3 = 0")
+    _, meeting = nearest.meetings(vectors, queries)
+    tasks = meeting.groupBy("part", "team").agg({"block": "count"}).collect()
+    assert len(tasks) == 3 * 7 and max(r[2] for r in tasks) <= 3
+    got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in nearest.top_k(vectors, queries, 4).collect()}
+    assert got == {(q, k): (i, -s) for q in range(0, 600, 3)
+                   for k, (s, i) in enumerate(sorted((-int(made[q] @ made[i]), i) for i in range(600) if i != q)[:4], 1)}
+
+
 def test_classifiers_learn(spark, empty):
     rng = random.Random(4)
     made, marks = [], []
