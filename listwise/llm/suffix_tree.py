@@ -2,13 +2,18 @@
 
 The model predicts a text byte by byte: its words in lower case, one space
 between them, and an end mark. How far back it looks depends on what it sees. A
-context of up to ``DEPTH`` bytes is retained if it is frequent enough and its
-next-byte distribution diverges from that of the context one byte shorter.
-Distributions are smoothed with those of the retained suffix, down to all bytes.
-A text is scored by the longest retained suffix at every byte.
-
-A context must make up ``LEAST_SHARE`` of all positions, so a tree has at most
-``DEPTH / LEAST_SHARE`` contexts, however large the corpus that it was counted in.
+context of up to ``DEPTH`` bytes is retained if it was seen ``LEAST_COUNT`` times
+and its next-byte distribution diverges from that of the context one byte shorter.
+Distributions are smoothed with those of the longest retained suffix, down to all
+bytes. A text is scored by the longest retained suffix at every byte.
+
+The tree grows with the corpus. Contexts that end in the same three bytes are
+counted and compared in one task, and where the tree has more than
+``PART_ENTRIES`` entries, texts are scored against one part of it after another.
+
+A byte and its context are one 64-bit key: the context from its last byte, in the
+highest place, to its first, and the byte in the lowest place. No byte is 0, so
+that zeros mark the places that a shorter context leaves free.
 """
 
 from __future__ import annotations
@@ -27,15 +32,18 @@ from listwise.llm.learning import held_out
 from listwise.llm.tokens import LOWER, Hasher, slices, sums_by_text, token_spans
 from listwise.session import cut_lineage
 
-DEPTH = 5
-LEAST_SHARE = 5e-6
+DEPTH = 7  # with the byte that follows, as much as a 64-bit key holds
 LEAST_COUNT = 5
 DIVERGENCE = 20.0  # least gain of a context over its parent, in nats over the whole corpus
 SMOOTHING = 5.0
 FOLDS = 10
 COMMON_WORDS = 1 << 20  # words with a larger share than 1 in so many are looked up in memory
 END = 10
-_LANES = 4096
+HEAD = 2  # contexts of up to so many bytes are few in any corpus and known to every task
+TASK_KEYS = 1_000_000
+BATCH_ROWS = 100_000
+PART_ENTRIES = 8_000_000
+_BYTE = np.uint64(255)
 
 
 def _sequence(texts: list[bytes]) -> np.ndarray:
@@ -50,14 +58,14 @@ def _texts(data: np.ndarray, borders: np.ndarray) -> list[bytes]:
 
 
 def _grams(sequence: np.ndarray) -> np.ndarray:
-    """Each byte in the lowest place with up to DEPTH bytes before it; nothing from before an end mark."""
+    """The key of each byte with up to DEPTH bytes before it; nothing from before an end mark."""
     found = sequence[1:].astype(np.uint64)
     inside = np.ones(len(found), bool)
     for back in range(1, DEPTH + 1):
         before = np.zeros(len(found), np.uint8)
         before[back - 1:] = sequence[:len(sequence) - back]
         before[~inside] = 0
-        found |= before.astype(np.uint64) << np.uint64(8 * back)
+        found |= before.astype(np.uint64) << np.uint64(8 * (8 - back))
         inside &= (before != END) & (before != 0)
     return found
 
@@ -65,8 +73,11 @@ def _grams(sequence: np.ndarray) -> np.ndarray:
 def corpus_counts(texts: DataFrame) -> DataFrame:
     """(kind, key, n): how often each word (kind 1, by hash) and each byte with its context (kind 0) stands in ``texts``."""
     def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        found, place = np.unique(np.concatenate(keys), return_inverse=True)
-        return found, np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
+        found = np.concatenate(keys)
+        order = np.argsort(found)
+        found = found[order]
+        starts = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+        return found[starts], np.add.reduceat(np.concatenate(counts)[order], starts) if len(starts) else found.view(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: tuple[list, list] = ([], []), ([], [])
@@ -80,115 +91,158 @@ def corpus_counts(texts: DataFrame) -> DataFrame:
                     if sum(map(len, keys)) > 4_000_000:
                         keys[:], counts[:] = ([x] for x in merged(keys, counts))
                         if len(keys[0]) > 2_000_000:  # pass on what does not fit in memory
-                            yield _count_rows(held.index((keys, counts)), keys.pop(), counts.pop())
+                            yield from _count_rows(held.index((keys, counts)), keys.pop(), counts.pop())
         for kind, (keys, counts) in enumerate(held):
             if keys:
-                yield _count_rows(kind, *merged(keys, counts))
+                yield from _count_rows(kind, *merged(keys, counts))
+
+    # few keys repeat within a task, so they are added up only where they meet
+    found = texts.select("text").mapInArrow(count, "kind int, key long, n long")
+    return found.repartition("kind", "key").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+
 
-    return texts.select("text").mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+def _count_rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(keys), BATCH_ROWS):
+        own = keys[at:at + BATCH_ROWS]
+        yield pa.RecordBatch.from_pydict({"kind": pa.array(np.full(len(own), kind, np.int32)), "key": pa.array(own.view(np.int64)),
+                                          "n": pa.array(counts[at:at + BATCH_ROWS].astype(np.int64))})
 
 
-def _count_rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"kind": pa.array(np.full(len(keys), kind, np.int32)),
-                                       "key": pa.array(keys.view(np.int64)), "n": pa.array(counts.astype(np.int64))})
+def _shortened(keys: np.ndarray, depth: int) -> np.ndarray:
+    """The keys with only the last ``depth`` bytes of their contexts."""
+    return keys & np.uint64((1 << 64) - (1 << 64 - 8 * depth) | 255)
 
 
-def frequent_contexts(counts: DataFrame, positions: int) -> pd.DataFrame:
-    """(depth, context, total, bytes, times) of every context that is frequent enough, the empty one first."""
-    byte = F.col("key").bitwiseAND(255).cast("int")
-    levels = F.array(*[F.struct(F.lit(d).alias("depth"), F.shiftright("key", 8).bitwiseAND((1 << 8 * d) - 1).alias("context"))
-                       for d in range(DEPTH + 1)])
-    rows = counts.where("kind = 0").select(byte.alias("byte"), "n", F.inline(levels))
-    rows = rows.where((F.col("depth") == 0) | F.expr("shiftright(context, 8 * (depth - 1)) > 0"))  # none before a text's start
-    least = max(LEAST_COUNT, LEAST_SHARE * positions)
-    return (
-        rows.groupBy("depth", "context", "byte").agg(F.sum("n").alias("n"))
-        .groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list("byte").alias("bytes"), F.collect_list("n").alias("times"))
-        .where((F.col("total") >= least) | (F.col("depth") == 0)).toPandas().sort_values(["depth", "context"], ignore_index=True)
-    )
+def _reaches(keys: np.ndarray, depth: int) -> np.ndarray:
+    return keys >> np.uint64(64 - 8 * depth) & _BYTE != 0
 
 
 @dataclass
-class SuffixTree:
-    """The tree as an automaton over byte classes: each state is the longest retained suffix."""
+class Wider:
+    """What is known of each key's byte after a shorter context: its count, the context's count and the byte's chance."""
+
+    n: np.ndarray
+    total: np.ndarray
+    chance: np.ndarray
+
+    def at(self, rows: np.ndarray) -> Wider:
+        return Wider(self.n[rows], self.total[rows], self.chance[rows])
 
-    code: np.ndarray  # class of each byte
-    following: np.ndarray  # state after a state and a byte class
-    log10: np.ndarray  # log10 probability of a byte of a class in a state
+
+def retain(keys: np.ndarray, n: np.ndarray, wider: Wider, depths: range) -> tuple[pd.DataFrame, Wider]:
+    """(key, value, gap) of the bytes seen after each retained context, and what is known at the last depth.
+
+    ``value`` is the byte's log10 probability, and ``gap`` what the context adds to that of a byte never
+    seen after it. Keys must be whole: all of those that share a context of the first depth.
+    """
+    found = []
+    for depth in depths:
+        pairs, first, place = np.unique(_shortened(keys, depth), return_index=True, return_inverse=True)
+        if not len(pairs):
+            break
+        own, above = np.bincount(place, n), wider.at(first)
+        starts = np.flatnonzero(np.concatenate(([True], pairs[1:] & ~_BYTE != pairs[:-1] & ~_BYTE)))
+        lengths = np.diff(starts, append=len(pairs))
+        total = np.repeat(np.add.reduceat(own, starts), lengths)
+        gain = np.repeat(np.add.reduceat(own * np.log(own / total * above.total / above.n), starts), lengths)
+        kept = (total >= LEAST_COUNT) & (gain >= DIVERGENCE) & _reaches(pairs, depth)
+        chance = np.where(kept, (own + SMOOTHING * above.chance) / (total + SMOOTHING), above.chance)
+        found.append(pd.DataFrame({"key": pairs[kept].view(np.int64), "value": np.log10(chance[kept]).astype(np.float32),
+                                   "gap": np.log10(SMOOTHING / (total[kept] + SMOOTHING)).astype(np.float32)}))
+        wider = Wider(own, total, chance).at(place)
+    none = pd.DataFrame({"key": np.zeros(0, np.int64), "value": np.zeros(0, np.float32), "gap": np.zeros(0, np.float32)})
+    return pd.concat([none, *found], ignore_index=True), wider
+
+
+@dataclass
+class SuffixTree:
+    """One of ``parts`` parts of the tree, with all short contexts; it scores the bytes whose contexts belong to it."""
+
+    root: np.ndarray  # log10 probability of each byte without a context
+    keys: np.ndarray
+    values: np.ndarray
+    gaps: np.ndarray
+    part: int = 0
+    parts: int = 1
+
+    @classmethod
+    def of(cls, root: np.ndarray, entries: pd.DataFrame, part: int = 0, parts: int = 1) -> SuffixTree:
+        keys = entries["key"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        end = np.uint64((1 << 64) - 1)  # no text has this byte
+        return cls(root, np.append(keys[order], end), *(np.append(entries[c].to_numpy(np.float32)[order], np.float32(0))
+                                                        for c in ("value", "gap")), part, parts)
+
+    def key_scores(self, keys: np.ndarray) -> np.ndarray:
+        """log10 probability of each key's byte after its context."""
+        found, left = np.zeros(len(keys)), np.ones(len(keys), bool)
+        for depth in range(DEPTH, 0, -1):
+            rows = np.flatnonzero(left & _reaches(keys, depth))
+            wanted = _shortened(keys[rows], depth)
+            at = np.searchsorted(self.keys, wanted)
+            seen = self.keys[at] == wanted
+            found[rows[seen]] += self.values[at[seen]]
+            left[rows[seen]] = False
+            rows, at, context = rows[~seen], at[~seen], wanted[~seen] | _BYTE
+            # other bytes after the same context stand beside the missing one
+            at = np.where(self.keys[at] | _BYTE == context, at, at - 1)
+            same = self.keys[at] | _BYTE == context
+            found[rows[same]] += self.gaps[at[same]]
+        found[left] += self.root[(keys[left] & _BYTE).astype(np.int64)]
+        return found
 
     def text_scores(self, texts: list[bytes]) -> np.ndarray:
-        """log10 probability of each whole text with its end mark."""
+        """log10 probability of each whole text with its end mark, or this part's share of it."""
         sequence = _sequence(texts)
-        symbols = self.code[sequence[1:]].astype(np.int64)
-        steps = -(-len(symbols) // _LANES) if len(symbols) > 64 * _LANES else min(len(symbols), 256)
-        lanes = -(-len(symbols) // steps)
-        padded = np.concatenate((np.full(DEPTH, self.code[END]), symbols, np.zeros(lanes * steps - len(symbols), np.int64)))
-        at = np.arange(lanes) * steps
-        state, found = np.zeros(lanes, np.int64), np.empty((steps, lanes), np.float32)
-        classes, following, log10 = self.log10.shape[1], self.following.ravel(), self.log10.ravel()
-        for step in range(-DEPTH, steps):  # each lane first reads what stands before it
-            place = state * classes + padded[at + step + DEPTH]
-            if step >= 0:
-                found[step] = log10[place]
-            state = following[place].astype(np.int64)
+        keys, place = np.unique(_grams(sequence), return_inverse=True)
+        own = (keys >> np.uint64(40)) % np.uint64(self.parts) == self.part
+        scores = np.zeros(len(keys))
+        scores[own] = self.key_scores(keys[own])
         ends = np.flatnonzero(sequence[1:] == END) + 1
-        return sums_by_text(found.T.ravel()[:len(symbols)], np.concatenate(([0], ends)))
-
-
-def grow(contexts: pd.DataFrame) -> SuffixTree:
-    """Retain the contexts that diverge from their parents and make the automaton."""
-    total = np.zeros(256)
-    if len(contexts):
-        total[contexts["bytes"][0]] = contexts["times"][0]
-    seen = np.flatnonzero(total)
-    code = np.full(256, len(seen))  # all bytes never seen share the last class
-    code[seen] = np.arange(len(seen))
-    root = (np.append(total[seen], 0) + 0.5) / (total.sum() + 128)
-    known = {(int(d), int(c)): i for i, (d, c) in enumerate(zip(contexts["depth"], contexts["context"]))}
-    counts = np.zeros((len(contexts), len(seen) + 1), np.float32)
-    for i, (values, times) in enumerate(zip(contexts["bytes"], contexts["times"])):
-        counts[i, code[values]] = times
-
-    retained: set[tuple[int, int]] = set()
-    for (depth, context), i in reversed(known.items()):
-        if depth == 0:
-            continue
-        parent = (depth - 1, context & ((1 << 8 * (depth - 1)) - 1))
-        own, wider = counts[i], counts[known[parent]]
-        there = own > 0
-        gain = (own[there] * np.log(own[there] / own.sum() * wider.sum() / wider[there])).sum()
-        if gain >= DIVERGENCE or (depth, context) in retained:
-            retained.add((depth, context))
-            if depth > 1:
-                retained.add(parent)  # a suffix of a retained context is one too
-    states = {(0, 0)} | retained
-    for depth, context in retained:  # the automaton also passes through all beginnings of contexts
-        while depth > 1:
-            depth, context = depth - 1, context >> 8
-            states.add((depth, context))
-
-    order = sorted(states)
-    number = {s: i for i, s in enumerate(order)}
-    following = np.zeros((len(order), len(seen) + 1), np.int32)
-    chance = np.empty((len(order), len(seen) + 1), np.float64)
-    chance[0] = root
-    shorter = np.zeros(len(order), np.int64)
-    for depth in range(1, DEPTH + 1):
-        level = [s for s in order if s[0] == depth]
-        for s in level:
-            before, last = number[depth - 1, s[1] >> 8], code[s[1] & 255]
-            if depth > 1:
-                shorter[number[s]] = following[shorter[before], last]
-        for s in level:
-            following[number[depth - 1, s[1] >> 8], code[s[1] & 255]] = number[s]
-        for s in level:
-            i = number[s]
-            following[i] = following[shorter[i]]
-            chance[i] = chance[shorter[i]]
-            if s in retained:
-                own = counts[known[s]]
-                chance[i] = (own + SMOOTHING * chance[i]) / (own.sum() + SMOOTHING)
-    return SuffixTree(code, following, np.log10(chance).astype(np.float32))
+        return sums_by_text(scores[place], np.concatenate(([0], ends)))
+
+
+def grow(counts: DataFrame, different: int) -> tuple[np.ndarray, pd.DataFrame, DataFrame]:
+    """Scores of bytes without a context, and the entries of short and of longer retained contexts.
+
+    ``counts`` has ``different`` keys. Only what the last HEAD bytes tell is gathered, at most 2**24 rows.
+    """
+    spark = counts.sparkSession
+    keys = counts.where("kind = 0").select("key", "n")
+    mask = int(_shortened(np.array([-1]).view(np.uint64), HEAD).view(np.int64)[0])
+    head = keys.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    short, times = head["key"].to_numpy().view(np.uint64), head["n"].to_numpy().astype(np.float64)
+    byte = (short & _BYTE).astype(np.int64)
+    total = np.bincount(byte, times, 256)
+    root = (total + 0.5) / (total.sum() + 128)
+    entries, wider = retain(short, times, Wider(total[byte], np.full(len(byte), total.sum()), root[byte]), range(1, HEAD + 1))
+    order = np.argsort(short)
+    shared = spark.sparkContext.broadcast((short[order], wider.at(order)))
+
+    def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("n", pa.int64())]))
+        own, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        short, wider = shared.value
+        found, _ = retain(own, n, wider.at(np.searchsorted(short, _shortened(own, HEAD))), range(HEAD + 1, DEPTH + 1))
+        yield from pa.Table.from_pandas(found, preserve_index=False).to_batches(BATCH_ROWS)
+
+    dealt = keys.repartition(max(1, -(-different // TASK_KEYS)), F.shiftrightunsigned("key", 64 - 8 * (HEAD + 1)))
+    return np.log10(root), entries, dealt.mapInArrow(longer, "key long, value float, gap float")
+
+
+def _part_scores(numbered: DataFrame, tree: SuffixTree) -> DataFrame:
+    """(row, score) by one part of the tree, which is let go once they are written."""
+    shared = numbered.sparkSession.sparkContext.broadcast(tree)
+
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in batches:
+            yield pa.array(np.concatenate([np.zeros(0), *(shared.value.text_scores(_texts(data, borders))
+                                                          for _, data, borders in slices(column))]))
+
+    found = cut_lineage(numbered.select("row", score("text").alias("score")))
+    shared.destroy()
+    return found
 
 
 def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -200,13 +254,21 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = cut_lineage(corpus_counts(training))
     texts = training.count()
-    words, different, positions = counts.agg(
-        F.sum(F.when(F.col("kind") == 1, F.col("n"))), F.count_if(F.col("kind") == 1), F.sum(F.when(F.col("kind") == 0, F.col("n")))).first()
+    words, different, keys = counts.agg(
+        F.sum(F.when(F.col("kind") == 1, F.col("n"))), F.count_if(F.col("kind") == 1), F.count_if(F.col("kind") == 0)).first()
     tokens, different = (words or 0) + texts, different + (texts > 0)
     below = np.log10(tokens + 0.1 * (different + 1))
-    tree = grow(frequent_contexts(counts, positions or 0))
+    root, short, longer = grow(counts, keys)
+    longer = cut_lineage(longer)
+    parts = -(-longer.count() // PART_ENTRIES) or 1
+    spark = docs.sparkSession
+
+    def tree(part: int) -> SuffixTree:
+        own = longer.where(F.shiftrightunsigned("key", 40) % parts == part).toArrow().to_pandas()
+        return SuffixTree.of(root, pd.concat([short, own]), part, parts)
+
     common = counts.where((F.col("kind") == 1) & (F.col("n") >= max(2, tokens / COMMON_WORDS))).select("key", "n").toPandas().sort_values("key")
-    shared = docs.sparkSession.sparkContext.broadcast((tree, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.float64)))
+    shared = spark.sparkContext.broadcast((tree(0), common["key"].to_numpy(np.int64), common["n"].to_numpy(np.float64)))
 
     @F.arrow_udf("struct<n_tokens: long, common_known: long, common_score: double, score: double, rare: array<long>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -229,8 +291,15 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
             if parts:
                 yield pa.concat_arrays(parts)
 
-    marked = cut_lineage(docs.select("doc_id", score.asNondeterministic()("text").alias("s")).select("doc_id", "s.*")
-                         .withColumn("row", F.monotonically_increasing_id()))
+    numbered = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    if parts > 1:
+        numbered = cut_lineage(numbered)  # rows keep their numbers from part to part
+    marked = cut_lineage(numbered.select("doc_id", "row", score.asNondeterministic()("text").alias("s")).select("doc_id", "row", "s.*"))
+    scores = marked.select("row", "score")
+    for part in range(1, parts):
+        scores = scores.union(_part_scores(numbered, tree(part)))
+    if parts > 1:
+        marked = marked.drop("score").join(scores.groupBy("row").agg(F.sum("score").alias("score")), "row")
     times = counts.where("kind = 1").select("key", "n")
     rare = marked.select("row", F.explode("rare").alias("key")).join(times, "key", "left").groupBy("row").agg(
         F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1) - float(below)).alias("rare_score"))

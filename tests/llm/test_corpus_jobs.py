@@ -245,13 +245,28 @@ def test_language_model(docs, rows, empty):
     assert suffix_tree.scored(docs, empty).count() == len(rows) and suffix_tree.scored(empty, docs).count() == 0
 
 
-def test_suffix_tree_is_a_distribution():
-    contexts = pd.DataFrame({"depth": [0, 1, 2], "context": [0, 97, (97 << 8) + 98], "total": [100, 50, 40],
-                             "bytes": [[97, 98, 10], [98], [10]], "times": [[40, 40, 20], [50], [40]]})
-    contexts.loc[3] = [1, 98, 40, [10], [40]]
-    tree = suffix_tree.grow(contexts.sort_values(["depth", "context"], ignore_index=True))
-    chance = 10.0 ** tree.log10.astype(np.float64)
-    assert np.allclose(chance[:, tree.code].sum(axis=1), 1, atol=1e-5)
+def test_suffix_tree_is_a_distribution(spark):
+    texts = spark.createDataFrame([("abab cab",), ("ab abc",), ("b",)] * 40, "text string")
+    counts = suffix_tree.corpus_counts(texts)
+    root, short, longer = suffix_tree.grow(counts, counts.count())
+    entries = pd.concat([short, longer.toPandas()])
+    tree = suffix_tree.SuffixTree.of(root, entries)
+    contexts = np.unique(np.append(entries["key"].to_numpy().view(np.uint64) >> np.uint64(8), np.uint64(0))) << np.uint64(8)
+    assert len(contexts) > 3 and (contexts << np.uint64(16)).any()
+    for context in contexts:
+        assert np.sum(10.0 ** tree.key_scores(context + np.arange(256, dtype=np.uint64))) == pytest.approx(1, abs=1e-5)
+
+
+def test_rare_contexts_count_in_large_corpora(spark, monkeypatch):
+    """Made-up texts: a word seen 30 times among eight million bytes is still learnt, and parts of the tree add up."""
+    rng = random.Random(6)
+    plain = spark.createDataFrame([(words(rng, 400),) for _ in range(50)], "text string")
+    large = plain.crossJoin(spark.range(80)).select("text").union(spark.createDataFrame([("qxzvkjy",)] * 30, "text string"))
+    asked = spark.createDataFrame([(1, "qxzvkjy"), (2, "the river qxzvkjy"), (3, "never seen"), (4, None)], "doc_id long, text string")
+    whole = {r.doc_id: r.score for r in suffix_tree.scored(asked, large).collect()}
+    assert whole[1] > -8  # the first byte is rare, and the others follow from it
+    monkeypatch.setattr(suffix_tree, "PART_ENTRIES", 50)
+    assert {r.doc_id: r.score for r in suffix_tree.scored(asked, large).collect()} == pytest.approx(whole)
 
 
 def test_pipeline(spark, data_root):
