@@ -93,10 +93,8 @@ def longest_running_entries(entries: DataFrame) -> DataFrame:
 
 
 def preview_entries(entries: DataFrame, n: int = 5) -> DataFrame:
-    return (
-        entries.orderBy("ingest_seq").limit(n)
-        .select("ingest_seq", "list_name", "bestsellers_date", "rank", "title", "author", "publisher")
-    )
+    """The first ``n`` entries in the order they were stored, with all their columns."""
+    return entries.orderBy("ingest_seq").limit(n)
 
 
 def dataset_profile(entries: DataFrame, top_k: int = 5) -> DataFrame:

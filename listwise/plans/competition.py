@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listwise.operators import authorship as auth
 from listwise.operators import competition as ops
+from listwise.operators import survival
 from listwise.sources.tables import Tables
 
 COLS = ["ingest_seq", "list_name", "bestsellers_date", "rank", "rank_last_week",
@@ -159,3 +160,41 @@ SELECT competition_level, CAST(week_no - first_no + 1 AS INTEGER) AS run_week, c
        avg(best_rank) AS avg_rank
 FROM lab JOIN i USING (primary_isbn13, list_name, island) GROUP BY ALL
 """
+
+
+def chart_survival(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
+    """Do crowded debut weeks shorten a book's life on the list?"""
+    return survival.chart_survival(Tables(spark, tables_dir).entries.select(*COLS, "primary_isbn13"), threshold)
+
+
+# The chance of still being listed after n weeks, by following every run week by week.
+CHART_SURVIVAL_SQL = """
+WITH w AS (
+  SELECT list_name, bestsellers_date AS d,
+         CASE WHEN count(*) FILTER (coalesce(rank_last_week, 0) = 0) >= 5 THEN 'Crowded' ELSE 'Quiet' END AS competition_level
+  FROM entries WHERE list_name IS NOT NULL AND bestsellers_date IS NOT NULL GROUP BY ALL),
+b AS (SELECT list_name, primary_isbn13 AS book, bestsellers_date AS d, bool_or(coalesce(rank_last_week, 0) = 0) AS debut
+      FROM entries WHERE list_name IS NOT NULL AND bestsellers_date IS NOT NULL AND primary_isbn13 IS NOT NULL GROUP BY ALL),
+walk AS (
+  WITH RECURSIVE r(list_name, book, d, level, week) AS (
+    SELECT b.list_name, b.book, b.d, w.competition_level, 1 FROM b JOIN w USING (list_name, d)
+    WHERE b.debut AND NOT EXISTS (FROM b p WHERE p.list_name = b.list_name AND p.book = b.book AND p.d = b.d - 7)
+    UNION ALL
+    SELECT b.list_name, b.book, b.d, r.level, r.week + 1
+    FROM r JOIN b ON b.list_name = r.list_name AND b.book = r.book AND b.d = r.d + 7)
+  SELECT * FROM r),
+t AS (
+  SELECT level AS competition_level, week, count(*) AS at_risk, count(*) FILTER (n.book IS NULL) AS left_list
+  FROM walk LEFT JOIN b n ON n.list_name = walk.list_name AND n.book = walk.book AND n.d = walk.d + 7
+  WHERE (walk.list_name, walk.d + 7) IN (SELECT (list_name, d) FROM b) GROUP BY ALL),
+k AS (SELECT week, sum(at_risk) AS n, sum(left_list) AS gone,
+             coalesce(sum(at_risk) FILTER (competition_level = 'Crowded'), 0) AS a,
+             coalesce(sum(left_list) FILTER (competition_level = 'Crowded'), 0) AS gone_a
+      FROM t GROUP BY week),
+x AS (SELECT sum(gone_a - gone * a / n) AS more,
+             sum(CASE WHEN n > 1 THEN gone * (a / n) * (1 - a / n) * (n - gone) / (n - 1) ELSE 0 END) AS variance FROM k)
+SELECT competition_level, CAST(week AS INTEGER) AS week, at_risk, left_list,
+       product(1 - left_list / at_risk) OVER (PARTITION BY competition_level ORDER BY week) AS survival,
+       (SELECT CASE WHEN variance > 0 THEN more * more / variance END FROM x) AS log_rank
+FROM t
+"""

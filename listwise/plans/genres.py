@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listwise.operators import search
 from listwise.operators import sentiment as ops
 from listwise.sources.tables import Tables
 
@@ -168,3 +169,26 @@ SELECT g.genre, g.j, g.x,
          AS density
 FROM g JOIN v ON g.genre = v.genre GROUP BY g.genre, g.j, g.x, g.n, g.h
 """
+
+
+def description_search(spark: SparkSession, tables_dir: str, text: str = "detective investigates a murder in a coastal village",
+                       k: int = 10) -> DataFrame:
+    """The books whose description fits a search text best."""
+    entries = Tables(spark, tables_dir).entries
+    return search.description_search(entries.select("ingest_seq", "primary_isbn13", "title", "description"), text, k)
+
+
+DESCRIPTION_SEARCH_SQL = r"""
+WITH b AS (SELECT primary_isbn13, arg_min(struct_pack(t := title, d := description), ingest_seq) AS x
+           FROM entries WHERE primary_isbn13 IS NOT NULL AND description IS NOT NULL GROUP BY ALL),
+w AS (SELECT *, regexp_extract_all(lower(x.d), '[\p{L}\p{Nd}]+') AS words FROM b),
+n AS (SELECT *, len(words) AS l, count(*) OVER () AS n, avg(len(words)) OVER () AS a FROM w WHERE len(words) > 0),
+q AS (SELECT DISTINCT unnest(regexp_extract_all('detective investigates a murder in a coastal village', '[\p{L}\p{Nd}]+')) AS word),
+f AS (SELECT n.*, q.word, len(list_filter(words, lambda v: v = q.word)) AS f FROM n, q WHERE list_contains(words, q.word)),
+d AS (SELECT *, count(*) OVER (PARTITION BY word) AS d FROM f),
+s AS (SELECT primary_isbn13, any_value(x) AS x,
+             round(sum(ln(1 + (n - d + 0.5) / (d + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * l / a)), 6) AS score FROM d GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, primary_isbn13) AS INTEGER) AS position, primary_isbn13,
+       x.t AS title, x.d AS description, score
+FROM s WHERE score > 0 ORDER BY position LIMIT 10
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwise.operators import graph as ops
+from listwise.operators import importance
 from listwise.session import cut_lineage, replace_tables
 from listwise.sources.tables import Tables
 
@@ -220,3 +221,8 @@ SELECT w.author_id, count(DISTINCT w.book) AS books,
        count(DISTINCT p.publisher_id) AS publishers
 FROM w LEFT JOIN p USING (book) GROUP BY w.author_id
 """
+
+
+def graph_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which authors, publishers, books and weeks matter most in the graph."""
+    return importance.graph_importance(*_graph(spark, tables_dir))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listwise.operators import details
 from listwise.operators import history as ops
+from listwise.schema import ENTRY_COLUMNS
 from listwise.sources.snapshot import typed_snapshot
 from listwise.sources.tables import Tables
 
@@ -49,7 +51,7 @@ def longest_running_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.preview_entries(_entries(spark, tables_dir))
+    return ops.preview_entries(_entries(spark, tables_dir).select(*ENTRY_COLUMNS))
 
 
 def dataset_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +98,8 @@ FROM entries
 """
 
 PREVIEW_ENTRIES_SQL = """
-SELECT ingest_seq, list_name, bestsellers_date, rank, title, author, publisher
+SELECT ingest_seq, list_name, bestsellers_date, published_date, rank, rank_last_week, weeks_on_list, title, author,
+       publisher, description, price, primary_isbn10, primary_isbn13, amazon_product_url, fetched_at
 FROM entries ORDER BY ingest_seq LIMIT 5
 """
 
@@ -295,3 +298,47 @@ FROM b WHERE release IS NOT NULL GROUP BY month(release)
 def snapshot_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     return ops.snapshot_changes(tables.entries, typed_snapshot(tables.entry_snapshots))
+
+
+def details_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every appearance with the book's details as known in its week."""
+    return details.details_as_of(_entries(spark, tables_dir))
+
+
+def source_claims_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries whose own counts the stored history contradicts."""
+    return details.source_claims_check(_entries(spark, tables_dir))
+
+
+# Each detail looked up on its own among all rows of the book up to the entry's week.
+DETAILS_AS_OF_SQL = """
+WITH e AS (SELECT * FROM entries WHERE primary_isbn13 IS NOT NULL AND bestsellers_date IS NOT NULL),
+k AS (SELECT DISTINCT primary_isbn13, bestsellers_date FROM e),
+v AS (SELECT k.*, """ + ", ".join(
+    f"arg_min(p.{c}, (-epoch(p.bestsellers_date), p.ingest_seq)) FILTER (trim(p.{c}, ' ') <> '') AS {c}"
+    for c in details.DETAILS) + """
+      FROM k JOIN e p ON p.primary_isbn13 = k.primary_isbn13 AND p.bestsellers_date <= k.bestsellers_date
+      GROUP BY k.primary_isbn13, k.bestsellers_date)
+SELECT e.ingest_seq, e.primary_isbn13, e.bestsellers_date, v.title, v.author, v.publisher, v.description
+FROM e JOIN v USING (primary_isbn13, bestsellers_date)
+"""
+
+SOURCE_CLAIMS_CHECK_SQL = """
+WITH e AS (SELECT * FROM entries
+           WHERE list_name IS NOT NULL AND primary_isbn13 IS NOT NULL AND bestsellers_date IS NOT NULL),
+r AS (SELECT e.ingest_seq, e.rank_last_week AS stated, count(p.ingest_seq) AS there, min(p.rank) AS stored,
+             coalesce(bool_or(p.rank = e.rank_last_week), false) AS matched
+      FROM e LEFT JOIN e p ON p.list_name = e.list_name AND p.primary_isbn13 = e.primary_isbn13
+                          AND p.bestsellers_date = e.bestsellers_date - 7
+      WHERE e.rank_last_week IS NOT NULL AND (e.list_name, e.bestsellers_date - 7) IN (SELECT (list_name, bestsellers_date) FROM e)
+      GROUP BY ALL),
+w AS (SELECT e.ingest_seq, e.weeks_on_list AS stated, e.bestsellers_date - max(p.bestsellers_date) AS days,
+             max((p.bestsellers_date, p.weeks_on_list))[2] AS stored
+      FROM e JOIN e p ON p.list_name = e.list_name AND p.primary_isbn13 = e.primary_isbn13
+                     AND p.bestsellers_date < e.bestsellers_date AND p.weeks_on_list IS NOT NULL
+      WHERE e.weeks_on_list IS NOT NULL GROUP BY e.ingest_seq, e.weeks_on_list, e.bestsellers_date)
+SELECT ingest_seq, 'rank_last_week' AS claim, stated, coalesce(stored, 0) AS stored FROM r
+WHERE CASE WHEN there = 0 THEN stated <> 0 ELSE stored IS NOT NULL AND NOT matched END
+UNION ALL
+SELECT ingest_seq, 'weeks_on_list', stated, stored FROM w WHERE stated - stored < 1 OR stated - stored > days / 7
+"""

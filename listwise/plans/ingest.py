@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwise.functions.columns import parse_date
+from listwise.functions.frames import stringify_nested
+from listwise.operators import publisher_figures
 from listwise.operators.ingest import select_new_rows
 from listwise.operators.relational import small_side_join
 from listwise.schema import ENTRY_COLUMNS
@@ -389,3 +391,44 @@ WITH e AS (SELECT ingest_seq, min(ingest_seq) OVER (
            FROM entries)
 SELECT * FROM e WHERE ingest_seq <> kept_ingest_seq
 """
+
+
+def responses_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed responses for tools without nested columns: the results of each as one line of JSON, with nothing lost."""
+    return stringify_nested(Tables(spark, tables_dir).list_responses)
+
+
+def publisher_figures_incremental(spark: SparkSession, tables_dir: str, store_path: str, figures_path: str) -> DataFrame:
+    """Append the landed responses to the history, and bring the stored publisher figures up to date with the new rows alone.
+
+    The first run stores the figures of the history as it was before. A rerun appends and counts nothing.
+    """
+    store = EntryStore(spark, store_path)
+    publisher_figures.update_publisher_figures(store.read(), figures_path)
+    store.ingest_responses(Tables(spark, tables_dir).list_responses)
+    publisher_figures.update_publisher_figures(store.read(), figures_path)
+    return publisher_figures.read_publisher_figures(spark, figures_path)
+
+
+# The same figures from all rows at once; the number of titles is exact here and estimated in the job.
+PUBLISHER_FIGURES_SQL = _NEW_CTE + """,
+a AS (SELECT publisher, rank, weeks_on_list, title, 0 AS new FROM entries
+      UNION ALL SELECT publisher, rank, weeks_on_list, title, 1 FROM firsts WHERE response_id = first_id)
+SELECT publisher, count(*) AS appearances, count(*) FILTER (new = 1) AS new_appearances, avg(rank) AS avg_rank,
+       stddev_samp(rank) AS rank_std, min(rank) AS best_rank, max(rank) AS worst_rank, avg(weeks_on_list) AS avg_weeks,
+       max(weeks_on_list) AS max_weeks, count(DISTINCT title) AS approx_unique_books
+FROM a WHERE rank <= 5 AND publisher IS NOT NULL GROUP BY publisher HAVING count(*) >= 5
+"""
+
+
+# Books that leave a list from one stored week to the next, from all responses at once.
+LIST_DEPARTURES_SQL = _FLAT_CTE + """,
+b AS (SELECT list_name, bestsellers_date AS week, primary_isbn13, rank, response_id,
+             min(response_id) OVER (PARTITION BY list_name, bestsellers_date) AS first_id
+      FROM flat WHERE bestsellers_date IS NOT NULL AND primary_isbn13 IS NOT NULL),
+k AS (SELECT list_name, week, primary_isbn13, first_id, min(rank) AS last_rank FROM b WHERE response_id = first_id GROUP BY ALL),
+w AS (SELECT DISTINCT list_name, week, first_id FROM k)
+SELECT k.list_name, k.primary_isbn13, k.week AS last_week, k.last_rank, greatest(k.first_id, w.first_id) AS known_from
+FROM k JOIN w ON w.list_name = k.list_name AND w.week = k.week + 7
+WHERE NOT EXISTS (FROM k n WHERE n.list_name = k.list_name AND n.week = k.week + 7 AND n.primary_isbn13 = k.primary_isbn13)
+"""

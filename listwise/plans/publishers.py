@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listwise.operators import publishers as ops
+from listwise.operators import turning_points
 from listwise.sources.tables import Tables
 
 ENTRY_COLS = ["ingest_seq", "list_name", "bestsellers_date", "rank", "weeks_on_list",
@@ -178,3 +179,8 @@ SELECT year, publisher, appearances, share,
        share - lag(share) OVER (PARTITION BY publisher ORDER BY year) AS share_change
 FROM s
 """
+
+
+def publisher_turning_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When did a publisher's place at the top change for good?"""
+    return turning_points.publisher_turning_points(_entries(spark, tables_dir))

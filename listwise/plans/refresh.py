@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from listwise.operators import authorship, competition, forecast, publishers, rank_model, seasonality, sentiment
+from listwise.operators import authorship, competition, forecast, publishers, rank_model, seasonality, sentiment, stay
 from listwise.session import replace_tables
 from listwise.sources.store import EntryStore
 from listwise.sources.tables import Tables
@@ -54,3 +54,8 @@ def weekly_refresh(spark: SparkSession, tables_dir: str, store_path: str, figure
 def next_week_rank_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each listed book will rank next week, with a backtest over the last year."""
     return forecast.next_week_rank_forecast(Tables(spark, tables_dir).entries)
+
+
+def stay_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each listed book is to be on its list again next week, with a backtest over the last year."""
+    return stay.stay_probability(Tables(spark, tables_dir).entries)

@@ -2,11 +2,13 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from listwise.operators import graph as ops
 from listwise.operators.components import connected_components
+from listwise.operators.importance import graph_importance
 from listwise.plans import graph
 from tests.oracle import assert_same
 
@@ -92,3 +94,25 @@ def test_rebuild_replaces_graph(spark, sf_mid, scratch):
     assert out.vertices == v.count() and out.edges == e.count()
     skipped = graph.graph_export_rows(spark, sf_mid).where("isbn13 IS NULL").count()
     assert out.skipped_rows == skipped
+
+
+def test_importance_settles_at_the_exact_solution(spark, data_root):
+    vertices, edges = graph.graph_vertices(spark, os.path.join(data_root, "odd")), graph.graph_edges(spark, os.path.join(data_root, "odd"))
+    got = graph.graph_importance(spark, os.path.join(data_root, "odd")).collect()
+    assert len(got) == vertices.count()
+    place = {r.id: i for i, r in enumerate(got)}
+    ends = np.array([(place[r.src], place[r.dst]) for r in edges.collect()])
+    src, dst = np.concatenate((ends, ends[:, ::-1])).T
+    share, exact = 1 / np.bincount(src), np.full(len(got), 1 / len(got))
+    for _ in range(300):
+        exact = 0.15 / len(got) + 0.85 * np.bincount(dst, (exact * share)[src], len(got))
+    assert np.abs(np.array([r.importance for r in got]) / exact - 1).max() < 1e-3
+
+
+def test_importance_of_a_star(spark):
+    vertices = spark.createDataFrame([(c, "x") for c in "abcd"], "id string, label string")
+    edges = spark.createDataFrame([("a", "b"), ("a", "c"), ("a", "d")], "src string, dst string")
+    got = {r.id: r.importance for r in graph_importance(vertices, edges).collect()}
+    centre = (0.15 / 4 + 0.85 * 3 * 0.15 / 4) / (1 - 0.85 ** 2)
+    assert got == pytest.approx({"a": centre} | dict.fromkeys("bcd", (1 - centre) / 3), rel=1e-3)
+    assert graph_importance(vertices, edges.limit(0)).count() == 0

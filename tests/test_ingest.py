@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from listwise.functions.frames import stringify_nested
 from listwise.plans import ingest
 from listwise.schema import LIST_RESPONSE_SCHEMA
 from listwise.sources.store import EntryStore
@@ -174,3 +175,19 @@ def test_snapshot_json_array_round_trip(spark, sf_small, scratch):
     back = read_json_snapshot(spark, path)
     assert back.count() == len(rows)
     assert _sorted_rows(typed_snapshot(back)) == _sorted_rows(typed_snapshot(snap))
+
+
+def test_responses_as_text_lose_nothing(spark, data_root):
+    folder = os.path.join(data_root, "odd")
+    landed = spark.read.parquet(f"{folder}/list_responses.parquet")
+    books = landed.schema["results"].dataType["books"].dataType
+    made = spark.createDataFrame(  # made-up results with line breaks, quotes and gaps
+        [(-1, "x", "y", None, "OK", ("é\n\r \"\\", "", None, [])), (-2, "x", "y", None, "OK", (None, None, None, None)), (-3, "x", "y", None, None, None),
+         (-4, "x", "y", None, "OK", ("a", "b", "c", [("\t1 ",) + (None,) * (len(books.elementType) - 1), (None,) * len(books.elementType)]))],
+        "response_id long, requested_list string, requested_date string, landed_at timestamp, status string, results " + landed.schema["results"].dataType.simpleString())
+    rows = landed.unionByName(made)
+    text = stringify_nested(rows)
+    assert text.columns == landed.columns and text.where("results rlike '[\\n\\r]'").count() == 0
+    back = text.withColumn("results", F.from_json("results", landed.schema["results"].dataType))
+    assert back.exceptAll(rows).count() == rows.exceptAll(back).count() == 0
+    assert ingest.responses_as_text(spark, folder).count() == landed.count()

@@ -1,12 +1,16 @@
 """Streams reach the batch results across restarts and replays."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from listwise.plans import competition, ingest
+from listwise.schema import LIST_RESPONSE_SCHEMA
 from listwise.streaming.competition_stream import current_competition_scores, start_competition_stream
+from listwise.streaming.departures_stream import start_departures_stream
 from listwise.streaming.ingest_stream import read_ingest_log, start_ingest_stream
+from tests.oracle import assert_same
 
 
 def _land_in_chunks(df, order_col, path, chunks):
@@ -65,3 +69,31 @@ def test_competition_stream_equals_batch(spark, sf_mid, scratch):
         "list_name", "bestsellers_date", "debut_count", "competition_level").collect())
     want = sorted(tuple(r) for r in competition.competition_scores(spark, sf_mid).collect())
     assert got == want
+
+
+def test_departures_with_restarts_equal_the_batch_result(spark, data_root, scratch):
+    for folder in ("odd", "sf0.01"):
+        base = os.path.join(data_root, folder)
+        responses = spark.read.parquet(f"{base}/list_responses.parquet")
+        landing, found, ckpt = (os.path.join(scratch, folder, n) for n in ("landing", "departures", "ckpt"))
+        for part in (F.col("response_id") <= 400, F.col("response_id") > 400):
+            _land_in_chunks(responses.where(part), "response_id", landing, 2)
+            start_departures_stream(spark, landing, found, ckpt, max_files_per_trigger=1, available_now=True).awaitTermination(300)
+        start_departures_stream(spark, landing, found, ckpt, available_now=True).awaitTermination(300)
+        assert_same(spark.read.parquet(found), ingest.LIST_DEPARTURES_SQL, base)
+
+
+def test_weeks_that_land_in_any_order(spark, scratch):
+    """Made-up responses: a later week lands first, a repeat of a week is ignored, and a book leaves twice."""
+    def response(number, week, books):
+        listed = [(str(rank), None, None, None, None, None, None, None, None, book, None) for rank, book in enumerate(books, 1)]
+        return (number, "a", "x", dt.datetime(2020, 1, 1), "OK", ("a", week, week, listed))
+
+    landed = [response(1, "2020-01-11", ["b"]), response(2, "2020-01-04", ["a", "b", "a"]), response(3, "2020-01-11", ["a"]),
+              response(4, "2020-01-25", ["c"]), response(5, "2020-01-18", ["c", "b", "a"])]
+    landing, found, ckpt = (os.path.join(scratch, n) for n in ("landing", "departures", "ckpt"))
+    for one in landed:
+        spark.createDataFrame([one], LIST_RESPONSE_SCHEMA).write.mode("append").parquet(landing)
+        start_departures_stream(spark, landing, found, ckpt, available_now=True).awaitTermination(300)
+    got = sorted((r.primary_isbn13, str(r.last_week), r.last_rank, r.known_from) for r in spark.read.parquet(found).collect())
+    assert got == [("a", "2020-01-04", 1, 2), ("a", "2020-01-18", 3, 5), ("b", "2020-01-18", 2, 5)]
