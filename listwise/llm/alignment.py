@@ -35,7 +35,7 @@ from listwise.session import cut_lineage
 RANGE_CHARS = 1 << 16  # longer texts are cut
 REACH = 1024  # how far from a cut both tokenizers' words may begin
 FAN = 8  # fragments that are joined in one step
-SLICE_CHARS = 1 << 20  # texts worked on together
+SLICE_CHARS = 1 << 18  # texts worked on together
 
 # A single blank between two other characters: words of both tokenizers begin with it.
 _WORD_START = re.compile("(?<=[^\\s▁]) (?=\\S)")

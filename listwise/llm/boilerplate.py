@@ -59,18 +59,16 @@ def without_boilerplate(pages: DataFrame, site: str = "source", text: str = "tex
 
     A null text stays null. ``dropped`` names an extra column for the number of lines dropped.
     """
-    found = cut_lineage(boilerplate(pages, site, text, most_share, least_pages)).select(
-        F.col("site").alias("_site"), F.col("keys").alias("_keys"))
-    joined = pages.join(found, F.col(site).eqNullSafe(F.col("_site")), "left")
-    kept = F.filter(_lines(F.col(text)), lambda x: ~F.array_contains("_keys", _key(x)) | (F.trim(x) == ""))
-    clean = F.when(F.col("_keys").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    out = joined.withColumn("_clean", clean)
-    columns = [F.col("_clean").alias(c) if c == text else F.col(c) for c in pages.columns]
+    found = cut_lineage(boilerplate(pages, site, text, most_share, least_pages))
+    joined = pages.join(found, pages[site].eqNullSafe(found["site"]), "left")
+    whole, keys = pages[text], found["keys"]
+    kept = F.filter(_lines(whole), lambda x: ~F.array_contains(keys, _key(x)) | (F.trim(x) == ""))
+    clean = F.when(keys.isNull(), whole).otherwise(F.array_join(kept, "\n"))
+    columns = [clean.alias(c) if c == text else pages[c] for c in pages.columns if c != dropped]
     if dropped:
-        columns = [c for c, name in zip(columns, pages.columns) if name != dropped]
-        lines = F.coalesce(F.size(_lines(F.col(text))) - F.size(kept), F.lit(0))
-        columns.append(F.when(F.col("_keys").isNull() | F.col(text).isNull(), 0).otherwise(lines).alias(dropped))
-    return out.select(*columns)
+        lines = F.coalesce(F.size(_lines(whole)) - F.size(kept), F.lit(0))
+        columns.append(F.when(keys.isNull() | whole.isNull(), 0).otherwise(lines).alias(dropped))
+    return joined.select(*columns)
 
 
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:

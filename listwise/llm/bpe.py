@@ -25,32 +25,28 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer, models
 
+from listwise.llm.byte_level import PATTERN, byte_letters
+
 MOST_CACHED = 200_000  # fragments a worker remembers: half of them used lately, half before
+SLICE_CHARS = 1 << 21  # of texts that are encoded before their ids are passed on
 
-# Pre-tokens of byte-level vocabularies that bring no pattern of their own.
-_BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SIMPLE = re.compile("[\x00-\u02ff]*")  # letters that no normal form composes or takes apart
 
 
-def _byte_letters() -> dict[int, str]:
-    """The printable letter that stands for each byte in byte-level vocabularies."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
-
-
 def _pattern(spec: dict | None) -> regex.Pattern | None:
     """The pattern whose matches are a text's pre-tokens, if the rules are of a kind that has one."""
     parts = spec.get("pretokenizers", [spec]) if spec else []
     if not parts or parts[-1]["type"] != "ByteLevel" or parts[-1]["add_prefix_space"]:
         return None
     if len(parts) == 1 and parts[0]["use_regex"]:
-        found = _BYTE_LEVEL
+        found = PATTERN
     elif len(parts) == 2 and not parts[1]["use_regex"] and parts[0]["type"] == "Split" \
             and (parts[0]["behavior"], parts[0]["invert"]) == ("Removed", True):
         found = parts[0]["pattern"]["Regex"]
@@ -105,10 +101,11 @@ class FragmentEncoder:
         self.path, self.model = path, self.library.model
         marks_ends = suffix or model.get("continuing_subword_prefix") or model.get("ignore_merges")
         self.inner = None if marks_ends else self.model
-        self.special = [t["content"] for t in spec.get("added_tokens", [])]
+        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+        self.cuts = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))) if self.special else None
         self.together = {a + b for token in vocab if token not in self.special
                          for a, b in pairwise(token.removesuffix(suffix) if suffix else token)}
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.pattern = _pattern(spec["pre_tokenizer"])
         self.plain = self.pattern and _plain(self.pattern.pattern)
         normal = self.library.normalizer
@@ -137,16 +134,25 @@ class FragmentEncoder:
         return self.inner
 
     def ids(self, text: str) -> np.ndarray:
-        """Token ids of a whole text; the empty text has none."""
-        if self.pattern is None or any(s in text for s in self.special):
+        """Token ids of a whole text; the empty text has none. Special tokens in it keep their ids, and part what is around them."""
+        if self.pattern is None:
             return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
+        if self.cuts is None or not self.cuts.search(text):
+            return np.frombuffer(b"".join(self._fragments(text)), np.uint32)
+        found, at = [], 0
+        for token in self.cuts.finditer(text):
+            found += [*self._fragments(text[at:token.start()]), array("I", [self.special[token[0]]]).tobytes()]
+            at = token.end()
+        return np.frombuffer(b"".join([*found, *self._fragments(text[at:])]), np.uint32)
+
+    def _fragments(self, text: str) -> list[bytes]:
         normal, pattern = self.library.normalizer, self.pattern
         if (normal is None or self.lowers) and _SIMPLE.fullmatch(text):
             text, pattern = text.lower() if normal else text, self.plain
         elif normal is not None:
             text = normal.normalize_str(text)
         known = self.known
-        return np.frombuffer(b"".join([known[w] for w in pattern.findall(text)]), np.uint32)
+        return [known[w] for w in pattern.findall(text)]
 
 
 class Decoder:
@@ -175,22 +181,34 @@ def decoder(path: str) -> Decoder:
     return Decoder(path)
 
 
-def with_token_ids(docs: DataFrame, path: str, name: str = "ids") -> DataFrame:
+def with_token_ids(docs: DataFrame, path: str, name: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of every whole text as an array, replacing a column of that name.
 
     Null counts as the empty text, which has no ids. ``path`` names a vocabulary file that every
-    machine has.
+    machine has. With ``decoded``, a column of that name takes the place of ``text`` and has the text that
+    the ids decode to; one Python worker then does both, and holds few texts at a time.
     """
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        one = encoder(path)
-        for texts in batches:
-            ids = [one.ids(t or "") for t in texts.to_pylist()]
-            borders = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, np.uint32), *ids]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(borders), pa.array(flat))
-
-    return docs.withColumn(name, encode.asNondeterministic()(F.col("text")))
+    kept = [f for f in docs.schema if f.name not in (name, decoded) and not (decoded and f.name == "text")]
+    at, places = docs.columns.index("text"), [docs.columns.index(f.name) for f in kept]
+    more = [StructField(name, ArrayType(IntegerType())), *([StructField(decoded, StringType())] if decoded else [])]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one, back = encoder(path), decoder(path) if decoded else None
+        for batch in batches:
+            texts, first = batch.column(at), 0
+            ends = np.cumsum(pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            while first < len(batch):
+                last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_CHARS, "right")))
+                ids = [one.ids(t or "") for t in texts.slice(first, last - first).to_pylist()]
+                borders = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
+                columns = [batch.column(i).slice(first, last - first) for i in places]
+                columns.append(pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate(ids).view(np.int32))))
+                if back:
+                    columns.append(pa.array([back.text(i) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in (*kept, *more)])
+                first = last
+
+    return docs.mapInArrow(encode, StructType([*kept, *more]))
 
 
 def with_decoded_text(encoded: DataFrame, path: str, ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -209,7 +227,7 @@ def with_decoded_text(encoded: DataFrame, path: str, ids: str = "ids", name: str
 
 def encoded_digests(docs: DataFrame, path: str) -> DataFrame:
     """Per document the number of its tokens and digests of its ids and of the text that they decode to."""
-    encoded = with_decoded_text(with_token_ids(docs.select("doc_id", "text"), path), path)
+    encoded = with_token_ids(docs.select("doc_id", "text"), path, decoded="decoded")
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

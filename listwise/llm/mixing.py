@@ -137,10 +137,11 @@ def slots(spark: SparkSession, plan: pd.DataFrame, most_uses: int = MOST_USES, s
             .repartition(max(1, shards // TASK_SHARDS), "shard").mapInPandas(take, "shard long, source_no int, block long"))
 
 
-def _numbered(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Written rows, so that each keeps its number; the number follows doc_id where ids do not repeat."""
-    return cut_lineage(docs.select(*columns, word_count().alias("size")).withColumn(
-        "row", F.struct("doc_id", F.monotonically_increasing_id().alias("place"))))
+def _numbered(docs: DataFrame, *columns: Column) -> DataFrame:
+    """Written rows with their source, so that each keeps its number; the number follows doc_id where ids do not repeat."""
+    return cut_lineage(docs.select(
+        "doc_id", "source", *columns, word_count().alias("size"),
+        F.struct("doc_id", F.monotonically_increasing_id().alias("place")).alias("row")))
 
 
 def _with_source(rows: DataFrame, plan: pd.DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def _with_source(rows: DataFrame, plan: pd.DataFrame) -> DataFrame:
 
 def words_taken(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """Per row of ``docs(doc_id, source, text)`` its words, its source's words and target, and the words taken."""
-    rows = _numbered(docs, ["doc_id", "source"])
+    rows = _numbered(docs)
     plan = source_plan(rows, weights)
     known = cut_lineage(_with_source(rows, plan))
     width = F.lit(BLOCK_WORDS).cast("long")
@@ -174,7 +175,8 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     takes from it. Documents without words are in no block. ``n_chars``, where there is one, follows the
     text.
     """
-    rows = _numbered(docs, docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    rows = _numbered(docs, F.col("text"), F.struct(*others).alias("doc"))  # their own names can't clash with those used here
     plan = source_plan(rows, weights)
     placed = packed(_with_source(rows.select("source", "row", "size"), plan).where("size > 0").select("source_no", "row", "size"))
 
@@ -196,12 +198,12 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
                 [pa.array(np.concatenate([np.zeros(0, np.int64), *blocks])), pa.array(found, pa.string())], ["block", "part"])
             yield pa.ListArray.from_arrays(pa.array(borders, pa.int32()), inner)
 
-    pieces = rows.join(placed.select("row", "source_no", "start"), "row").withColumn(
+    pieces = rows.select("row", "text", "doc").join(placed.select("row", "source_no", "start"), "row").withColumn(
         "_parts", parts.asNondeterministic()("text", "start")).select(
-        *[c for c in docs.columns if c != "text"], "source_no", F.inline("_parts"))
+        "doc", "source_no", F.inline("_parts"))
     out = pieces.join(slots(docs.sparkSession, plan).hint("merge"), ["source_no", "block"])
     return out.select(*[F.col("part").alias(c) if c == "text" else F.length("part").cast("long").alias(c) if c == "n_chars"
-                        else F.col(c) for c in docs.columns])
+                        else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

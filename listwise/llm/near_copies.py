@@ -93,13 +93,14 @@ def with_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits:
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the smallest doc_id.
+    """``docs`` with one row of each group of near copies: the first one as stored.
 
-    Rows that repeat that doc_id all stay, and so do rows without an id.
+    Rows are told apart by their place, so repeated and missing ids change nothing, and neither do other columns.
     """
-    groups = with_groups(docs, shingle_words, most_bits)
-    others = cut_lineage(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct())
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    rows = cut_lineage(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("doc_id")))
+    groups = with_groups(rows.select("doc_id", "doc.text"), shingle_words, most_bits)
+    others = cut_lineage(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
+    return rows.join(others, "doc_id", "left_anti").select("doc.*")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from listwise.llm.bpe import encoder
+from listwise.llm.byte_level import byte_level_encoding
 from listwise.session import new_table_path
 
 BLOCK_IDS = 1 << 20
@@ -204,6 +205,16 @@ def decompress(block: bytes) -> np.ndarray:
     return ids
 
 
+def _text_encoder(vocabulary: str) -> tuple[int, Callable[[str], np.ndarray]]:
+    """The size of a vocabulary, and what turns a text into its ids."""
+    try:
+        plain = byte_level_encoding(vocabulary)
+    except ValueError:  # other kinds of vocabularies
+        one = encoder(vocabulary)
+        return one.library.get_vocab_size(with_added_tokens=True), one.ids
+    return plain.n_vocab, lambda text: plain.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+
+
 _BLOCKS = "part int, place int, doc_ids array<long>, sizes array<int>, ids binary"
 
 
@@ -217,8 +228,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one = encoder(vocabulary)
-        alphabet = max(one.library.get_vocab_size(with_added_tokens=True), end_id + 1)
+        size, ids_of = _text_encoder(vocabulary)
+        alphabet = max(size, end_id + 1)
         names, ids, total, place, part = [], [], 0, 0, 0
 
         def block() -> pa.RecordBatch:
@@ -230,7 +241,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int,
         for batch in batches:
             for part, name, text in zip(*(batch.column(c).to_pylist() for c in ("part", "doc_id", "text"))):
                 names.append(name)
-                ids.append(np.append(one.ids(text or ""), np.uint32(end_id)))
+                ids.append(np.append(ids_of(text or ""), np.uint32(end_id)))
                 total += len(ids[-1])
                 if total >= BLOCK_IDS:
                     yield block()

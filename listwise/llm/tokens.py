@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15  # odd, so that its powers can be inverted modulo 2**64
 
 SPACE, WORD, MARK = 0, 1, 2

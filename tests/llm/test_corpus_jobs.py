@@ -151,9 +151,18 @@ def test_encoding_equals_the_library(docs, rows, empty):
     for r in got:
         ids = library.encode(r.text or "", add_special_tokens=False).ids
         assert r.ids == ids and r.decoded == library.decode(ids, skip_special_tokens=False)
+    both = bpe.with_token_ids(docs, path, decoded="decoded").collect()
+    assert [(r.doc_id, r.ids, r.decoded) for r in both] == [(r.doc_id, r.ids, r.decoded) for r in got]
     assert bpe.encoded_digests(empty, path).count() == 0
 
 
+def test_special_tokens_part_a_text():
+    path = bpe.word_vocabulary()
+    one, library = bpe.FragmentEncoder(path), Tokenizer.from_file(path)
+    for text in ("a<|endoftext|>B c<|startoftext|><|endoftext|>", "<|ENDOFTEXT|> é<|endoftext|>ﬁ x", "<|endoftext|>"):
+        assert one.ids(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_files(spark, docs, rows, empty, scratch):
     path = token_files.byte_vocabulary()
     token_files.write_token_files(docs, f"{scratch}/ids", path, end_id=2, parts=3)
@@ -273,3 +282,54 @@ def test_pipeline(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     found = corpus_pipeline.run(spark, folder)
     assert found.count() > 0 and found.where("n_tokens IS NULL").count() == 0
+
+
+def test_stages_keep_columns_and_rows_apart(spark, scratch):
+    """Made-up documents, stored twice and partly without ids, with further columns named like those that the stages use."""
+    rng = random.Random(9)
+    names = ["size", "start", "block", "part", "source_no", "shard", "row", "keys", "site", "_keys", "_site", "_clean", "_quality", "score", "ids", "doc", "id",
+             "fingerprint", "component_id", "text_sha256"]
+    rows = [(None if i % 10 == 0 else i, "\n".join(["Home | About", words(rng, 40)]) if i else None, None, f"s{i % 2}", 0, *[f"{n}{i}" for n in names])
+            for i in range(60)] * 2
+    table = spark.createDataFrame(rows, COLUMNS + "".join(f", {n} string" for n in names))
+    spark.createDataFrame([(i, i % 4 != 0, False) for i in range(60)], "doc_id long, quality boolean, toxic boolean").selectExpr(
+        "doc_id", "int(quality) quality", "int(toxic) toxic").write.parquet(f"{scratch}/labels.parquet")
+    of = {r[1]: r[5:] for r in rows}
+    for docs in (table, table.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            found = stage(spark, docs, scratch)
+            assert found.columns == docs.columns, name
+            kept = found.collect()
+            assert bool(kept) == bool(docs.take(1)), name
+            for r in kept:
+                assert len({v.removeprefix(n) for n, v in zip(names, r[5:])}) == 1, name
+            if name == "near_copies" and kept:
+                assert len(kept) == 60 and {r.text for r in kept} == of.keys()
+        assert corpus_pipeline.STAGES[-1][1](spark, docs, scratch).count() == docs.count()
+
+
+def test_pipeline_decides_as_its_stages_do(spark, data_root):
+    """Every stage's decision, taken again by a plain rule over what the stage was given."""
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    good = corpus_pipeline.good_documents(spark, docs, folder)
+    labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}
+    kept = {r.doc_id for r in good.collect()}
+    right = [(i in kept) == bool(label) for i, label in labels.items() if label is not None]
+    assert np.mean(right) > 0.95
+
+    own = {r.doc_id: r.text for r in corpus_pipeline.own_lines(spark, good, folder).collect()}
+    pages, lines = defaultdict(set), defaultdict(Counter)
+    for r in good.collect():
+        pages[r.source].add(r.text)
+    for source, texts in pages.items():
+        lines[source].update(line.strip(" ") for t in texts for line in {x.strip(" ") for x in t.split("\n")} - {""})
+    for r in good.collect():
+        often = {x for x, n in lines[r.source].items() if n >= boilerplate.LEAST_PAGES and n > boilerplate.MOST_SHARE * len(pages[r.source])}
+        assert own[r.doc_id] == "\n".join(x for x in r.text.split("\n") if x.strip(" ") not in often)
+
+    single = corpus_pipeline.single_copies(spark, docs, folder).collect()
+    prints = {r.doc_id: near_copies.fingerprint(r.text) for r in docs.collect()}
+    left = [prints[r.doc_id] for r in single]
+    assert all((a ^ b).bit_count() > 3 for i, a in enumerate(left) for b in left[:i])
+    assert all(any((p ^ q).bit_count() <= 3 for q in left) for p in prints.values())
