@@ -3,6 +3,10 @@
 The stages run in order. Each reads what the one before it wrote, takes
 (spark, docs, tables_dir) and returns the documents it keeps in the columns of
 the documents table; the last one returns token ids.
+
+In every stage a null text counts as empty, rows with the same or no doc_id are
+rows of their own, further columns pass through whatever their names are, and no
+documents in means none out.
 """
 
 from __future__ import annotations
@@ -19,8 +23,9 @@ from listwise.session import cut_lineage
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
     labels = spark.read.parquet(os.path.join(tables_dir, "labels.parquet"))
-    scored = quality.with_quality(docs, quality.train(docs, labels), "_quality")
-    return scored.where(F.col("_quality") >= quality.KEEP_FROM).select(*docs.columns)
+    score = "_quality" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    scored = quality.with_quality(docs, quality.train(docs, labels), score)
+    return scored.where(F.col(score) >= quality.KEEP_FROM).select(*docs.columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,7 +34,7 @@ def own_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def single_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies: texts whose SimHashes of 3-word shingles differ in 3 bits or fewer."""
     return near_copies.without_near_copies(docs)
 
 
