@@ -140,6 +140,17 @@ def with_sentiment(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def counted_with_sentiment(entries: DataFrame, groups: list, lexicon: DataFrame, *counts) -> DataFrame:
+    """Entries counted by ``groups`` and description, with the scores of each description; a null or wordless one is 0, 0, Neutral.
+
+    Only the counts meet the scores: a description that very many entries share is one row for each group by then.
+    """
+    counted = cut_lineage(entries.groupBy(*groups, "description").agg(*counts))
+    scores = score_texts(counted.where(F.lower("description").rlike(TOKEN_PATTERN)), lexicon).drop("k1", "k2")
+    return counted.join(scores, "description", "left").drop("description").fillna(
+        {"polarity": 0.0, "subjectivity": 0.0, "sentiment_category": "Neutral"})
+
+
 def with_genre(entries: DataFrame, list_genres: DataFrame) -> DataFrame:
     """Attach the list genre, keeping only Fiction and Nonfiction; rows are never dropped."""
     lookup = list_genres.select("list_name", F.col("genre").alias("__g"))
@@ -158,17 +169,21 @@ def _genre_domain(spark) -> DataFrame:
 
 
 def sentiment_genre_summary(entries: DataFrame, list_genres: DataFrame, lexicon: DataFrame) -> DataFrame:
-    rows = with_sentiment(with_genre(entries, list_genres).where(F.col("genre").isNotNull()), lexicon)
-    cat = F.col("sentiment_category")
-    total = F.count(F.lit(1))
+    rows = counted_with_sentiment(
+        with_genre(entries, list_genres).where(F.col("genre").isNotNull()), ["genre"], lexicon,
+        F.count(F.lit(1)).alias("n"), F.count("title").alias("titles"))
+    total = F.sum("n")
+
+    def mean(score):
+        return round_half_even(F.sum(F.rint(F.col(score) * 1000) * F.col("n")) / total / 1000, 3)
 
     def share(label):
-        return round_half_even(F.count_if(cat == label) / total * 100, 1)
+        return round_half_even(F.sum(F.when(F.col("sentiment_category") == label, F.col("n")).otherwise(0)) / total * 100, 1)
 
     stats = rows.groupBy("genre").agg(
-        round_half_even(F.avg(round_half_even("polarity", 3)), 3).alias("avg_polarity"),
-        round_half_even(F.avg(round_half_even("subjectivity", 3)), 3).alias("avg_subjectivity"),
-        F.count("title").alias("total_books"),
+        mean("polarity").alias("avg_polarity"),
+        mean("subjectivity").alias("avg_subjectivity"),
+        F.sum("titles").alias("total_books"),
         share("Positive").alias("positive_pct"),
         share("Neutral").alias("neutral_pct"),
         share("Negative").alias("negative_pct"),
@@ -193,10 +208,9 @@ def genre_weeks_summary(entries: DataFrame, list_genres: DataFrame) -> DataFrame
 
 
 def sentiment_by_weeks_bin(entries: DataFrame, lexicon: DataFrame) -> DataFrame:
-    rows = with_sentiment(entries, lexicon).where(
-        F.col("sentiment_category").isin("Positive", "Negative"))
-    return rows.groupBy(weeks_bin("weeks_on_list").alias("weeks_bin"), "sentiment_category").agg(
-        F.count(F.lit(1)).alias("entries"))
+    rows = counted_with_sentiment(entries, [weeks_bin("weeks_on_list").alias("weeks_bin")], lexicon, F.count(F.lit(1)).alias("n"))
+    return rows.where(F.col("sentiment_category").isin("Positive", "Negative")).groupBy("weeks_bin", "sentiment_category").agg(
+        F.sum("n").alias("entries"))
 
 
 def sample_per_genre(entries: DataFrame, list_genres: DataFrame, n: int = 300,
@@ -216,13 +230,22 @@ def sample_per_genre(entries: DataFrame, list_genres: DataFrame, n: int = 300,
 
 
 def linear_fit(df: DataFrame, group: str, x: str, y: str) -> list[dict]:
-    """Per-group simple least squares from one distributed pass of moments."""
+    """Per-group simple least squares of the complete pairs (x, y)."""
+    value = F.col(y).cast("double")
+    return counted_fit(df.where(F.col(x).isNotNull() & value.isNotNull()).groupBy(group, F.col(x).alias("x")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(value).alias("y"), F.sum(value * value).alias("yy")), group)
+
+
+def counted_fit(df: DataFrame, group: str) -> list[dict]:
+    """Least squares from counted pairs (x, n, y, yy); the last two are sums over the n rows with that x."""
+    n, x = F.sum("n"), F.col("x")
+    mean_x, mean_y = F.sum(F.col("n") * x) / n, F.sum("y") / n
     per_group = (
-        df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-        .groupBy(group).agg(
-            F.count(F.lit(1)).alias("n"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
-            F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"),
-            F.covar_pop(x, y).alias("cxy"), F.min(x).alias("x_min"), F.max(x).alias("x_max"))
+        df.where("n > 0").groupBy(group).agg(
+            n.alias("n"), mean_x.alias("mx"), mean_y.alias("my"),
+            F.greatest(F.sum(F.col("n") * x * x) / n - mean_x * mean_x, F.lit(0.0)).alias("vx"),
+            F.greatest(F.sum("yy") / n - mean_y * mean_y, F.lit(0.0)).alias("vy"),
+            (F.sum(x * F.col("y")) / n - mean_x * mean_y).alias("cxy"), F.min("x").alias("x_min"), F.max("x").alias("x_max"))
         .collect()
     )
     out = []
@@ -274,10 +297,9 @@ def sentiment_longevity_regression(entries: DataFrame, list_genres: DataFrame,
     if sample_n is not None:
         keep = sample_per_genre(entries, list_genres, sample_n, seed).select("ingest_seq")
         rows = rows.join(keep, "ingest_seq", "left_semi")
-    pairs = with_sentiment(rows, lexicon).select(
-        "genre", round_half_even("polarity", 3).alias("x"),
-        F.col("weeks_on_list").cast("double").alias("y"))
-    fits = linear_fit(pairs, "genre", "x", "y")
+    weeks = F.col("weeks_on_list").cast("double")
+    pairs = counted_with_sentiment(rows, ["genre"], lexicon, F.count(weeks).alias("n"), F.sum(weeks).alias("y"), F.sum(weeks * weeks).alias("yy"))
+    fits = counted_fit(pairs.withColumn("x", round_half_even("polarity", 3)), "genre")
     cols = [c.split()[0] for c in REGRESSION_SCHEMA.split(", ")]
     return entries.sparkSession.createDataFrame(
         [tuple(f[c] for c in cols) for f in fits], REGRESSION_SCHEMA)

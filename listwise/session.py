@@ -75,7 +75,7 @@ def cut_lineage_at(df: DataFrame) -> tuple[DataFrame, str]:
     """``cut_lineage`` that also returns the written table's path."""
     spark = df.sparkSession
     path = new_table_path(spark)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path), path
 
 
