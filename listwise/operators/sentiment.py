@@ -240,11 +240,16 @@ def counted_fit(df: DataFrame, group: str) -> list[dict]:
     """Least squares from counted pairs (x, n, y, yy); the last two are sums over the n rows with that x."""
     n, x = F.sum("n"), F.col("x")
     mean_x, mean_y = F.sum(F.col("n") * x) / n, F.sum("y") / n
+
+    def variance(squares, mean):
+        found = squares / n - mean * mean
+        return F.when(found > squares / n * 1e-13, found).otherwise(0.0)  # what is left of equal values is rounding
+
     per_group = (
         df.where("n > 0").groupBy(group).agg(
             n.alias("n"), mean_x.alias("mx"), mean_y.alias("my"),
-            F.greatest(F.sum(F.col("n") * x * x) / n - mean_x * mean_x, F.lit(0.0)).alias("vx"),
-            F.greatest(F.sum("yy") / n - mean_y * mean_y, F.lit(0.0)).alias("vy"),
+            variance(F.sum(F.col("n") * x * x), mean_x).alias("vx"),
+            variance(F.sum("yy"), mean_y).alias("vy"),
             (F.sum(x * F.col("y")) / n - mean_x * mean_y).alias("cxy"), F.min("x").alias("x_min"), F.max("x").alias("x_max"))
         .collect()
     )

@@ -62,5 +62,5 @@ def start_ingest_stream(spark: SparkSession, landing_path: str, store_path: str,
 def read_ingest_log(spark: SparkSession, log_path: str) -> DataFrame:
     """One row per appended row, whatever replays recorded it more than once."""
     log = spark.read.parquet(log_path)
-    return log.groupBy("response_id", "position").agg(
-        *[F.min_by(c, "batch_id").alias(c) for c in LOG_COLUMNS[2:]])
+    row = F.min_by(F.struct(*LOG_COLUMNS[2:]), F.struct("batch_id", "ingest_seq")).alias("row")  # whole, so that no two attempts mix
+    return log.groupBy("response_id", "position").agg(row).select("response_id", "position", "row.*")
