@@ -261,7 +261,7 @@ def counted_fit(df: DataFrame, group: str) -> list[dict]:
                "significant": False, "x_min": None, "x_max": None, "y_at_min": None,
                "y_at_max": None}
         if n > 1 and r["vx"] is not None and r["vx"] ** 0.5 > 1e-6:
-            sxx, syy, sxy = r["vx"] * n, r["vy"] * n, r["cxy"] * n
+            sxx, syy, sxy = r["vx"] * n, r["vy"] * n, r["cxy"] * n if r["vy"] else 0.0
             slope = sxy / sxx
             intercept = r["my"] - slope * r["mx"]
             corr = sxy / (sxx * syy) ** 0.5 if syy > 0 else None

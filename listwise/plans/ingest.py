@@ -411,7 +411,7 @@ def publisher_figures_incremental(spark: SparkSession, tables_dir: str, store_pa
 
 
 # The same figures from all rows at once; the number of titles is exact here and estimated in the job.
-PUBLISHER_FIGURES_SQL = _NEW_CTE + """,
+PUBLISHER_FIGURES_INCREMENTAL_SQL = _NEW_CTE + """,
 a AS (SELECT publisher, rank, weeks_on_list, title, 0 AS new FROM entries
       UNION ALL SELECT publisher, rank, weeks_on_list, title, 1 FROM firsts WHERE response_id = first_id)
 SELECT publisher, count(*) AS appearances, count(*) FILTER (new = 1) AS new_appearances, avg(rank) AS avg_rank,

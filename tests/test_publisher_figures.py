@@ -16,7 +16,7 @@ def test_figures_equal_those_of_all_rows(spark, data_root, scratch, folder):
     base = os.path.join(data_root, folder)
     store, figures = f"{scratch}/entries", f"{scratch}/figures"
     spark.read.parquet(f"{base}/entries.parquet").write.parquet(store)
-    columns, rows = duck(ingest.PUBLISHER_FIGURES_SQL, base)
+    columns, rows = duck(ingest.PUBLISHER_FIGURES_INCREMENTAL_SQL, base)
     want = {r[0]: r for r in rows}
     for _ in range(2):  # the second run finds nothing new
         got = ingest.publisher_figures_incremental(spark, base, store, figures)
