@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listwise.operators import editions, names
+from listwise.operators import communities, editions, names
 from listwise.operators import people as ops
 from listwise.sources.tables import Tables
 
@@ -63,3 +63,8 @@ SELECT isbn AS primary_isbn13, min(near) AS work, count(DISTINCT near) AS editio
 def author_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names that may be different spellings of one author."""
     return names.author_name_matches(Tables(spark, tables_dir).entries)
+
+
+def coauthor_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The circles of authors who write with each other."""
+    return communities.communities(ops.coauthor_links(Tables(spark, tables_dir).entries))
