@@ -79,7 +79,8 @@ class EntryStore:
         fetched_at = now and dense ingest_seq values above the stored
         maximum, ordered by (order, response_id, position). Returns the
         appended rows (with response_id and position, materialised) and
-        their number. Re-running with the same candidates appends nothing.
+        their number. Re-running with the same candidates appends nothing, or
+        what is missing if the run before was interrupted.
         ``before_append`` is called with the new rows before they are written
         (for an audit log that must never miss an appended row).
         """
@@ -94,7 +95,8 @@ class EntryStore:
         if added:
             if before_append is not None:
                 before_append(numbered)
-            self._write(numbered, "append")
+            # all rows of a key go to one file, so that a commit that stops half way stores all of them or none
+            self._write(numbered.repartitionByRange("bestsellers_date", "list_name", "primary_isbn13"), "append")
         return numbered, added
 
     def ingest_responses(self, responses: DataFrame, before_append=None) -> tuple[DataFrame, int]:

@@ -11,8 +11,8 @@ a restart neither skips nor re-reads a file. A batch interrupted half way
 is replayed with the same files; its rows already in the store are then
 skipped by the key check, so nothing is appended twice. Every appended row
 is first recorded in an append-only ingest log (response_id, position, key,
-rank, ingest_seq); a replay may record a row again, and readers of the log
-keep one record per (response_id, position).
+rank, ingest_seq). A replay records a row again only if it had not been
+stored, so readers of the log keep the last record per (response_id, position).
 """
 
 from __future__ import annotations
@@ -62,5 +62,5 @@ def start_ingest_stream(spark: SparkSession, landing_path: str, store_path: str,
 def read_ingest_log(spark: SparkSession, log_path: str) -> DataFrame:
     """One row per appended row, whatever replays recorded it more than once."""
     log = spark.read.parquet(log_path)
-    row = F.min_by(F.struct(*LOG_COLUMNS[2:]), F.struct("batch_id", "ingest_seq")).alias("row")  # whole, so that no two attempts mix
+    row = F.max_by(F.struct(*LOG_COLUMNS[2:]), F.struct("batch_id", "ingest_seq")).alias("row")  # whole, so that no two attempts mix
     return log.groupBy("response_id", "position").agg(row).select("response_id", "position", "row.*")

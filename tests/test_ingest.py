@@ -191,3 +191,31 @@ def test_responses_as_text_lose_nothing(spark, data_root):
     back = text.withColumn("results", F.from_json("results", landed.schema["results"].dataType))
     assert back.exceptAll(rows).count() == rows.exceptAll(back).count() == 0
     assert ingest.responses_as_text(spark, folder).count() == landed.count()
+
+
+def test_an_interrupted_append_is_completed(spark, scratch):
+    """Made-up responses that list each book twice; a commit that stops half way leaves some of its files in place."""
+    import datetime as dt
+    import shutil
+    rows = [(i, f"l{i % 3}", f"2024-01-{10 + i}", dt.datetime(2024, 2, 1), "OK",
+             _response(i, f"l{i % 3}", f"2024-01-{10 + i}", [(2 * r + n, f"T{r}.{n}", f"978000000{r:04d}") for n in range(2) for r in range(9)])[5])
+            for i in range(6)]
+    df = spark.createDataFrame(rows, LIST_RESPONSE_SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as many files as a large append has
+    try:
+        whole = EntryStore(spark, f"{scratch}/whole")
+        assert whole.ingest_responses(df)[1] == 6 * 18
+        titles = sorted((r.bestsellers_date, r.title) for r in whole.read().collect())
+        files = sorted(f for f in os.listdir(whole.path) if f.endswith(".parquet"))
+        assert len(files) > 3
+        for left in (files[:1], files[1::2]):
+            partly = EntryStore(spark, f"{scratch}/partly{len(left)}")
+            os.mkdir(partly.path)
+            for name in left:
+                shutil.copy(f"{whole.path}/{name}", partly.path)
+            assert 0 < partly.count() < len(titles)
+            partly.ingest_responses(df)
+            assert sorted((r.bestsellers_date, r.title) for r in partly.read().collect()) == titles
+            assert partly.read().select("ingest_seq").distinct().count() == len(titles)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
