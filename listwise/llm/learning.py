@@ -2,9 +2,9 @@
 
 Training reads a bounded sample, because a linear model over hashed features
 stops improving long before a corpus ends; scoring reads every row. The sample
-is dealt into shards that are trained in parallel tasks. Both classifiers'
-scores are linear in their feature weights, so the mean of the shards' weights
-scores a text exactly as the mean of the shards' scores would.
+is dealt into shards that are trained in parallel tasks, and the mean of their
+weights is the model. Where log odds are linear in the weights, a text's log odds
+are then the mean of those that the shards' models give it.
 """
 
 from __future__ import annotations

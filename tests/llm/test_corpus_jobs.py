@@ -138,6 +138,19 @@ def test_mix(docs, rows, empty):
     assert mixing.targets([10, 1000, 10]) == [30, 960, 30]
 
 
+def test_targets_are_one_level_under_their_limits():
+    """However often an excess is shared out again, each source ends at its weight times one level, or at its limit."""
+    rng = random.Random(8)
+    for _ in range(200):
+        sizes = [rng.choice([0, 1, rng.randrange(100), rng.randrange(10 ** 6)]) for _ in range(rng.randrange(1, 12))]
+        low, high = 0.0, 3.0 * sum(sizes) + 1
+        for _ in range(200):
+            level = (low + high) / 2
+            due = [min(3 * size, level * (i % 3 + 1)) for i, size in enumerate(sizes)]
+            low, high = (level, high) if sum(due) < sum(sizes) else (low, level)
+        assert mixing.targets(sizes) == pytest.approx(due, rel=1e-6, abs=1e-6)
+
+
 def test_permutations_are_complete():
     for n in (1, 2, 5, 64, 1000):
         for key in (0, 7):
@@ -254,6 +267,47 @@ def test_language_model(docs, rows, empty):
     assert suffix_tree.scored(docs, empty).count() == len(rows) and suffix_tree.scored(empty, docs).count() == 0
 
 
+def _plain_suffix_scores(training, asked):
+    """The suffix tree's rule with a dictionary of every context, and no tree."""
+    def steps(text):
+        data = b"\n" + b" ".join((text or "").encode().lower().split()) + b"\n"
+        return [(data[max(0, i - suffix_tree.DEPTH):i], data[i]) for i in range(1, len(data))]
+
+    seen = defaultdict(Counter)
+    for text in training:
+        for context, byte in steps(text):
+            for depth in range(len(context) + 1):
+                seen[context[len(context) - depth:]][byte] += 1
+    total = {c: sum(n.values()) for c, n in seen.items()}
+
+    def tells(context):
+        wider = context[1:]
+        gain = sum(n * np.log(n / total[context] * total[wider] / seen[wider][b]) for b, n in seen[context].items())
+        return total[context] >= suffix_tree.LEAST_COUNT and gain >= suffix_tree.DIVERGENCE
+
+    retained = {c for c in list(total) if c and tells(c)}
+
+    def chance(context, byte):
+        if not context:
+            return (seen[b""][byte] + 0.5) / (total[b""] + 128)
+        wider = chance(context[1:], byte)
+        if context not in retained:
+            return wider
+        return (seen[context][byte] + suffix_tree.SMOOTHING * wider) / (total[context] + suffix_tree.SMOOTHING)
+
+    assert {len(c) for c in retained} >= {1, 2, 3, 5}
+    return [sum(np.log10(chance(*step)) for step in steps(text)) for text in asked]
+
+
+def test_model_scores_equal_the_plain_rule(spark, rows):
+    """Also where a byte depends on the one five places before it: what follows "abcd" in these made-up words."""
+    training = [text for _, text, *_ in rows[::2]] + ["xabcdy zabcdw " * 40]
+    asked = [text for _, text, *_ in rows] + ["xabcdy", "zabcdy", "abcdw"]
+    table = spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in suffix_tree.scored(table, spark.createDataFrame([(t,) for t in training], "text string")).collect()}
+    assert [got[i] for i in range(len(asked))] == pytest.approx(_plain_suffix_scores(training, asked), rel=1e-4)
+
+
 def test_suffix_tree_is_a_distribution(spark):
     texts = spark.createDataFrame([("abab cab",), ("ab abc",), ("b",)] * 40, "text string")
     counts = suffix_tree.corpus_counts(texts)
