@@ -5,7 +5,7 @@ cluster the same keys go into ``spark-defaults.conf`` instead.
 
 Lineage is cut by writing a table into the shared folder the cluster names
 in ``spark.checkpoint.dir``, or into the session's warehouse folder where no
-checkpoint folder is set.
+checkpoint folder is set and the warehouse is not on a local disk of a cluster.
 """
 
 from __future__ import annotations
@@ -55,9 +55,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def _one_machine(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
+
+
 def _table_root(spark: SparkSession) -> str:
-    """Where intermediate tables go: the checkpoint folder, or without one the warehouse, which is shared too."""
-    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    """Where intermediate tables go: the checkpoint folder, or without one the warehouse.
+
+    Raises on a cluster whose warehouse is a plain local path, as each executor may write to a disk of its own there.
+    """
+    root = checkpoint_dir(spark)
+    if root is None:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and not _one_machine(spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return f"{root.rstrip('/')}/tables"
 
 

@@ -1,5 +1,6 @@
 """Row numbers and snapshot order, however the rows are partitioned and stored."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from listwise import session
@@ -19,6 +20,16 @@ def test_positions_without_a_checkpoint_folder(spark, monkeypatch):
         50_000, 50_000, 1, 50_000)
 
 
+def test_a_cluster_needs_a_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_dir", lambda spark: None)
+    assert spark.conf.get("spark.sql.warehouse.dir").startswith("file:")
+    assert session.new_table_path(spark).startswith("file:")
+    assert [session._one_machine(m) for m in ("local", "local[*]", "local-cluster[2,1,1024]", "yarn")] == [True, True, False, False]
+    monkeypatch.setattr(session, "_one_machine", lambda master: False)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.new_table_path(spark)
+
+
 def test_reload_keeps_snapshot_order(spark, scratch):
     def part(name, first, n):
         blank = [F.lit(None).cast("string").alias(c) for c in SNAPSHOT_SCHEMA.fieldNames() if c != "title"]
