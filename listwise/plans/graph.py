@@ -225,4 +225,9 @@ FROM w LEFT JOIN p USING (book) GROUP BY w.author_id
 
 def graph_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which authors, publishers, books and weeks matter most in the graph."""
-    return importance.graph_importance(*_graph(spark, tables_dir))
+    vertices, edges = _graph(spark, tables_dir)
+    # every edge has a book at one end: all lead from there, as their direction doesn't matter here
+    from_book = ops.label_of("src") == "Book"
+    return importance.graph_importance(vertices, edges.select(
+        F.when(from_book, F.col("src")).otherwise(F.col("dst")).alias("src"),
+        F.when(from_book, F.col("dst")).otherwise(F.col("src")).alias("dst")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from listwise.operators import graph as ops
 from listwise.operators.components import connected_components
+from listwise.operators import importance
 from listwise.operators.importance import graph_importance
 from listwise.plans import graph
 from tests.oracle import assert_same
@@ -116,3 +117,28 @@ def test_importance_of_a_star(spark):
     centre = (0.15 / 4 + 0.85 * 3 * 0.15 / 4) / (1 - 0.85 ** 2)
     assert got == pytest.approx({"a": centre} | dict.fromkeys("bcd", (1 - centre) / 3), rel=1e-3)
     assert graph_importance(vertices, edges.limit(0)).count() == 0
+
+
+def test_importance_where_edges_close_a_triangle(spark):
+    """Three nodes that link each other, and one that hangs on the first."""
+    vertices = spark.createDataFrame([(c, "x") for c in "abcd"], "id string, label string")
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "d")], "src string, dst string")
+    flow = 0.85 * np.array([[0, 1 / 2, 1 / 2, 1], [1 / 3, 0, 1 / 2, 0], [1 / 3, 1 / 2, 0, 0], [1 / 3, 0, 0, 0]])
+    exact = np.linalg.solve(np.eye(4) - flow, np.full(4, 0.15 / 4))
+    got = {r.id: r.importance for r in graph_importance(vertices, edges).collect()}
+    assert got == pytest.approx(dict(zip("abcd", exact)), rel=1e-3)
+
+
+def test_a_round_of_importance_renews_one_kind_of_node(spark, monkeypatch):
+    rounds, write = [], importance.cut_lineage_at
+
+    def noted(df):
+        written, path = write(df)
+        if "now" in df.columns:
+            rounds.append({r.edges for r in written.select("edges").collect()})
+        return written, path
+
+    monkeypatch.setattr(importance, "cut_lineage_at", noted)
+    vertices = spark.createDataFrame([(c, "x") for c in "abcd"], "id string, label string")
+    graph_importance(vertices, spark.createDataFrame([("a", "b"), ("a", "c"), ("a", "d")], "src string, dst string"))
+    assert rounds[:4] == [{1}, {3}, {1}, {3}]
