@@ -3,16 +3,20 @@
 A departure takes two weeks of one list: one with the book, and the one 7 days
 later without it. They may land in any order and years apart. So every list week
 is sent to two places, to meet the week after it and the week before it, and each
-such meeting keeps a small state of its own: the books of the week that landed
-first, until the other one is there. Nothing is ever held for a whole list.
+such meeting keeps a small state: the books of the week that landed first, until
+the other one is there. Half a year of a list's meetings are looked after together,
+as a group takes far longer to set up than to work on. Nothing is ever held for a
+whole list.
 
 Only the first response with books for a list week counts. A meeting that has
-reported keeps an empty state, so later responses for its weeks change nothing.
+reported keeps only a mark, so later responses for its weeks change nothing.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterator
+from math import inf
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,48 +24,65 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from listwise.sources.responses import flatten_list_responses
+from listwise.functions.columns import parse_date, parse_int
+from listwise.sources.responses import resolved_list_name, valid_responses
 from listwise.streaming.ingest_stream import read_response_stream
 
 DEPARTURES = "list_name string, primary_isbn13 string, last_week date, last_rank int, known_from bigint"
 _WEEK = "struct<response_id: bigint, books: array<string>, ranks: array<int>>"
-_STATE = f"reported boolean, week {_WEEK}, following {_WEEK}"
+_STATE = f"meetings array<struct<day: int, reported: boolean, week: {_WEEK}, following: {_WEEK}>>"
+_SPAN = 182  # days of meetings in a group
+_EPOCH = dt.date(1970, 1, 1)
 
 
 def list_week_meetings(responses: DataFrame) -> DataFrame:
-    """Every listed book at both meetings of its list week: with the week after it, and as that of the week before."""
-    rows = flatten_list_responses(responses).dropna(subset=["bestsellers_date", "primary_isbn13"])
-    return rows.select("list_name", "response_id", "primary_isbn13", "rank", F.explode(F.array(
-        F.struct(F.col("bestsellers_date").alias("week"), F.lit(False).alias("following")),
-        F.struct(F.date_sub("bestsellers_date", 7).alias("week"), F.lit(True).alias("following")))).alias("at")).select(
-        "list_name", "at.*", "response_id", "primary_isbn13", "rank")
-
-
-def _first_response(rows: pd.DataFrame) -> tuple | None:
+    """Every response with its books at both meetings of its list week: with the week after it, and as that of the week before."""
+    weeks = valid_responses(responses).select(
+        "response_id", resolved_list_name().alias("list_name"), parse_date("results.bestsellers_date").alias("date"),
+        F.filter("results.books", lambda b: b["primary_isbn13"].isNotNull()).alias("listed"))
+    return weeks.where(F.col("date").isNotNull() & (F.size("listed") > 0)).select(
+        "list_name", "response_id", F.col("listed.primary_isbn13").alias("books"),
+        F.transform("listed.rank", parse_int).alias("ranks"), F.explode(F.array(
+            F.struct(F.col("date").alias("week"), F.lit(False).alias("following")),
+            F.struct(F.date_sub("date", 7).alias("week"), F.lit(True).alias("following")))).alias("at")).select(
+        "list_name", "at.*", "response_id", "books", "ranks")
+
+
+def _first_response(landed: list[tuple]) -> tuple | None:
     """(response_id, books, ranks) of the first response for a list week; a book listed twice has its best rank."""
-    if rows.empty:
+    if not landed:
         return None
-    first = rows["response_id"].min()
-    best = rows[rows["response_id"] == first].groupby("primary_isbn13")["rank"].min()
-    return int(first), list(best.index), [None if pd.isna(r) else int(r) for r in best]
+    first, best = min(number for number, _, _ in landed), {}
+    for number, books, ranks in landed:
+        if number == first:
+            for book, rank in zip(books, ranks):
+                known = rank is not None and rank == rank
+                best[book] = min(best.get(book, inf), rank if known else inf)
+    return int(first), list(best), [None if rank == inf else int(rank) for rank in best.values()]
 
 
 def departures(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What one meeting of two list weeks reports, once both are there."""
-    reported, week, following = state.get if state.exists else (False, None, None)
-    if reported:
-        return
-    rows = pd.concat(batches)
-    week = week or _first_response(rows[~rows["following"]])
-    following = following or _first_response(rows[rows["following"]])
-    if week is None or following is None:
-        state.update((False, week, following))
-        return
-    state.update((True, None, None))
-    still = set(following[1])
-    left = [(key[0], book, key[1], rank, max(week[0], following[0])) for book, rank in zip(week[1], week[2]) if book not in still]
-    found = pd.DataFrame(left, columns=["list_name", "primary_isbn13", "last_week", "last_rank", "known_from"])
-    yield found.astype({"last_rank": "Int32"})
+    """What meetings of two weeks of a list report, each once both weeks are there."""
+    meetings = {day: rest for day, *rest in state.get[0]} if state.exists else {}
+    landed, left = {}, []
+    for rows in batches:
+        for day, second, *response in zip(*(rows[c].array for c in ("day", "following", "response_id", "books", "ranks"))):
+            landed.setdefault(int(day), ([], []))[bool(second)].append(response)
+    for day, (here, after) in landed.items():
+        reported, week, following = meetings.get(day, (False, None, None))
+        if reported:
+            continue
+        week, following = week or _first_response(here), following or _first_response(after)
+        if week is None or following is None:
+            meetings[day] = False, week, following
+            continue
+        meetings[day] = True, None, None
+        still, last_week, known_from = set(following[1]), _EPOCH + dt.timedelta(day), max(week[0], following[0])
+        left += [(key[0], book, last_week, rank, known_from) for book, rank in zip(week[1], week[2]) if book not in still]
+    state.update(([(day, *rest) for day, rest in meetings.items()],))
+    if left:
+        found = pd.DataFrame(left, columns=["list_name", "primary_isbn13", "last_week", "last_rank", "known_from"])
+        yield found.astype({"last_rank": "Int32"})
 
 
 def start_departures_stream(spark: SparkSession, landing_path: str, departures_path: str, checkpoint_location: str,
@@ -72,8 +93,9 @@ def start_departures_stream(spark: SparkSession, landing_path: str, departures_p
     The table's own log lists the files of each finished batch, so after a restart readers see every
     departure once.
     """
-    found = list_week_meetings(read_response_stream(spark, landing_path, fmt, max_files_per_trigger)).groupBy(
-        "list_name", "week").applyInPandasWithState(departures, DEPARTURES, _STATE, "append", GroupStateTimeout.NoTimeout)
+    meetings = list_week_meetings(read_response_stream(spark, landing_path, fmt, max_files_per_trigger)).withColumn("day", F.unix_date("week"))
+    found = meetings.drop("week").withColumn("span", F.floor(F.col("day") / _SPAN)).groupBy(
+        "list_name", "span").applyInPandasWithState(departures, DEPARTURES, _STATE, "append", GroupStateTimeout.NoTimeout)
     writer = (found.writeStream.format("parquet").outputMode("append").option("path", departures_path)
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer

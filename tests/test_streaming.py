@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listwise.plans import competition, ingest
 from listwise.schema import LIST_RESPONSE_SCHEMA
 from listwise.streaming.competition_stream import current_competition_scores, start_competition_stream
-from listwise.streaming.departures_stream import start_departures_stream
+from listwise.streaming.departures_stream import list_week_meetings, start_departures_stream
 from listwise.streaming.ingest_stream import read_ingest_log, start_ingest_stream
 from tests.oracle import assert_same
 
@@ -97,3 +97,12 @@ def test_weeks_that_land_in_any_order(spark, scratch):
         start_departures_stream(spark, landing, found, ckpt, available_now=True).awaitTermination(300)
     got = sorted((r.primary_isbn13, str(r.last_week), r.last_rank, r.known_from) for r in spark.read.parquet(found).collect())
     assert got == [("a", "2020-01-04", 1, 2), ("a", "2020-01-18", 3, 5), ("b", "2020-01-18", 2, 5)]
+
+
+def test_books_of_a_response_travel_in_one_row(spark):
+    """Made-up responses: one with three books, of which one has no ISBN-13, and one without books."""
+    listed = [(rank, None, None, None, None, None, None, None, None, book, None) for rank, book in (("2", "a"), ("x", "b"), ("1", None))]
+    landed = [(n, "a", "x", dt.datetime(2020, 1, 1), "OK", ("a", "2020-01-11", None, books)) for n, books in ((1, listed), (2, []))]
+    got = list_week_meetings(spark.createDataFrame(landed, LIST_RESPONSE_SCHEMA)).collect()
+    assert sorted((str(r.week), r.following, r.response_id, r.books, r.ranks) for r in got) == [
+        ("2020-01-04", True, 1, ["a", "b"], [2, None]), ("2020-01-11", False, 1, ["a", "b"], [2, None])]
