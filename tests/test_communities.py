@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from listwise.operators import communities as operator
 from listwise.operators.communities import communities
 from listwise.operators.people import coauthor_links
 from listwise.plans import people
@@ -65,3 +66,14 @@ def test_circles_within_one_cluster(spark):
     links = _both_ways(spark, crowd)
     check([tuple(r) for r in links.collect()], {r.author: r.community for r in communities(links).collect()})
     assert communities(links.limit(0)).count() == 0
+
+
+def test_rounds_stay_few_where_everyone_writes_with_many(spark, monkeypatch):
+    """Made-up people with 27 co-authors each: their last moves depend on each other, and still need no round each."""
+    rng = random.Random(4)
+    links = _both_ways(spark, {tuple(sorted(rng.sample([f"p{i}" for i in range(300)], 2))) for _ in range(4000)})
+    tables, cut = [], operator.cut_lineage_at
+    monkeypatch.setattr(operator, "cut_lineage_at", lambda df: tables.append(1) or cut(df))
+    found = {r.author: r.community for r in communities(links).collect()}
+    check([tuple(r) for r in links.collect()], found)
+    assert len(tables) < 90  # two a round
