@@ -10,6 +10,7 @@ bytes. A text is scored by the longest retained suffix at every byte.
 The tree grows with the corpus. Contexts that end in the same three bytes are
 counted and compared in one task, and where the tree has more than
 ``PART_ENTRIES`` entries, texts are scored against one part of it after another.
+Counts and entries go from task to task as sorted keys, packed into a few bytes each.
 
 A byte and its context are one 64-bit key: the context from its last byte, in the
 highest place, to its first, and the byte in the lowest place. No byte is 0, so
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listwise.llm.learning import held_out
-from listwise.llm.tokens import LOWER, Hasher, slices, sums_by_text, token_spans
+from listwise.llm.tokens import LOWER, Hasher, mix, slices, sums_by_text, token_spans
 from listwise.session import cut_lineage
 
 DEPTH = 7  # with the byte that follows, as much as a 64-bit key holds
@@ -41,8 +42,13 @@ COMMON_WORDS = 1 << 20  # words with a larger share than 1 in so many are looked
 END = 10
 HEAD = 2  # contexts of up to so many bytes are few in any corpus and known to every task
 TASK_KEYS = 1_000_000
+SORTED_KEYS = 1 << 24  # a task counts the keys of so many bytes of text at once
+PARTS = 1024
+MET_BITS = 23
 BATCH_ROWS = 100_000
 PART_ENTRIES = 8_000_000
+PACKED = pa.schema([("kind", pa.int32()), ("part", pa.int32()), ("size", pa.int64()), ("total", pa.int64()),
+                    ("keys", pa.binary()), ("times", pa.binary())])
 _BYTE = np.uint64(255)
 
 
@@ -59,53 +65,109 @@ def _texts(data: np.ndarray, borders: np.ndarray) -> list[bytes]:
 
 def _grams(sequence: np.ndarray) -> np.ndarray:
     """The key of each byte with up to DEPTH bytes before it; nothing from before an end mark."""
-    found = sequence[1:].astype(np.uint64)
-    inside = np.ones(len(found), bool)
-    for back in range(1, DEPTH + 1):
-        before = np.zeros(len(found), np.uint8)
-        before[back - 1:] = sequence[:len(sequence) - back]
-        before[~inside] = 0
-        found |= before.astype(np.uint64) << np.uint64(8 * (8 - back))
-        inside &= (before != END) & (before != 0)
+    padded = np.concatenate((np.zeros(DEPTH - 1, np.uint8), sequence))
+    windows = np.lib.stride_tricks.sliding_window_view(padded, DEPTH + 1).view("<u8")[:, 0]
+    found = windows << np.uint64(8) | windows >> np.uint64(56)  # the last byte of a window is the one that follows
+    ends = np.flatnonzero(sequence[:-1] == END)
+    for back in range(1, DEPTH):
+        rows = ends[:np.searchsorted(ends, len(found) - back + 1)] + back - 1
+        found[rows] = _shortened(found[rows], back)
     return found
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed place by place: where most are small, most places hold zeros."""
+    return pa.compress(np.ascontiguousarray(numbers[:, None].view(np.uint8).T), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(data, 8 * size, codec="zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(places.T).view(np.uint64)[:, 0]
+
+
+def _packed_row(kind: int, part: int, keys: np.ndarray, n: np.ndarray) -> dict:
+    """Counts of sorted keys, which differ little from one to the next."""
+    return {"kind": kind, "part": part, "size": len(keys), "total": int(n.sum()),
+            "keys": _packed(np.diff(keys, prepend=np.uint64(0))), "times": _packed(n)}
+
+
+def _counts(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of a packed row."""
+    return np.cumsum(_unpacked(row["keys"], row["size"]), dtype=np.uint64), _unpacked(row["times"], row["size"]).view(np.int64)
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    return np.flatnonzero(np.concatenate((np.ones(min(1, len(ordered)), bool), ordered[1:] != ordered[:-1])))
+
+
+def _added_up(counts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, n = (np.concatenate(x) for x in zip(*counts))
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = _starts(keys)
+    return keys[starts], np.add.reduceat(n[order], starts)
+
+
 def corpus_counts(texts: DataFrame) -> DataFrame:
-    """(kind, key, n): how often each word (kind 1, by hash) and each byte with its context (kind 0) stands in ``texts``."""
-    def merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        found = np.concatenate(keys)
-        order = np.argsort(found)
-        found = found[order]
-        starts = np.flatnonzero(np.diff(found, prepend=~found[:1]))
-        return found[starts], np.add.reduceat(np.concatenate(counts)[order], starts) if len(starts) else found.view(np.int64)
+    """How often each word (kind 1, by hash) and each byte with its context (kind 0) stands in ``texts``.
+
+    A row has all keys of its kind and part, packed: ``size`` keys, seen ``total`` times. Keys whose contexts
+    end in the same three bytes are in one part. ``key_counts`` gives a row for each key.
+    """
+    def dealt(kind: int, held: list[np.ndarray]) -> Iterator[dict]:
+        keys = np.concatenate(held)
+        held.clear()
+        keys.sort()
+        starts = _starts(keys)
+        n, keys = np.diff(starts, append=len(keys)), keys[starts]
+        part = (mix(keys >> np.uint64(64 - 8 * (HEAD + 1))) % np.uint64(PARTS)).astype(np.uint16)
+        order = np.argsort(part, kind="stable")
+        keys, n, part = keys[order], n[order], part[order]
+        starts = _starts(part)
+        for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(part)]):
+            yield _packed_row(kind, int(part[a]), keys[a:b], n[a:b])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: tuple[list, list] = ([], []), ([], [])
+        held: tuple[list, list] = [], []
         for batch in batches:
             for _, data, borders in slices(batch.column(0)):
                 starts, ends, _ = token_spans(data, borders)
-                for (keys, counts), found in zip(held, (_grams(_sequence(_texts(data, borders))), Hasher(LOWER[data])(starts, ends))):
-                    key, n = np.unique(found, return_counts=True)
-                    keys.append(key)
-                    counts.append(n)
-                    if sum(map(len, keys)) > 4_000_000:
-                        keys[:], counts[:] = ([x] for x in merged(keys, counts))
-                        if len(keys[0]) > 2_000_000:  # pass on what does not fit in memory
-                            yield from _count_rows(held.index((keys, counts)), keys.pop(), counts.pop())
-        for kind, (keys, counts) in enumerate(held):
-            if keys:
-                yield from _count_rows(kind, *merged(keys, counts))
-
-    # few keys repeat within a task, so they are added up only where they meet
-    found = texts.select("text").mapInArrow(count, "kind int, key long, n long")
-    return found.repartition("kind", "key").groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-def _count_rows(kind: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(keys), BATCH_ROWS):
-        own = keys[at:at + BATCH_ROWS]
-        yield pa.RecordBatch.from_pydict({"kind": pa.array(np.full(len(own), kind, np.int32)), "key": pa.array(own.view(np.int64)),
-                                          "n": pa.array(counts[at:at + BATCH_ROWS].astype(np.int64))})
+                for kind, found in enumerate((_grams(_sequence(_texts(data, borders))), Hasher(LOWER[data])(starts, ends))):
+                    held[kind].append(found)
+                    if sum(map(len, held[kind])) >= SORTED_KEYS:
+                        yield pa.RecordBatch.from_pylist(list(dealt(kind, held[kind])), PACKED)
+        for kind in (0, 1):
+            if held[kind]:
+                yield pa.RecordBatch.from_pylist(list(dealt(kind, held[kind])), PACKED)
+
+    def meet(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        held, size, most = [], 0, TASK_KEYS
+        for batch in table.to_batches(max_chunksize=100):
+            for row in batch.to_pylist():
+                held.append(_counts(row))
+                size += row["size"]
+                if size > most:  # memory follows the different keys, not the rows that hold them
+                    held = [_added_up(held)]
+                    size = len(held[0][0])
+                    most = max(most, 2 * size)
+        return pa.Table.from_pylist([_packed_row(*(k.as_py() for k in key), *_added_up(held))], PACKED)
+
+    schema = "kind int, part int, size long, total long, keys binary, times binary"
+    return texts.select("text").mapInArrow(count, schema).groupBy("kind", "part").applyInArrow(meet, schema)
+
+
+def key_counts(counts: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """(key, n) of packed counts; with a smaller depth, keys are shortened to it and added up within each row."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys, n = _counts(row)
+                if depth < DEPTH:
+                    keys, n = _added_up([(_shortened(keys, depth), n)])
+                yield from pa.table({"key": keys.view(np.int64), "n": n}).to_batches(BATCH_ROWS)
+
+    return counts.select("size", "keys", "times").mapInArrow(rows, "key long, n long")
 
 
 def _shortened(keys: np.ndarray, depth: int) -> np.ndarray:
@@ -164,6 +226,7 @@ class SuffixTree:
     gaps: np.ndarray
     part: int = 0
     parts: int = 1
+    met: np.ndarray | None = None  # keys scored before, with their scores, by hash: most bytes of a text are among them
 
     @classmethod
     def of(cls, root: np.ndarray, entries: pd.DataFrame, part: int = 0, parts: int = 1) -> SuffixTree:
@@ -194,12 +257,69 @@ class SuffixTree:
     def text_scores(self, texts: list[bytes]) -> np.ndarray:
         """log10 probability of each whole text with its end mark, or this part's share of it."""
         sequence = _sequence(texts)
-        keys, place = np.unique(_grams(sequence), return_inverse=True)
-        own = (keys >> np.uint64(40)) % np.uint64(self.parts) == self.part
-        scores = np.zeros(len(keys))
-        scores[own] = self.key_scores(keys[own])
+        keys = _grams(sequence)
+        if self.met is None:
+            self.met = np.zeros((1 << MET_BITS, 2), np.uint64)
+        slots = (mix(keys) >> np.uint64(64 - MET_BITS)).view(np.int64)
+        met = self.met.take(slots, axis=0)
+        scores = met[:, 1].copy().view(np.float64)
+        rows = np.flatnonzero(met[:, 0] != keys)
+        missing, first, place, times = np.unique(keys[rows], return_index=True, return_inverse=True, return_counts=True)
+        own = (missing >> np.uint64(40)) % np.uint64(self.parts) == self.part
+        found = np.zeros(len(missing))
+        found[own] = self.key_scores(missing[own])
+        scores[rows] = found[place]
+        rows = rows[first]
+        kept = (times > 1) | (met[rows, 0] == 0)  # rare keys don't replace others
+        self.met[slots[rows[kept]]] = np.column_stack((missing[kept], found[kept].view(np.uint64)))
         ends = np.flatnonzero(sequence[1:] == END) + 1
-        return sums_by_text(scores[place], np.concatenate(([0], ends)))
+        return sums_by_text(scores, np.concatenate(([0], ends)))
+
+
+def _packed_entries(entries: pa.RecordBatch | pa.Table) -> dict:
+    """Entries in the order of their keys, as ``_entries`` reads them."""
+    entries = entries.sort_by("key")
+    keys, value, gap = (entries[c].to_numpy(zero_copy_only=False) for c in ("key", "value", "gap"))
+    return {"size": len(keys), "keys": _packed(np.diff(keys, prepend=np.int64(0))),
+            "values": _packed(np.column_stack((value, gap)).view(np.uint64)[:, 0])}
+
+
+def _entries(rows: list[dict]) -> pd.DataFrame:
+    ends = np.cumsum([row["size"] for row in rows])
+    keys, values = np.zeros(ends[-1], np.int64), np.zeros((2, ends[-1]), np.float32)
+    for row, end in zip(rows, ends):
+        own = slice(end - row["size"], end)
+        keys[own] = np.cumsum(_unpacked(row["keys"], row["size"]).view(np.int64))
+        values[:, own] = _unpacked(row["values"], row["size"]).view(np.float32).reshape(-1, 2).T
+    return pd.DataFrame({"key": keys, "value": values[0], "gap": values[1]}, copy=False)
+
+
+@dataclass
+class SentTree:
+    """A part of the tree as it goes from task to task: packed, and unpacked once in each process that scores texts."""
+
+    root: np.ndarray
+    rows: list[dict]
+    part: int
+    parts: int
+    unpacked: SuffixTree | None = None
+
+    @classmethod
+    def of(cls, root: np.ndarray, short: pd.DataFrame, longer: DataFrame, part: int, parts: int) -> SentTree:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if len(batch):
+                    yield pa.RecordBatch.from_pylist([_packed_entries(batch)])
+
+        own = longer.where(F.shiftrightunsigned("key", 40) % parts == part)
+        rows = own.mapInArrow(pack, "size long, keys binary, values binary").toArrow().to_pylist()
+        return cls(root, [_packed_entries(pa.Table.from_pandas(short, preserve_index=False)), *rows], part, parts)
+
+    def tree(self) -> SuffixTree:
+        if self.unpacked is None:
+            self.unpacked = SuffixTree.of(self.root, _entries(self.rows), self.part, self.parts)
+            self.rows = []
+        return self.unpacked
 
 
 def grow(counts: DataFrame, different: int) -> tuple[np.ndarray, pd.DataFrame, DataFrame]:
@@ -208,9 +328,8 @@ def grow(counts: DataFrame, different: int) -> tuple[np.ndarray, pd.DataFrame, D
     ``counts`` has ``different`` keys. Only what the last HEAD bytes tell is gathered, at most 2**24 rows.
     """
     spark = counts.sparkSession
-    keys = counts.where("kind = 0").select("key", "n")
-    mask = int(_shortened(np.array([-1]).view(np.uint64), HEAD).view(np.int64)[0])
-    head = keys.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    keys = counts.where("kind = 0")
+    head = key_counts(keys, HEAD).groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     short, times = head["key"].to_numpy().view(np.uint64), head["n"].to_numpy().astype(np.float64)
     byte = (short & _BYTE).astype(np.int64)
     total = np.bincount(byte, times, 256)
@@ -220,24 +339,26 @@ def grow(counts: DataFrame, different: int) -> tuple[np.ndarray, pd.DataFrame, D
     shared = spark.sparkContext.broadcast((short[order], wider.at(order)))
 
     def longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("n", pa.int64())]))
-        own, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
         short, wider = shared.value
-        found, _ = retain(own, n, wider.at(np.searchsorted(short, _shortened(own, HEAD))), range(HEAD + 1, DEPTH + 1))
-        yield from pa.Table.from_pandas(found, preserve_index=False).to_batches(BATCH_ROWS)
+        for batch in batches:
+            for row in batch.to_pylist():
+                own, n = _counts(row)
+                found, _ = retain(own, n, wider.at(np.searchsorted(short, _shortened(own, HEAD))), range(HEAD + 1, DEPTH + 1))
+                yield from pa.Table.from_pandas(found, preserve_index=False).to_batches(BATCH_ROWS)
 
-    dealt = keys.repartition(max(1, -(-different // TASK_KEYS)), F.shiftrightunsigned("key", 64 - 8 * (HEAD + 1)))
+    dealt = keys.repartition(max(1, -(-different // TASK_KEYS)), "part").select("size", "keys", "times")
     return np.log10(root), entries, dealt.mapInArrow(longer, "key long, value float, gap float")
 
 
-def _part_scores(numbered: DataFrame, tree: SuffixTree) -> DataFrame:
+def _part_scores(numbered: DataFrame, tree: SentTree) -> DataFrame:
     """(row, score) by one part of the tree, which is let go once they are written."""
     shared = numbered.sparkSession.sparkContext.broadcast(tree)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tree = shared.value.tree()
         for column in batches:
-            yield pa.array(np.concatenate([np.zeros(0), *(shared.value.text_scores(_texts(data, borders))
+            yield pa.array(np.concatenate([np.zeros(0), *(tree.text_scores(_texts(data, borders))
                                                           for _, data, borders in slices(column))]))
 
     found = cut_lineage(numbered.select("row", score("text").alias("score")))
@@ -254,25 +375,23 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = cut_lineage(corpus_counts(training))
     texts = training.count()
-    words, different, keys = counts.agg(
-        F.sum(F.when(F.col("kind") == 1, F.col("n"))), F.count_if(F.col("kind") == 1), F.count_if(F.col("kind") == 0)).first()
-    tokens, different = (words or 0) + texts, different + (texts > 0)
+    words, different, keys = (n or 0 for n in counts.agg(
+        *(F.sum(F.when(F.col("kind") == kind, F.col(c))) for kind, c in ((1, "total"), (1, "size"), (0, "size")))).first())
+    tokens, different = words + texts, different + (texts > 0)
     below = np.log10(tokens + 0.1 * (different + 1))
     root, short, longer = grow(counts, keys)
     longer = cut_lineage(longer)
     parts = -(-longer.count() // PART_ENTRIES) or 1
     spark = docs.sparkSession
 
-    def tree(part: int) -> SuffixTree:
-        own = longer.where(F.shiftrightunsigned("key", 40) % parts == part).toArrow().to_pandas()
-        return SuffixTree.of(root, pd.concat([short, own]), part, parts)
-
-    common = counts.where((F.col("kind") == 1) & (F.col("n") >= max(2, tokens / COMMON_WORDS))).select("key", "n").toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((tree(0), common["key"].to_numpy(np.int64), common["n"].to_numpy(np.float64)))
+    times = key_counts(counts.where("kind = 1"))
+    common = times.where(F.col("n") >= max(2, tokens / COMMON_WORDS)).toPandas().sort_values("key")
+    shared = spark.sparkContext.broadcast((SentTree.of(root, short, longer, 0, parts), common["key"].to_numpy(np.int64), common["n"].to_numpy(np.float64)))
 
     @F.arrow_udf("struct<n_tokens: long, common_known: long, common_score: double, score: double, rare: array<long>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tree, keys, times = shared.value
+        sent, keys, times = shared.value
+        tree = sent.tree()
         for column in batches:
             parts = []
             for _, data, borders in slices(column):
@@ -297,10 +416,9 @@ def scored(docs: DataFrame, training: DataFrame) -> DataFrame:
     marked = cut_lineage(numbered.select("doc_id", "row", score.asNondeterministic()("text").alias("s")).select("doc_id", "row", "s.*"))
     scores = marked.select("row", "score")
     for part in range(1, parts):
-        scores = scores.union(_part_scores(numbered, tree(part)))
+        scores = scores.union(_part_scores(numbered, SentTree.of(root, short, longer, part, parts)))
     if parts > 1:
         marked = marked.drop("score").join(scores.groupBy("row").agg(F.sum("score").alias("score")), "row")
-    times = counts.where("kind = 1").select("key", "n")
     rare = marked.select("row", F.explode("rare").alias("key")).join(times, "key", "left").groupBy("row").agg(
         F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1) - float(below)).alias("rare_score"))
     none = F.lit(0)

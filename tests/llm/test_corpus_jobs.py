@@ -308,6 +308,29 @@ def test_model_scores_equal_the_plain_rule(spark, rows):
     assert [got[i] for i in range(len(asked))] == pytest.approx(_plain_suffix_scores(training, asked), rel=1e-4)
 
 
+def test_packed_counts_are_exact_and_small(spark, monkeypatch):
+    """Also where a task counts its texts bit by bit, and the counts of a part meet in several steps."""
+    monkeypatch.setattr(suffix_tree, "SORTED_KEYS", 50_000)
+    monkeypatch.setattr(suffix_tree, "TASK_KEYS", 10)
+    rng = random.Random(8)
+    texts = [None, "", "A  b\nc", *(" ".join("%x" % rng.randrange(1 << 20) for _ in range(300)) for _ in range(300))]
+    seen, tokens = Counter(), Counter()
+    for text in texts:
+        own = (text or "").encode().lower().split()
+        tokens.update(own)
+        data = b"\n" + b" ".join(own) + b"\n"
+        for i in range(1, len(data)):
+            context = data[max(0, i - suffix_tree.DEPTH):i][::-1].ljust(suffix_tree.DEPTH, b"\0")
+            seen[int.from_bytes(context + data[i:i + 1], "big", signed=True)] += 1
+    counts = suffix_tree.corpus_counts(spark.createDataFrame([(t,) for t in texts], "text string")).toPandas()
+    kept = spark.createDataFrame(counts)
+    assert {r.key: r.n for r in suffix_tree.key_counts(kept.where("kind = 0")).collect()} == seen
+    assert sorted(r.n for r in suffix_tree.key_counts(kept.where("kind = 1")).collect()) == sorted(tokens.values())
+    windows = counts[counts["kind"] == 0]
+    assert windows["size"].sum() == len(seen) > 100_000
+    assert (windows["keys"].str.len() + windows["times"].str.len()).sum() < 8 * len(seen)  # a plain row takes 16 bytes
+
+
 def test_suffix_tree_is_a_distribution(spark):
     texts = spark.createDataFrame([("abab cab",), ("ab abc",), ("b",)] * 40, "text string")
     counts = suffix_tree.corpus_counts(texts)
